@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chirpflow.operators import analytics as A
+from chirpflow.operators import serving, sketches
 from chirpflow.plans.sql_common import POSTS_DATED_CTE
-from chirpflow.session import use_utc
+from chirpflow.session import run_dir, use_utc
+from chirpflow.sources.store import read_current
 from chirpflow.sources.tables import read_table
 
 DEFAULT_USER = "relay_newsdesk"
@@ -208,5 +210,52 @@ WHERE rank <= 20
 """
 
 
+def timeline_cache_table(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Write every user's timeline JSON to the keyed serving table at ``root`` and read it back."""
+    cache = A.timeline_cache(_posts(spark, tables_dir)).checkpoint(eager=True)
+    serving.write_keyed_by_user(cache, root)
+    return read_current(spark, root).select("user", "days", "json")
+
+
 def timeline_cache_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.timeline_cache(_posts(spark, tables_dir))
+    return timeline_cache_table(spark, tables_dir, run_dir(spark, "timeline_cache"))
+
+
+def top_users_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    objects = serving.top_users_objects(_posts(spark, tables_dir), TOP_K)
+    return serving.export_objects(objects, f"{run_dir(spark, 'top_users_export')}/json")
+
+
+TOP_USERS_EXPORT_SQL = f"""
+SELECT rank, to_json({{'_id': "user", 'count': tweet_count}}) AS json FROM ({TOP_USERS_SQL})
+"""
+
+
+def user_timeline_export_job(spark: SparkSession, tables_dir: str,
+                             user: str = DEFAULT_USER) -> DataFrame:
+    objects = serving.user_timeline_objects(_posts(spark, tables_dir), user)
+    return serving.export_objects(objects, f"{run_dir(spark, 'user_timeline_export')}/json")
+
+
+def store_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the store laid out by user bucket, in few large files, and read the new version."""
+    posts = _posts(spark, tables_dir)
+    root = run_dir(spark, "store_compaction")
+    serving.write_keyed_by_user(posts, root, tie_key="doc_id")
+    return read_current(spark, root).select(*posts.columns)
+
+
+def approx_distinct_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_users(_posts(spark, tables_dir))
+
+
+def approx_top_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_top_users(_posts(spark, tables_dir), TOP_K)
+
+
+def approx_posts_per_user_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.posts_per_user_quantiles(_posts(spark, tables_dir))
+
+
+def ingest_delay_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.ingest_delay_quantiles(_posts(spark, tables_dir))
