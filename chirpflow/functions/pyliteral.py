@@ -106,38 +106,57 @@ def message_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+# The layout the producer writes: the five keys in order, one blank after
+# each colon and comma. Messages in this layout skip the general parse.
+PRODUCER_LAYOUT = (
+    rf"^\{{'id': ({_STR}), 'date': ({_STR}), 'user': ({_STR}), 'text': ({_STR}), "
+    rf"'producedTweetTime': ({_STR})\}}$"
+)
+
+
+def _general_field(text: Column, name: str) -> Column:
+    """Raw literal of the last ``name`` key of any dict literal, via a full pair scan."""
+    keys = F.transform(F.regexp_extract_all(text, F.lit(PAIR_CAPTURE), 1), decode_py_string)
+    vals = F.regexp_extract_all(text, F.lit(PAIR_CAPTURE), 2)
+    pairs = F.arrays_zip(keys.alias("k"), vals.alias("v"))
+    hits = F.filter(pairs, lambda p: p["k"] == F.lit(name))
+    return F.try_element_at(hits, F.lit(-1))["v"]
+
+
+def _literal_value(raw: Column) -> Column:
+    """Value of a string literal token; escapes are decoded only where present."""
+    plain = raw.rlike(r"^[uU]?(?:'[^'\\]*'|\"[^\"\\]*\")$")
+    body = F.regexp_extract(raw, r"^[uU]?['\"]([\s\S]*)['\"]$", 1)
+    return F.when(plain, body).otherwise(decode_py_string(raw))
+
+
 def parse_post_messages(df: DataFrame, value: str = "value") -> DataFrame:
     """Lossless parse of the binary message column ``value``.
 
     Adds ``reason`` (null for an accepted message, else a short code), ``id``
     (``bigint`` when the decoded id is 1 to 19 ASCII digits within range),
     ``date``, ``user`` and ``text``. Later duplicates of a key win, as in a
-    Python dict. Each step is its own projection so that the optimizer keeps
-    the expensive scans of the text from being repeated per output column.
+    Python dict. Messages in the producer's own layout are read with one
+    regular expression; any other dict literal takes the general pair scan.
+    Each step is its own projection so that the optimizer does not repeat
+    the expensive scans of the text per output column.
     """
-    work = [f"_m_{n}" for n in ("text", "keys", "vals")]
     raw = F.col(value).cast("string")
     staged = df.withColumns({
         "_m_valid": F.is_valid_utf8(raw),
         "_m_text": F.make_valid_utf8(raw),
     })
     text = F.col("_m_text")
+    staged = staged.withColumn("_m_fast", text.rlike(PRODUCER_LAYOUT))
+    fast = F.col("_m_fast")
     staged = staged.withColumns({
-        "_m_is_dict": text.rlike(DICT_LITERAL),
-        "_m_keys": F.regexp_extract_all(text, F.lit(PAIR_CAPTURE), 1),
-        "_m_vals": F.regexp_extract_all(text, F.lit(PAIR_CAPTURE), 2),
+        "_m_is_dict": fast | text.rlike(DICT_LITERAL),
+        **{f"_m_raw_{n}": F.when(fast, F.regexp_extract(text, PRODUCER_LAYOUT, i + 1))
+           .otherwise(_general_field(text, n))
+           for i, n in enumerate(POST_FIELDS)},
     })
-    pairs = F.arrays_zip(F.transform("_m_keys", decode_py_string).alias("k"),
-                         F.col("_m_vals").alias("v"))
-    staged = staged.withColumn("_m_pairs", pairs)
-
-    def field(name: str) -> Column:
-        hits = F.filter("_m_pairs", lambda p: p["k"] == F.lit(name))
-        return F.try_element_at(hits, F.lit(-1))["v"]
-
-    staged = staged.withColumns({f"_m_raw_{n}": field(n) for n in POST_FIELDS})
     staged = staged.withColumns(
-        {f"_m_dec_{n}": decode_py_string(F.col(f"_m_raw_{n}")) for n in POST_FIELDS})
+        {f"_m_dec_{n}": _literal_value(F.col(f"_m_raw_{n}")) for n in POST_FIELDS})
 
     reason = F.when(F.col(value).isNull(), F.lit("null_value"))
     reason = reason.when(~F.col("_m_valid"), F.lit("invalid_utf8"))
@@ -145,7 +164,7 @@ def parse_post_messages(df: DataFrame, value: str = "value") -> DataFrame:
     for name in POST_FIELDS:
         rawf = F.col(f"_m_raw_{name}")
         reason = reason.when(rawf.isNull(), F.lit(f"missing_{name}"))
-        reason = reason.when(~rawf.rlike(f"^{_STR}$"), F.lit(f"{name}_not_a_string"))
+        reason = reason.when(~fast & ~rawf.rlike(f"^{_STR}$"), F.lit(f"{name}_not_a_string"))
     for name in POST_FIELDS:
         reason = reason.when(F.col(f"_m_dec_{name}").isNull(), F.lit(f"bad_escape_in_{name}"))
 
@@ -158,7 +177,7 @@ def parse_post_messages(df: DataFrame, value: str = "value") -> DataFrame:
         "user": F.col("_m_dec_user"),
         "text": F.col("_m_dec_text"),
     })
-    drop = work + ["_m_valid", "_m_is_dict", "_m_pairs"]
+    drop = ["_m_text", "_m_valid", "_m_fast", "_m_is_dict"]
     drop += [f"_m_raw_{n}" for n in POST_FIELDS] + [f"_m_dec_{n}" for n in POST_FIELDS]
     return out.drop(*drop)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.operators import archive as R
+from chirpflow.operators import polarity
 from chirpflow.session import run_dir, use_utc
 from chirpflow.sources import store, topic
 from chirpflow.sources.tables import read_table
@@ -75,3 +76,9 @@ def archive_compat_backfill_job(spark: SparkSession, tables_dir: str) -> DataFra
     lines = _lines(spark, tables_dir)
     store.append(R.compat_backfill(R.scan_records(lines)), f"{base}/store")
     return spark.read.parquet(f"{base}/store")
+
+
+def polarity_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on labelled archive texts, save model and accuracy, predict the held-out records."""
+    records = R.scan_records(_lines(spark, tables_dir))
+    return polarity.train_and_evaluate(records, run_dir(spark, "polarity_classifier"))

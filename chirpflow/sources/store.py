@@ -24,12 +24,15 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = None,
+                  sequence: int | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root``; it becomes current on commit.
 
-    Returns the version's path.
+    Versions sort by ``sequence`` (a micro-batch id, say) or else by write
+    time. Returns the version's path.
     """
-    version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    order = time.time_ns() if sequence is None else sequence
+    version = f"v-{order:020d}-{uuid.uuid4().hex[:8]}"
     path = f"{root.rstrip('/')}/{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -38,17 +41,29 @@ def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = Non
     return path
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Paths of all committed versions under ``root``, oldest first."""
+    fs, hroot = _fs(spark, root.rstrip("/"))
+    if not fs.exists(hroot):
+        return []
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    names = sorted(st.getPath().getName() for st in fs.listStatus(hroot) if st.isDirectory())
+    base = root.rstrip("/")
+    return [f"{base}/{n}" for n in names
+            if n.startswith("v-") and fs.exists(jpath(f"{base}/{n}/{COMMIT_MARKER}"))]
+
+
+def version_sequence(path: str) -> int:
+    """The sequence number a version was written with."""
+    return int(path.rstrip("/").rsplit("/", 1)[-1].split("-")[1])
+
+
 def current_path(spark: SparkSession, root: str) -> str:
     """Path of the newest committed version under ``root``."""
-    fs, hroot = _fs(spark, root.rstrip("/"))
-    names = sorted((st.getPath().getName() for st in fs.listStatus(hroot) if st.isDirectory()),
-                   reverse=True)
-    for name in names:
-        if name.startswith("v-") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    f"{root.rstrip('/')}/{name}/{COMMIT_MARKER}")):
-            return f"{root.rstrip('/')}/{name}"
-    raise FileNotFoundError(f"no committed version under {root}")
+    versions = committed_versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return versions[-1]
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
