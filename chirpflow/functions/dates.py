@@ -36,68 +36,36 @@ ZONE_OFFSETS = {
     "PST": "-08:00",
 }
 
-# English month abbreviations and their numbers.
-MONTHS = {
-    "JAN": 1, "FEB": 2, "MAR": 3, "APR": 4, "MAY": 5, "JUN": 6,
-    "JUL": 7, "AUG": 8, "SEP": 9, "OCT": 10, "NOV": 11, "DEC": 12,
-}
-
 _TEXT_FORM = (
-    r"^([A-Za-z]+)\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{1,2}):(\d{1,2}):(\d{1,2})"
+    r"^[A-Za-z]+\s+([A-Za-z]{3})\s+(\d{1,2})\s+(\d{1,2}):(\d{1,2}):(\d{1,2})"
     r"\s+([A-Za-z]{3})\s+(\d{4})$"
 )
+# The text form rewritten in one pass as "yyyy Mon d H:m:s|ZONE".
+_TEXT_REWRITE = "$7 $1 $2 $3:$4:$5|$6"
+_TEXT_PATTERN = "yyyy MMM d H:m:s XXX"
 _ISO_FORM = (
-    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?"
-    r"(Z|[+-]\d{2}:\d{2})$"
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 )
+_ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 
 def _map_literal(mapping: dict) -> Column:
     return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
 
 
-def _two(col: Column) -> Column:
-    return F.lpad(col, 2, "0")
-
-
-def _iso_from_text_form(s: Column) -> Column:
-    """Rewrite the text form as an ISO string with a numeric offset."""
-    def g(i):
-        return F.regexp_extract(s, _TEXT_FORM, i)
-
-    month = _map_literal(MONTHS)[F.upper(g(2))]
-    offset = _map_literal(ZONE_OFFSETS)[F.upper(g(7))]
-    return F.when(
-        s.rlike(_TEXT_FORM) & month.isNotNull() & offset.isNotNull(),
-        F.concat(
-            g(8), F.lit("-"), _two(month.cast("string")), F.lit("-"), _two(g(3)),
-            F.lit("T"), _two(g(4)), F.lit(":"), _two(g(5)), F.lit(":"), _two(g(6)),
-            offset,
-        ),
-    )
-
-
-def _iso_normalized(s: Column) -> Column:
-    """ISO input with a fixed nine-digit fraction and a numeric offset."""
-    def g(i):
-        return F.regexp_extract(s, _ISO_FORM, i)
-
-    frac = F.rpad(F.coalesce(F.substring(g(7), 2, 9), F.lit("")), 9, "0")
-    zone = F.when(g(8) == "Z", F.lit("+00:00")).otherwise(g(8))
-    return F.when(
-        s.rlike(_ISO_FORM),
-        F.concat(g(1), F.lit("-"), g(2), F.lit("-"), g(3), F.lit("T"), g(4), F.lit(":"),
-                 g(5), F.lit(":"), g(6), F.lit("."), frac, zone),
-    )
-
-
 def parse_post_date(date: Column) -> Column:
-    """Instant (``timestamp``) of a post's date text, null when unreadable."""
+    """Instant (``timestamp``) of a post's date text, null when unreadable.
+
+    One regular-expression pass rewrites the text form with its zone split
+    off; the zone becomes a fixed offset and a case-insensitive, strict
+    calendar parse does the rest. ISO stamps are tried only when that fails.
+    """
     s = py_strip(date)
-    from_text = F.try_to_timestamp(
-        _iso_from_text_form(s), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
-    from_iso = F.try_to_timestamp(
-        _iso_normalized(s), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSSSSXXX"))
+    rewritten = F.regexp_replace(s, _TEXT_FORM, _TEXT_REWRITE)
+    offset = _map_literal(ZONE_OFFSETS)[F.upper(F.substring_index(rewritten, "|", -1))]
+    local = F.substring_index(rewritten, "|", 1)
+    from_text = F.try_to_timestamp(F.concat(local, F.lit(" "), offset), F.lit(_TEXT_PATTERN))
+    from_iso = F.when(s.rlike(_ISO_FORM), F.try_to_timestamp(s, F.lit(_ISO_PATTERN)))
     return F.coalesce(from_text, from_iso)
 
 

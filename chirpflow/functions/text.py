@@ -20,10 +20,17 @@ PY_WHITESPACE_CLASS = (
 )
 
 
+# The same characters as a plain string, for trimming without a regex.
+PY_WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def py_strip(col: Column) -> Column:
     """Remove leading and trailing whitespace as ``str.strip()`` does."""
-    ws = PY_WHITESPACE_CLASS
-    return F.regexp_replace(col, f"^{ws}+|{ws}+$", "")
+    return F.btrim(col, F.lit(PY_WHITESPACE))
 
 
 def casefold(col: Column) -> Column:

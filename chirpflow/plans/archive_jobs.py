@@ -15,14 +15,14 @@ from chirpflow.operators import archive as R
 from chirpflow.operators import polarity
 from chirpflow.session import run_dir, use_utc
 from chirpflow.sources import store, topic
-from chirpflow.sources.tables import read_table
+from chirpflow.sources.tables import read_table, spread
 
 MAIN_TOPIC = "posts_live"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "archive_lines")
+    return spread(read_table(spark, tables_dir, "archive_lines"))
 
 
 def _quarantine(lines: DataFrame, base: str) -> None:

@@ -14,7 +14,7 @@ from chirpflow.operators import serving, sketches
 from chirpflow.plans.sql_common import POSTS_DATED_CTE
 from chirpflow.session import run_dir, use_utc
 from chirpflow.sources.store import read_current
-from chirpflow.sources.tables import read_table
+from chirpflow.sources.tables import read_table, spread
 
 DEFAULT_USER = "relay_newsdesk"
 TOP_K = 20
@@ -25,6 +25,11 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "post_store")
 
 
+def _dated_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store spread over the cores, for jobs that parse every date."""
+    return spread(_posts(spark, tables_dir))
+
+
 def top_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.top_users(_posts(spark, tables_dir), TOP_K)
 
@@ -44,7 +49,7 @@ USER_COUNTS_SQL = 'SELECT "user", count(*) AS tweet_count FROM post_store GROUP
 
 
 def daily_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.daily_counts(_posts(spark, tables_dir))
+    return A.daily_counts(_dated_posts(spark, tables_dir))
 
 
 DAILY_COUNTS_SQL = f"""
@@ -86,7 +91,7 @@ FROM post_store WHERE "user" = '{DEFAULT_USER}'
 
 
 def store_parse_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.store_parse_dates(_posts(spark, tables_dir))
+    return A.store_parse_dates(_dated_posts(spark, tables_dir))
 
 
 STORE_PARSE_DATES_SQL = f"""
@@ -96,7 +101,7 @@ SELECT doc_id, created_at, "day" FROM posts_dated
 
 
 def unparsed_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.unparsed_dates(_posts(spark, tables_dir))
+    return A.unparsed_dates(_dated_posts(spark, tables_dir))
 
 
 UNPARSED_DATES_SQL = f"""
@@ -106,7 +111,7 @@ SELECT "date", count(*) AS posts FROM posts_dated WHERE created_at IS NULL GROUP
 
 
 def all_user_timelines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.all_user_timelines(_posts(spark, tables_dir))
+    return A.all_user_timelines(_dated_posts(spark, tables_dir))
 
 
 ALL_USER_TIMELINES_SQL = f"""
@@ -116,7 +121,7 @@ SELECT "user", "day", count(*) AS tweet_count FROM posts_dated GROUP BY "user",
 
 
 def top_users_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.top_users_by_day(_posts(spark, tables_dir), TOP_K)
+    return A.top_users_by_day(_dated_posts(spark, tables_dir), TOP_K)
 
 
 TOP_USERS_BY_DAY_SQL = f"""
@@ -131,7 +136,7 @@ WHERE rank <= 20
 
 
 def user_activity_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.user_activity_summary(_posts(spark, tables_dir))
+    return A.user_activity_summary(_dated_posts(spark, tables_dir))
 
 
 USER_ACTIVITY_SUMMARY_SQL = f"""
@@ -166,7 +171,7 @@ FROM post_store WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
 
 
 def store_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.store_health(_posts(spark, tables_dir))
+    return A.store_health(_dated_posts(spark, tables_dir))
 
 
 STORE_HEALTH_SQL = f"""
@@ -192,7 +197,7 @@ SELECT producedTweetTime, count(*) AS "rows" FROM post_store GROUP BY producedTw
 
 
 def leaderboard_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.leaderboard_history(_posts(spark, tables_dir), TOP_K)
+    return A.leaderboard_history(_dated_posts(spark, tables_dir), TOP_K)
 
 
 LEADERBOARD_HISTORY_SQL = f"""
@@ -212,7 +217,7 @@ WHERE rank <= 20
 
 def timeline_cache_table(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Write every user's timeline JSON to the keyed serving table at ``root`` and read it back."""
-    cache = A.timeline_cache(_posts(spark, tables_dir)).checkpoint(eager=True)
+    cache = A.timeline_cache(_dated_posts(spark, tables_dir)).checkpoint(eager=True)
     serving.write_keyed_by_user(cache, root)
     return read_current(spark, root).select("user", "days", "json")
 
@@ -246,7 +251,7 @@ def store_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_distinct_users(_posts(spark, tables_dir))
+    return sketches.approx_distinct_users(_dated_posts(spark, tables_dir))
 
 
 def approx_top_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,4 +263,4 @@ def approx_posts_per_user_quantiles_job(spark: SparkSession, tables_dir: str) ->
 
 
 def ingest_delay_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.ingest_delay_quantiles(_posts(spark, tables_dir))
+    return sketches.ingest_delay_quantiles(_dated_posts(spark, tables_dir))

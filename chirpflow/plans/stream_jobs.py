@@ -20,6 +20,7 @@ from chirpflow.operators.analytics import user_counts
 from chirpflow.functions.labels import total_label
 from chirpflow.session import run_dir, use_utc
 from chirpflow.sources.tables import read_table, read_table_stream
+from chirpflow.streaming import dashboard as R
 from chirpflow.streaming import ingest as S
 from chirpflow.streaming import live as L
 
@@ -171,3 +172,14 @@ def live_lookup_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
              .trigger(**S.trigger_options(NOW)).start(f"{base}/answers"))
     S.await_idle(query)
     return spark.read.parquet(f"{base}/answers")
+
+
+def dashboard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh top users, shares and every opened page's timeline and total per trigger."""
+    use_utc(spark)
+    base = run_dir(spark, "dashboard_refresh")
+    posts = read_table(spark, tables_dir, "post_store")
+    hits = read_table_stream(spark, tables_dir, "dashboard_hits")
+    S.await_idle(R.start_refresh(hits, posts, f"{base}/refreshes", f"{base}/checkpoint", trigger=NOW))
+    return R.read_refreshes(spark, f"{base}/refreshes").select(
+        "refresh", "kind", "rank", "user", "day", "tweet_count", "share", "label")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chirpflow.operators import ingest as I
 from chirpflow.session import run_dir, use_utc
 from chirpflow.sources.store import read_current, replace_table
-from chirpflow.sources.tables import read_table
+from chirpflow.sources.tables import read_table, spread
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _main(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.subscribe(_topic(spark, tables_dir), [I.MAIN_TOPIC])
+    """Messages of the main topic, spread over the cores for parsing."""
+    return spread(I.subscribe(_topic(spark, tables_dir), [I.MAIN_TOPIC]))
 
 
 def topic_subscribe_job(spark: SparkSession, tables_dir: str,

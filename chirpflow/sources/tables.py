@@ -27,3 +27,17 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(tables_dir)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over the cluster's cores before heavy per-row work.
+
+    A table stored as one large row group is read by one task; parsing it
+    would then run on one core. When the scan yields fewer than half as
+    many partitions as the cluster has cores, rows are dealt round-robin to
+    one partition per core. Wide inputs are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < cores:
+        return df.repartition(cores)
+    return df
