@@ -15,9 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.operators import ingest as I
-from chirpflow.operators.dashboard import timeline_requests
-from chirpflow.operators.analytics import user_counts
-from chirpflow.functions.labels import total_label
 from chirpflow.session import run_dir, use_utc
 from chirpflow.sources.tables import read_table, read_table_stream
 from chirpflow.streaming import dashboard as R
@@ -83,14 +80,15 @@ def live_top_user_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_user_timelines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "live_user_timelines")
     counts = L.user_day_counts_stream(_store_stream(spark, tables_dir))
-    S.await_idle(L.start_changes(counts, f"{base}/timelines", f"{base}/checkpoint", trigger=NOW))
+    S.await_idle(L.start_changes(counts, f"{base}/timelines", f"{base}/checkpoint",
+                                 ["user", "day"], trigger=NOW))
     return L.read_keyed(spark, f"{base}/timelines", ["user", "day"])
 
 
 def live_user_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "live_user_totals")
     counts = L.user_counts_stream(_store_stream(spark, tables_dir))
-    S.await_idle(L.start_changes(counts, f"{base}/totals", f"{base}/checkpoint",
+    S.await_idle(L.start_changes(counts, f"{base}/totals", f"{base}/checkpoint", ["user"],
                                  shape=L.totals_shape, trigger=NOW))
     return L.read_keyed(spark, f"{base}/totals", ["user"])
 
@@ -130,7 +128,7 @@ def live_replayed_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = parsed.where(F.col("reason").isNull() & F.col("id").isNotNull())
     per_id = ids.groupBy("id").agg(F.count(F.lit(1)).alias("copies"),
                                    F.min("timestamp").alias("first_seen"))
-    S.await_idle(L.start_changes(per_id, f"{base}/ids", f"{base}/checkpoint", trigger=NOW))
+    S.await_idle(L.start_changes(per_id, f"{base}/ids", f"{base}/checkpoint", ["id"], trigger=NOW))
     return L.read_keyed(spark, f"{base}/ids", ["id"]).where(F.col("copies") >= 2)
 
 
@@ -153,25 +151,16 @@ def live_topic_top_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_lookup_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer timeline requests as they stream in, against the store's per-user totals.
 
-    The totals are computed once into a table; each micro-batch of requests
-    joins against that table instead of rescanning the store.
+    The totals are computed once into a table laid out by user bucket; each
+    micro-batch of requests reads only the buckets its names fall in.
     """
     use_utc(spark)
     base = run_dir(spark, "live_lookup_totals")
-    posts = read_table(spark, tables_dir, "post_store")
-    user_counts(posts).write.parquet(f"{base}/totals")
-    totals = spark.read.parquet(f"{base}/totals").withColumnRenamed("tweet_count", "total")
-    hits = timeline_requests(read_table_stream(spark, tables_dir, "dashboard_hits"))
-    named = hits.where(F.col("user").isNotNull() & (F.col("user") != ""))
-    answered = hits.join(totals, (hits["user"] == totals["user"]) & named["user"].isNotNull()
-                         & (hits["user"] != ""), "left")
-    total = F.coalesce(totals["total"], F.lit(0)).cast("bigint")
-    out = answered.select(hits["requested_at"], hits["session_id"], hits["user"],
-                          total.alias("total"), total_label(total).alias("label"))
-    query = (out.writeStream.format("parquet").option("checkpointLocation", f"{base}/checkpoint")
-             .trigger(**S.trigger_options(NOW)).start(f"{base}/answers"))
-    S.await_idle(query)
-    return spark.read.parquet(f"{base}/answers")
+    R.write_user_totals(read_table(spark, tables_dir, "post_store"), f"{base}/totals")
+    hits = read_table_stream(spark, tables_dir, "dashboard_hits")
+    S.await_idle(R.start_lookup_answers(hits, f"{base}/totals", f"{base}/answers",
+                                        f"{base}/checkpoint", trigger=NOW))
+    return L.read_appended(spark, f"{base}/answers")
 
 
 def dashboard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:

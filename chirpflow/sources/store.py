@@ -42,15 +42,13 @@ def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = Non
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Paths of all committed versions under ``root``, oldest first."""
-    fs, hroot = _fs(spark, root.rstrip("/"))
-    if not fs.exists(hroot):
-        return []
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    names = sorted(st.getPath().getName() for st in fs.listStatus(hroot) if st.isDirectory())
+    """Paths of all committed versions under ``root``, oldest first (one listing call)."""
+    fs, _ = _fs(spark, root.rstrip("/"))
     base = root.rstrip("/")
-    return [f"{base}/{n}" for n in names
-            if n.startswith("v-") and fs.exists(jpath(f"{base}/{n}/{COMMIT_MARKER}"))]
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/v-*/{COMMIT_MARKER}")
+    found = fs.globStatus(pattern)
+    names = sorted({st.getPath().getParent().getName() for st in (found or [])})
+    return [f"{base}/{n}" for n in names]
 
 
 def version_sequence(path: str) -> int:
@@ -71,6 +69,36 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(current_path(spark, root))
 
 
+# A version log is a table kept as a folder of committed batches plus, from
+# time to time, a compacted base: readers take the newest base and the
+# batches written after it, so a read touches a bounded number of folders.
+LOG_BATCHES = "batches"
+LOG_BASE = "base"
+
+
+def log_append(df: DataFrame, root: str, sequence: int) -> str:
+    """Add one batch (e.g. one micro-batch's rows) to the log at ``root``."""
+    return replace_table(df, f"{root.rstrip('/')}/{LOG_BATCHES}", sequence=sequence)
+
+
+def log_parts(spark: SparkSession, root: str) -> tuple[str | None, list[str]]:
+    """The newest committed base and the committed batches newer than it."""
+    bases = committed_versions(spark, f"{root.rstrip('/')}/{LOG_BASE}")
+    base = bases[-1] if bases else None
+    since = version_sequence(base) if base else -1
+    # A micro-batch replayed after a failure may have committed twice with
+    # the same rows; one folder per sequence number is kept.
+    by_sequence: dict[int, str] = {}
+    for path in committed_versions(spark, f"{root.rstrip('/')}/{LOG_BATCHES}"):
+        by_sequence.setdefault(version_sequence(path), path)
+    return base, [p for seq, p in sorted(by_sequence.items()) if seq > since]
+
+
+def log_compact(merged: DataFrame, root: str, sequence: int) -> str:
+    """Write ``merged`` (the log's content up to ``sequence``) as the new base."""
+    return replace_table(merged, f"{root.rstrip('/')}/{LOG_BASE}", sequence=sequence)
+
+
 def append(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
     """Append rows; the store has no key, so repeated rows stay."""
     df.write.format(fmt).options(**options).mode("append").save(path)

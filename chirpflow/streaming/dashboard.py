@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chirpflow.functions.labels import total_label
 from chirpflow.operators import analytics as A
 from chirpflow.operators import dashboard as D
+from chirpflow.operators.serving import BUCKETS, user_bucket
 from chirpflow.sources import store
 from chirpflow.streaming.ingest import trigger_options
 
@@ -65,3 +66,47 @@ def read_refreshes(spark, root: str) -> DataFrame:
     """Every published refresh."""
     versions = store.committed_versions(spark, root)
     return spark.read.parquet(*versions)
+
+
+LOOKUP_TRIGGER = "1 second"
+
+
+def write_user_totals(posts: DataFrame, path: str, buckets: int = BUCKETS) -> None:
+    """Per-user totals of the store, laid out by user bucket for pruned lookups."""
+    totals = A.user_counts(posts).withColumn("bucket", user_bucket(F.col("user"), buckets))
+    totals.repartition("bucket").write.partitionBy("bucket").parquet(path)
+
+
+def answer_requests(hits: DataFrame, totals: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Each timeline request with the typed name's total and label.
+
+    Only the totals buckets that hold a requested name are read: the set of
+    buckets (at most ``buckets`` numbers) becomes a partition filter.
+    """
+    requests = D.timeline_requests(hits).withColumn("bucket", user_bucket(F.col("user"), buckets))
+    named = requests.where(F.col("user").isNotNull() & (F.col("user") != ""))
+    wanted = [r.bucket for r in named.select("bucket").distinct().collect()]
+    found = totals.where(F.col("bucket").isin(wanted)).select("bucket", "user", "tweet_count")
+    answered = requests.join(found, ["bucket", "user"], "left")
+    total = F.when(F.col("user").isNull() | (F.col("user") == ""), F.lit(0)).otherwise(
+        F.coalesce(F.col("tweet_count"), F.lit(0))).cast("bigint")
+    return answered.select("requested_at", "session_id", "user", total.alias("total"),
+                           total_label(total).alias("label"))
+
+
+def start_lookup_answers(hits: DataFrame, totals_path: str, root: str, checkpoint: str,
+                         trigger: str = LOOKUP_TRIGGER, compact_every: int = 100) -> StreamingQuery:
+    """Answer streamed dashboard requests against the totals table; answers go to a log."""
+    spark = hits.sparkSession
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        store.log_append(answer_requests(batch, spark.read.parquet(totals_path)), root, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            base, batches = store.log_parts(spark, root)
+            parts = ([base] if base else []) + batches
+            store.log_compact(spark.read.parquet(*parts), root, batch_id)
+
+    return (hits.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
+            .trigger(**trigger_options(trigger)).start())

@@ -9,8 +9,9 @@ Results are published per micro-batch through ``foreachBatch``:
 * bounded results (a top 20, per-day or per-partition rows) are written as
   a whole new snapshot version after each trigger;
 * keyed results that grow with users or ids receive only the rows that
-  changed (``update`` mode) as a new change version; readers take, per
-  key, the row from the newest version (merge on read).
+  changed (``update`` mode) as a new batch of a version log; readers take,
+  per key, the row from the newest batch (merge on read), and the log is
+  compacted into a base every so many micro-batches.
 
 Versions are numbered by micro-batch and count once committed, so a
 micro-batch replayed after a failure writes identical rows again instead of
@@ -63,12 +64,20 @@ def start_snapshots(agg: DataFrame, root: str, checkpoint: str,
     return _start(agg, "complete", publish, checkpoint, trigger)
 
 
-def start_changes(agg: DataFrame, root: str, checkpoint: str,
+def start_changes(agg: DataFrame, root: str, checkpoint: str, keys: Sequence[str],
                   shape: Callable[[DataFrame], DataFrame] = lambda d: d,
-                  trigger: str = LIVE_TRIGGER) -> StreamingQuery:
-    """Publish the rows an update-mode aggregation changed, one version per micro-batch."""
+                  trigger: str = LIVE_TRIGGER, compact_every: int = 100) -> StreamingQuery:
+    """Publish the rows an update-mode aggregation changed, one log batch per micro-batch.
+
+    Every ``compact_every`` micro-batches the log is merged into a new base,
+    so a read never touches more than that many batch folders.
+    """
+    spark = agg.sparkSession
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.replace_table(shape(batch), root, sequence=batch_id)
+        store.log_append(shape(batch), root, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            store.log_compact(read_keyed(spark, root, keys), root, batch_id)
 
     return _start(agg, "update", publish, checkpoint, trigger)
 
@@ -77,19 +86,28 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return store.read_current(spark, root)
 
 
-def read_keyed(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
-    """Current value per key of a change log: the row from the newest version."""
-    versions = store.committed_versions(spark, root)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {root}")
-    changes = spark.read.option("basePath", root).parquet(*versions).withColumn(
+def _log_frame(spark: SparkSession, root: str) -> DataFrame:
+    base, batches = store.log_parts(spark, root)
+    parts = ([base] if base else []) + batches
+    if not parts:
+        raise FileNotFoundError(f"no committed rows under {root}")
+    return spark.read.parquet(*parts).withColumn(
         "_v", F.regexp_extract(F.input_file_name(), r"/v-(\d{20})-", 1).cast("bigint"))
+
+
+def read_keyed(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
+    """Current value per key of a change log: the row from the newest base or batch."""
+    changes = _log_frame(spark, root)
     cols = [c for c in changes.columns if c not in keys and c != "_v"]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols), "_v").alias("_row"))
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*cols), "_v").alias("_row"))
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in cols])
 
 
+def read_appended(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of an append log (a replayed batch is counted once)."""
+    return _log_frame(spark, root).drop("_v")
+
+
 def start_top_users(counts: DataFrame, root: str, checkpoint: str, k: int = 20,
                     with_share: bool = False, trigger: str = LIVE_TRIGGER) -> StreamingQuery:
     """Keep the top-k users by count (``user, tweet_count`` in update mode) published.

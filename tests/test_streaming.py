@@ -147,7 +147,7 @@ def test_live_timelines_over_many_batches(spark):
     stream, posts = _staged_store_stream(spark)
     base = run_dir(spark, "many-batches-tl")
     S.await_idle(L.start_changes(L.user_day_counts_stream(stream), f"{base}/tl", f"{base}/ck",
-                                 trigger=S.AVAILABLE_NOW))
+                                 ["user", "day"], trigger=S.AVAILABLE_NOW, compact_every=2))
     cols = ["user", "day", "tweet_count"]
     assert bag(L.read_keyed(spark, f"{base}/tl", ["user", "day"]), cols) == bag(
         A.all_user_timelines(posts), cols)
