@@ -33,10 +33,30 @@ def py_strip(col: Column) -> Column:
     return F.btrim(col, F.lit(PY_WHITESPACE))
 
 
+# Characters whose Unicode case folding is more than one character, in the
+# scripts account names use, and their folded forms.
+MULTI_CHAR_FOLDS = {
+    "ß": "ss",
+    "ẞ": "ss",
+    "ŉ": "ʼn",
+    "ﬀ": "ff",
+    "ﬁ": "fi",
+    "ﬂ": "fl",
+    "ﬃ": "ffi",
+    "ﬄ": "ffl",
+    "ﬅ": "st",
+    "ﬆ": "st",
+}
+
+
 def casefold(col: Column) -> Column:
-    """Case-insensitive comparison key.
+    """Case-insensitive comparison key, like Python's ``str.casefold()``.
 
-    Upper-casing first applies the full mappings (``ß`` -> ``SS``), and
-    lower-casing that gives the folded form for the scripts users type.
+    The characters that fold to several characters are expanded first;
+    upper- then lower-casing folds the rest (``ς`` and ``σ`` meet at ``σ``).
     """
-    return F.lower(F.upper(col))
+    expanded = col
+    for ch, folded in MULTI_CHAR_FOLDS.items():
+        expanded = F.replace(expanded, F.lit(ch), F.lit(folded))
+    special = "[" + "".join(MULTI_CHAR_FOLDS) + "]"
+    return F.lower(F.upper(F.when(col.rlike(special), expanded).otherwise(col)))
