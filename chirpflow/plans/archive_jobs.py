@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirpflow.functions.compat import strip_quotes
 from chirpflow.operators import archive as R
 from chirpflow.operators import polarity
 from chirpflow.session import run_dir, use_utc
@@ -82,3 +83,11 @@ def polarity_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on labelled archive texts, save model and accuracy, predict the held-out records."""
     records = R.scan_records(_lines(spark, tables_dir))
     return polarity.train_and_evaluate(records, run_dir(spark, "polarity_classifier"))
+
+
+def archive_project_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each usable record as the producer's record: id, date, user, cleaned text, empty time."""
+    records = R.scan_records(_lines(spark, tables_dir))
+    return records.select("file_name", "line_no", "id", "date", "user",
+                          strip_quotes(F.col("text")).alias("text"),
+                          F.lit("").alias("producedTweetTime"))

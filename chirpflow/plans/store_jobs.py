@@ -264,3 +264,12 @@ def approx_posts_per_user_quantiles_job(spark: SparkSession, tables_dir: str) ->
 
 def ingest_delay_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.ingest_delay_quantiles(_dated_posts(spark, tables_dir))
+
+
+def filter_user_job(spark: SparkSession, tables_dir: str, user: str = DEFAULT_USER) -> DataFrame:
+    """Every stored row of one account, matched exactly; the filter reaches the scan."""
+    posts = _posts(spark, tables_dir)
+    return posts.where(A.user_col(posts) == user)
+
+
+FILTER_USER_SQL = f"""SELECT * FROM post_store WHERE "user" = '{DEFAULT_USER}'"""

@@ -9,6 +9,7 @@ session's shared folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chirpflow.operators import ingest as I
 from chirpflow.session import run_dir, use_utc
@@ -90,3 +91,25 @@ def late_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_ingest_compat_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The old consumer's rows for the whole retained topic, in one batch."""
     return I.clean_compat(_main(spark, tables_dir))
+
+
+def message_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every main-topic message split the old consumer's way into four raw fragments.
+
+    ``fragments`` counts the comma fragments (trailing empty ones dropped);
+    the four fields are null when there are fewer than four.
+    """
+    withc = I.with_compat_fields(_main(spark, tables_dir).where(F.col("value").isNotNull()))
+    frag = F.col("c.fragments")
+    enough = F.size(frag) >= 4
+    return withc.select(
+        "partition", "offset", F.size(frag).alias("fragments"),
+        *[F.when(enough, F.get(frag, i)).alias(n) for i, n in enumerate(("id", "date", "user", "text"))])
+
+
+def clean_compat_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The old consumer's cleaned rows for every splittable main-topic message, with position."""
+    withc = I.with_compat_fields(_main(spark, tables_dir).where(F.col("value").isNotNull()))
+    ok = withc.where(F.size("c.fragments") >= 4)
+    return ok.select("partition", "offset", F.col("c.id").alias("id"), F.col("c.date").alias("date"),
+                     F.col("c.user").alias("user"), F.col("c.text").alias("text"))

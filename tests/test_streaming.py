@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import json
 import os
-import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from chirpflow.operators import analytics as A
-from chirpflow.operators import ingest as I
 from chirpflow.plans import dashboard_jobs as D
 from chirpflow.plans import store_jobs as SJ
 from chirpflow.plans import stream_jobs as J
