@@ -35,15 +35,25 @@ def _store_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_stream(spark, tables_dir, "post_store")
 
 
-def run_ingest(spark: SparkSession, messages: DataFrame, base: str) -> DataFrame:
+def _narrow_topic(spark: SparkSession, tables_dir: str) -> int | None:
+    """Cores to spread a micro-batch over when the topic table is read by few tasks."""
+    cores = spark.sparkContext.defaultParallelism
+    narrow = read_table(spark, tables_dir, "topic_log").rdd.getNumPartitions() * 2 < cores
+    return cores if narrow else None
+
+
+def run_ingest(spark: SparkSession, messages: DataFrame, base: str,
+               parallelism: int | None = None) -> DataFrame:
     """Drain ``messages`` into the ingest table under ``base``; returns the stored posts."""
-    query = S.start_ingest(messages, f"{base}/table", f"{base}/checkpoint", trigger=NOW)
+    query = S.start_ingest(messages, f"{base}/table", f"{base}/checkpoint", trigger=NOW,
+                           parallelism=parallelism)
     S.await_idle(query)
     return S.stored_posts(spark, f"{base}/table")
 
 
 def topic_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_ingest(spark, _topic_stream(spark, tables_dir), run_dir(spark, "topic_ingest"))
+    return run_ingest(spark, _topic_stream(spark, tables_dir), run_dir(spark, "topic_ingest"),
+                      _narrow_topic(spark, tables_dir))
 
 
 def topic_ingest_compat_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def from_marks(messages: DataFrame, marks: DataFrame) -> DataFrame:
     Marks hold one row per topic partition, so the join broadcasts a table
     bounded by the partition count.
     """
-    m = marks.select("topic", "partition", F.col("start_offset").alias("_start"))
+    m = marks.groupBy("topic", "partition").agg(F.min("start_offset").alias("_start"))
     joined = messages.join(F.broadcast(m), ["topic", "partition"], "left")
     kept = joined.where(F.col("offset") >= F.coalesce(F.col("_start"), F.lit(0)))
     return kept.drop("_start")
@@ -61,8 +61,17 @@ def ingest_rows(messages: DataFrame) -> DataFrame:
 
 
 def start_ingest(messages: DataFrame, table: str, checkpoint: str,
-                 trigger: str = INGEST_TRIGGER, query_name: str | None = None) -> StreamingQuery:
-    """Start the ingest of a stream of topic messages into the table at ``table``."""
+                 trigger: str = INGEST_TRIGGER, query_name: str | None = None,
+                 parallelism: int | None = None) -> StreamingQuery:
+    """Start the ingest of a stream of topic messages into the table at ``table``.
+
+    ``parallelism`` deals each micro-batch round-robin over that many tasks
+    before parsing; use it for a narrow source (few topic partitions or
+    files). With Kafka, the source's ``minPartitions`` option does the same
+    without a shuffle.
+    """
+    if parallelism:
+        messages = messages.repartition(parallelism)
     writer = (ingest_rows(messages).writeStream
               .format("parquet")
               .partitionBy("outcome")
