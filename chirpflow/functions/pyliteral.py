@@ -124,9 +124,13 @@ def _general_field(text: Column, name: str) -> Column:
 
 
 def _literal_value(raw: Column) -> Column:
-    """Value of a string literal token; escapes are decoded only where present."""
-    plain = raw.rlike(r"^[uU]?(?:'[^'\\]*'|\"[^\"\\]*\")$")
-    body = F.regexp_extract(raw, r"^[uU]?['\"]([\s\S]*)['\"]$", 1)
+    """Value of a string literal token; escapes are decoded only where present.
+
+    A quoted token without a backslash is its text between the quotes.
+    """
+    quoted = raw.startswith("'") | raw.startswith('"')
+    plain = quoted & ~raw.contains("\\")
+    body = F.substring(raw, F.lit(2), F.length(raw) - 2)
     return F.when(plain, body).otherwise(decode_py_string(raw))
 
 
@@ -149,9 +153,13 @@ def parse_post_messages(df: DataFrame, value: str = "value") -> DataFrame:
     text = F.col("_m_text")
     staged = staged.withColumn("_m_fast", text.rlike(PRODUCER_LAYOUT))
     fast = F.col("_m_fast")
+    # One pass pulls all four fields of a producer-layout message; NUL cannot
+    # occur inside a literal, so it separates them.
+    staged = staged.withColumn("_m_parts", F.when(fast, F.split(
+        F.regexp_replace(text, PRODUCER_LAYOUT, "$1\u0000$2\u0000$3\u0000$4"), "\u0000")))
     staged = staged.withColumns({
         "_m_is_dict": fast | text.rlike(DICT_LITERAL),
-        **{f"_m_raw_{n}": F.when(fast, F.regexp_extract(text, PRODUCER_LAYOUT, i + 1))
+        **{f"_m_raw_{n}": F.when(fast, F.get(F.col("_m_parts"), i))
            .otherwise(_general_field(text, n))
            for i, n in enumerate(POST_FIELDS)},
     })
@@ -177,7 +185,7 @@ def parse_post_messages(df: DataFrame, value: str = "value") -> DataFrame:
         "user": F.col("_m_dec_user"),
         "text": F.col("_m_dec_text"),
     })
-    drop = ["_m_text", "_m_valid", "_m_fast", "_m_is_dict"]
+    drop = ["_m_text", "_m_valid", "_m_fast", "_m_parts", "_m_is_dict"]
     drop += [f"_m_raw_{n}" for n in POST_FIELDS] + [f"_m_dec_{n}" for n in POST_FIELDS]
     return out.drop(*drop)
 

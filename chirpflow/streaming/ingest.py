@@ -15,6 +15,7 @@ last committed offset.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chirpflow.functions.pyliteral import message_text
 from chirpflow.operators import ingest as I
+from chirpflow.sources import store
 
 AVAILABLE_NOW = "available_now"
 INGEST_TRIGGER = "2 seconds"
@@ -48,6 +50,41 @@ def from_marks(messages: DataFrame, marks: DataFrame) -> DataFrame:
     return kept.drop("_start")
 
 
+def end_marks(messages: DataFrame) -> DataFrame:
+    """Each partition's end offset (last offset + 1) in a batch read of the topic.
+
+    Recorded at the first start, these are the marks ``from_marks`` keeps to.
+    """
+    return messages.groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("start_offset"))
+
+
+def record_marks(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
+    """The start marks under ``root``, recording them from ``messages`` on the first start only."""
+    if not store.committed_versions(spark, root):
+        store.replace_table(end_marks(messages).coalesce(1), root)
+    return store.read_current(spark, root)
+
+
+def kafka_starting_offsets(marks: DataFrame) -> str:
+    """Marks as the Kafka source's ``startingOffsets`` JSON (one entry per partition)."""
+    offsets: dict[str, dict[str, int]] = {}
+    for row in marks.select("topic", "partition", "start_offset").collect():
+        offsets.setdefault(row.topic, {})[str(row.partition)] = int(row.start_offset)
+    return json.dumps(offsets)
+
+
+def pace_options(fmt: str, cap: int) -> dict:
+    """Source options that bound a micro-batch: ``cap`` offsets on Kafka.
+
+    A topic folder is paced by files instead (one file per trigger), so its
+    files must hold at most ``cap`` messages each.
+    """
+    if fmt == "kafka":
+        return {"maxOffsetsPerTrigger": int(cap)}
+    return {"maxFilesPerTrigger": 1}
+
+
 def ingest_rows(messages: DataFrame) -> DataFrame:
     """Parse messages into the ingest table's rows (posts and rejects, by ``outcome``)."""
     parsed = I.parse_lossless(messages)

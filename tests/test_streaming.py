@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -147,3 +148,17 @@ def test_live_timelines_over_many_batches(spark):
     cols = ["user", "day", "tweet_count"]
     assert bag(L.read_keyed(spark, f"{base}/tl", ["user", "day"]), cols) == bag(
         A.all_user_timelines(posts), cols)
+
+
+def test_marks_are_recorded_once(spark):
+    topic = T.topic_subscribe_job(spark, tables())
+    root = f"{run_dir(spark, 'marks')}/marks"
+    first = {(r.topic, r.partition): r.start_offset for r in S.record_marks(spark, topic, root).collect()}
+    want = {(t, p): o + 1 for t, p, o in duck(
+        tables(), "SELECT topic, \"partition\", max(\"offset\") FROM topic_log "
+                  "WHERE topic = 'posts_live' GROUP BY 1, 2")}
+    assert first == want
+    later = S.record_marks(spark, topic.limit(0), root)
+    assert {(r.topic, r.partition): r.start_offset for r in later.collect()} == first
+    assert set(json.loads(S.kafka_starting_offsets(later))["posts_live"]) == {
+        str(p) for _, p in first}
