@@ -16,10 +16,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Code points assigned in Unicode 14.0 to 15.1. Python 3.13's tables list
+# them as printable; Java 17's Unicode 13 tables still call them unassigned.
+ASSIGNED_AFTER_UNICODE_13 = (
+    r"\x{061D}\x{0870}-\x{088E}\x{0898}-\x{089F}\x{08B5}\x{08C8}-\x{08D2}\x{0C3C}\x{0C5D}"
+    r"\x{0CDD}\x{0CF3}\x{0ECE}\x{170D}\x{1715}\x{171F}\x{180F}\x{1AC1}-\x{1ACE}\x{1B4C}"
+    r"\x{1B7D}-\x{1B7E}\x{1DFA}\x{20C0}\x{2C2F}\x{2C5F}\x{2E53}-\x{2E5D}\x{2FFC}-\x{2FFF}"
+    r"\x{31EF}\x{9FFD}-\x{9FFF}\x{A7C0}-\x{A7C1}\x{A7D0}-\x{A7D1}\x{A7D3}\x{A7D5}-\x{A7D9}"
+    r"\x{A7F2}-\x{A7F4}\x{FBC2}\x{FD40}-\x{FD4F}\x{FDCF}\x{FDFE}-\x{FDFF}"
+    r"\x{10570}-\x{1057A}\x{1057C}-\x{1058A}\x{1058C}-\x{10592}\x{10594}-\x{10595}"
+    r"\x{10597}-\x{105A1}\x{105A3}-\x{105B1}\x{105B3}-\x{105B9}\x{105BB}-\x{105BC}"
+    r"\x{10780}-\x{10785}\x{10787}-\x{107B0}\x{107B2}-\x{107BA}\x{10EFD}-\x{10EFF}"
+    r"\x{10F70}-\x{10F89}\x{11070}-\x{11075}\x{110C2}\x{1123F}-\x{11241}\x{116B9}"
+    r"\x{11740}-\x{11746}\x{11AB0}-\x{11ABF}\x{11B00}-\x{11B09}\x{11F00}-\x{11F10}"
+    r"\x{11F12}-\x{11F3A}\x{11F3E}-\x{11F59}\x{12F90}-\x{12FF2}\x{1342F}"
+    r"\x{13440}-\x{13455}\x{16A70}-\x{16ABE}\x{16AC0}-\x{16AC9}\x{1AFF0}-\x{1AFF3}"
+    r"\x{1AFF5}-\x{1AFFB}\x{1AFFD}-\x{1AFFE}\x{1B11F}-\x{1B122}\x{1B132}\x{1B155}"
+    r"\x{1CF00}-\x{1CF2D}\x{1CF30}-\x{1CF46}\x{1CF50}-\x{1CFC3}\x{1D1E9}-\x{1D1EA}"
+    r"\x{1D2C0}-\x{1D2D3}\x{1DF00}-\x{1DF1E}\x{1DF25}-\x{1DF2A}\x{1E030}-\x{1E06D}"
+    r"\x{1E08F}\x{1E290}-\x{1E2AE}\x{1E4D0}-\x{1E4F9}\x{1E7E0}-\x{1E7E6}"
+    r"\x{1E7E8}-\x{1E7EB}\x{1E7ED}-\x{1E7EE}\x{1E7F0}-\x{1E7FE}\x{1F6DC}-\x{1F6DF}"
+    r"\x{1F774}-\x{1F776}\x{1F77B}-\x{1F77F}\x{1F7D9}\x{1F7F0}\x{1F979}\x{1F9CC}"
+    r"\x{1FA75}-\x{1FA77}\x{1FA7B}-\x{1FA7C}\x{1FA87}-\x{1FA88}\x{1FAA9}-\x{1FAAF}"
+    r"\x{1FAB7}-\x{1FABD}\x{1FABF}\x{1FAC3}-\x{1FAC5}\x{1FACE}-\x{1FACF}"
+    r"\x{1FAD7}-\x{1FADB}\x{1FAE0}-\x{1FAE8}\x{1FAF0}-\x{1FAF8}\x{2A6DE}-\x{2A6DF}"
+    r"\x{2B735}-\x{2B739}\x{2EBF0}-\x{2EE5D}\x{31350}-\x{323AF}"
+)
+
 # Characters Python's str.isprintable() rejects: control, format, surrogate,
 # private-use, unassigned, and every separator except the ASCII space.
-NON_PRINTABLE = r"[\p{Cc}\p{Cf}\p{Cs}\p{Co}\p{Cn}\p{Zl}\p{Zp}\p{Zs}&&[^ ]]"
-PRINTABLE_RUN = r"[^\p{Cc}\p{Cf}\p{Cs}\p{Co}\p{Cn}\p{Zl}\p{Zp}\p{Zs}]+|[ ]+"
+NON_PRINTABLE = (
+    r"[[\p{Cc}\p{Cf}\p{Cs}\p{Co}\p{Zl}\p{Zp}\p{Zs}&&[^ ]]"
+    r"[\p{Cn}&&[^" + ASSIGNED_AFTER_UNICODE_13 + "]]]"
+)
+# Its complement: printable characters, the ASCII space included.
+PRINTABLE = (
+    r"[[[^\p{Cc}\p{Cf}\p{Cs}\p{Co}\p{Zl}\p{Zp}\p{Zs}] ]"
+    r"&&[\P{Cn}" + ASSIGNED_AFTER_UNICODE_13 + "]]"
+)
 
 # One quoted Python string literal, optionally u-prefixed. The body is an
 # unrolled loop (plain run, then escape + plain run) so long texts do not
@@ -61,8 +95,16 @@ def _map_literal(mapping: dict) -> Column:
 
 
 def _char_from_hex(hex_digits: Column) -> Column:
-    """The character with the given code point (hex digits), via UTF-32."""
-    return F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
+    """The character with the given code point (hex digits).
+
+    Code points of the basic plane are decoded as UTF-16BE, so that U+FEFF
+    stays a character instead of being read as a byte-order mark; the
+    others as UTF-32.
+    """
+    code = F.conv(hex_digits, 16, 10).cast("bigint")
+    bmp = F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+    astral = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    return F.when(code < 0x10000, bmp).otherwise(astral)
 
 
 def _decode_token(tok: Column) -> Column:
@@ -213,7 +255,8 @@ def py_repr(s: Column) -> Column:
     quote = F.when(dq, F.lit('"')).otherwise(F.lit("'"))
     esc = F.regexp_replace(s, r"\\", r"\\\\")
     esc = F.when(dq, esc).otherwise(F.regexp_replace(esc, "'", r"\\'"))
-    pieces = F.regexp_extract_all(esc, F.lit(f"{NON_PRINTABLE}|{PRINTABLE_RUN}"), 0)
+    # The pieces are printable runs and single characters to escape.
+    pieces = F.regexp_extract_all(esc, F.lit(f"{NON_PRINTABLE}|{PRINTABLE}++"), 0)
     escaped = F.array_join(
         F.transform(pieces, lambda p: F.when(p.rlike(f"^{NON_PRINTABLE}$"), _escape_char(p))
                     .otherwise(p)),

@@ -77,8 +77,8 @@ def test_escapes_and_quotes(spark):
 printable = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=30)
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.tuples(printable, printable, printable, printable), min_size=1, max_size=8))
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(printable, printable, printable, printable), min_size=1, max_size=20))
 def test_encode_then_parse_round_trip(spark, records):
     df = spark.createDataFrame(records, "id string, date string, user string, text string")
     msgs = df.select(pyliteral.post_message(*[F.col(c) for c in df.columns]).alias("m"))
@@ -92,8 +92,8 @@ def test_encode_then_parse_round_trip(spark, records):
         assert ast.literal_eval(row.m)["text"] == t
 
 
-@settings(max_examples=40, deadline=None)
-@given(st.lists(printable, min_size=1, max_size=10))
+@settings(max_examples=25, deadline=None)
+@given(st.lists(printable, min_size=1, max_size=25))
 def test_repr_matches_python(spark, strings):
     df = spark.createDataFrame([(s,) for s in strings], "s string")
     assert [r[0] for r in df.select(pyliteral.py_repr(F.col("s"))).collect()] == [repr(s) for s in strings]
@@ -102,8 +102,8 @@ def test_repr_matches_python(spark, strings):
 field = st.text(alphabet=st.sampled_from(list('ab ,"\\\t\n\'é')), max_size=8)
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.lists(field, min_size=1, max_size=7), min_size=1, max_size=6))
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.lists(field, min_size=1, max_size=7), min_size=1, max_size=15))
 def test_csv_fields_match_python_csv(spark, records):
     import csv
     import io
@@ -182,3 +182,17 @@ def test_split_fragments_drops_trailing_empties(spark):
     df = spark.createDataFrame([("a,b,,",), ("a,,b",), (",,,",), ("",)], "s string")
     got = [list(r[0]) for r in df.select(compat.split_fragments(F.col("s"))).collect()]
     assert got == [["a", "b"], ["a", "", "b"], [""], [""]]
+
+
+def test_repr_and_round_trip_across_unicode(spark):
+    # Every 61st code point plus boundary cases: controls, U+FEFF, and
+    # characters added in recent Unicode versions.
+    cps = sorted(set(range(0, 0x110000, 61)) | {0x7F, 0xAD, 0xFEFF, 0x2028, 0x1FAE0, 0x31350, 0xE0041}
+                 - set(range(0xD800, 0xE000)))
+    strings = ["a" + chr(cp) + "'b" for cp in cps]
+    df = spark.createDataFrame([(s,) for s in strings], "s string").repartition(8)
+    msgs = df.select("s", pyliteral.py_repr(F.col("s")).alias("r"),
+                     pyliteral.post_message(F.lit("1"), F.lit("d"), F.lit("u"), F.col("s")).alias("m"))
+    parsed = pyliteral.parse_post_messages(msgs.withColumn("value", F.encode("m", "UTF-8"))).collect()
+    assert [r.r for r in parsed if r.r != repr(r.s)] == []
+    assert [r.s for r in parsed if r.text != r.s or r.reason is not None] == []
