@@ -57,12 +57,18 @@ PRINTABLE = (
 
 # One quoted Python string literal, optionally u-prefixed. The body is an
 # unrolled loop (plain run, then escape + plain run) so long texts do not
-# recurse deeply in the regex engine. Raw line breaks and NUL end a literal.
-_SQ = r"[uU]?'[^'\\\n\r\x00]*+(?:\\[^\x00][^'\\\n\r\x00]*+)*+'"
-_DQ = r'[uU]?"[^"\\\n\r\x00]*+(?:\\[^\x00][^"\\\n\r\x00]*+)*+"'
+# recurse deeply in the regex engine. Raw line breaks and NUL end a literal,
+# and only escapes Python accepts are allowed: a message with a truncated
+# \x, \u or \U escape, or one past U+10FFFF, anywhere is not a literal.
+# Three quotes open a triple-quoted string, which producers never write.
+_ESC =r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U(?:000[0-9a-fA-F]|0010)[0-9a-fA-F]{4}|[^xuUN\x00])"
+_SQ = rf"[uU]?(?!''')'[^'\\\n\r\x00]*+(?:{_ESC}[^'\\\n\r\x00]*+)*+'"
+_DQ = rf'[uU]?(?!""")"[^"\\\n\r\x00]*+(?:{_ESC}[^"\\\n\r\x00]*+)*+"'
 _STR = f"(?:{_SQ}|{_DQ})"
+# Adjacent string literals form one string, as in Python source.
+_STRS = rf"{_STR}(?:\s*+{_STR})*+"
 _NUM = r"(?:[+-]?(?:\d[\d_]*+(?:\.[\d_]*+)?|\.\d[\d_]*+)(?:[eE][+-]?\d++)?[jJ]?)"
-_ATOM = f"(?:{_STR}|{_NUM}|None|True|False)"
+_ATOM = f"(?:{_STRS}|{_NUM}|None|True|False)"
 _PAIR = rf"{_ATOM}\s*+:\s*+{_ATOM}"
 DICT_LITERAL = rf"^\s*+\{{\s*+(?:{_PAIR}(?:\s*+,\s*+{_PAIR})*+\s*+,?\s*+)?\}}\s*+$"
 PAIR_CAPTURE = rf"({_ATOM})\s*+:\s*+({_ATOM})"
@@ -132,15 +138,22 @@ def _decode_body(body: Column) -> Column:
     return F.when(ok, F.array_join(decoded, ""))
 
 
+def _decode_one(literal: Column) -> Column:
+    body = F.regexp_extract(literal, r"^[uU]?(['\"])([\s\S]*)\1$", 2)
+    return F.when(body.contains("\\"), _decode_body(body)).otherwise(body)
+
+
 def decode_py_string(literal: Column) -> Column:
-    """Value of one Python string literal token (quotes included).
+    """Value of a Python string literal (quotes included), or of adjacent ones joined.
 
-    Null when the token is not a string literal or holds an escape Python
-    would refuse (a truncated ``\\x``, ``\\u`` or ``\\U``, or ``\\N{...}``).
+    Null when the text is not string literals or holds an escape Python
+    would refuse.
     """
-    body = F.regexp_extract(literal, r"^[uU]?(['\"])([\s\S]*)\1$", 2)
-    is_str = literal.rlike(f"^{_STR}$")
-    return F.when(is_str, F.when(body.contains("\\"), _decode_body(body)).otherwise(body))
+    pieces = F.regexp_extract_all(literal, F.lit(_STR), 0)
+    joined = F.array_join(F.transform(pieces, _decode_one), "")
+    one = F.size(pieces) == 1
+    return F.when(literal.rlike(f"^{_STRS}$"),
+                  F.when(one, _decode_one(literal)).otherwise(joined))
 
 
 def message_text(value: Column) -> Column:
@@ -165,13 +178,13 @@ def _general_field(text: Column, name: str) -> Column:
     return F.try_element_at(hits, F.lit(-1))["v"]
 
 
-def _literal_value(raw: Column) -> Column:
-    """Value of a string literal token; escapes are decoded only where present.
+def _literal_value(raw: Column, single: Column) -> Column:
+    """Value of string literal text; escapes are decoded only where present.
 
-    A quoted token without a backslash is its text between the quotes.
+    ``single`` marks text known to be one quoted literal without prefix: if
+    it has no backslash, its value is the text between the quotes.
     """
-    quoted = raw.startswith("'") | raw.startswith('"')
-    plain = quoted & ~raw.contains("\\")
+    plain = single & ~raw.contains("\\") & ~raw.startswith("u") & ~raw.startswith("U")
     body = F.substring(raw, F.lit(2), F.length(raw) - 2)
     return F.when(plain, body).otherwise(decode_py_string(raw))
 
@@ -206,7 +219,7 @@ def parse_post_messages(df: DataFrame, value: str = "value") -> DataFrame:
            for i, n in enumerate(POST_FIELDS)},
     })
     staged = staged.withColumns(
-        {f"_m_dec_{n}": _literal_value(F.col(f"_m_raw_{n}")) for n in POST_FIELDS})
+        {f"_m_dec_{n}": _literal_value(F.col(f"_m_raw_{n}"), fast) for n in POST_FIELDS})
 
     reason = F.when(F.col(value).isNull(), F.lit("null_value"))
     reason = reason.when(~F.col("_m_valid"), F.lit("invalid_utf8"))
@@ -214,12 +227,12 @@ def parse_post_messages(df: DataFrame, value: str = "value") -> DataFrame:
     for name in POST_FIELDS:
         rawf = F.col(f"_m_raw_{name}")
         reason = reason.when(rawf.isNull(), F.lit(f"missing_{name}"))
-        reason = reason.when(~fast & ~rawf.rlike(f"^{_STR}$"), F.lit(f"{name}_not_a_string"))
+        reason = reason.when(~fast & ~rawf.rlike(f"^{_STRS}$"), F.lit(f"{name}_not_a_string"))
     for name in POST_FIELDS:
         reason = reason.when(F.col(f"_m_dec_{name}").isNull(), F.lit(f"bad_escape_in_{name}"))
 
     id_text = F.col("_m_dec_id")
-    post_id = F.when(id_text.rlike(r"^[0-9]{1,19}$"), id_text.try_cast("bigint"))
+    post_id = F.when(id_text.rlike(r"^[0-9]{1,19}\z"), id_text.try_cast("bigint"))
     out = staged.withColumns({
         "reason": reason,
         "id": post_id,

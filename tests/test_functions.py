@@ -196,3 +196,38 @@ def test_repr_and_round_trip_across_unicode(spark):
     parsed = pyliteral.parse_post_messages(msgs.withColumn("value", F.encode("m", "UTF-8"))).collect()
     assert [r.r for r in parsed if r.r != repr(r.s)] == []
     assert [r.s for r in parsed if r.text != r.s or r.reason is not None] == []
+
+
+def test_fuzzed_dict_literals_match_python(spark):
+    # Made-up dict literals mixing quote styles, prefixes, escapes (valid and
+    # truncated), adjacent literals, numbers and extra keys.
+    import random
+    rnd = random.Random(11)
+    bs = "\\"
+    pieces = [bs + bs, bs + "'", bs + '"', bs + "n", bs + "x41", bs + "x4", bs + "u00e9",
+              bs + "U0001F600", bs + "U00110000", bs + "0", bs + "12", bs + "777", bs + "q", "\t",
+              "é", "😀", ",", ":", "{", "}", " ", "a", "1", bs + "\n", "\x0b", bs + "ufeff", "'", '"']
+
+    def string():
+        q = rnd.choice(["'", '"', "u'", 'U"'])
+        return q + "".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 5))) + q[-1]
+
+    def value():
+        return string() if rnd.random() < 0.8 else rnd.choice(["1", "-2.5", "None", "True", "1e5"])
+
+    def message():
+        keys = ["id", "date", "user", "text", "producedTweetTime", "x"]
+        rnd.shuffle(keys)
+        keys = keys[: rnd.randint(4, 6)] + ([rnd.choice(keys)] if rnd.random() < 0.2 else [])
+        items = []
+        for k in keys:
+            quote = rnd.choice(["'", '"'])
+            items.append(quote + k + quote + rnd.choice([": ", ":", " : ", ":\n"]) + value())
+        body = rnd.choice([", ", ",", " ,\n"]).join(items) + ("," if rnd.random() < 0.2 else "")
+        return rnd.choice(["{", " {", "\n{"]) + body + rnd.choice(["}", "} ", "}\n"])
+
+    values = [message().encode("utf-8") for _ in range(1500)]
+    rows = pyliteral.parse_post_messages(spark.createDataFrame([(v,) for v in values], "value binary")).collect()
+    got = [None if r.reason is not None else (r.id, r.date, r.user, r.text) for r in rows]
+    assert got == [ref.lossless(v) for v in values]
+    assert sum(g is not None for g in got) > 50
