@@ -117,6 +117,13 @@ def test_csv_fields_match_python_csv(spark, records):
     assert got == [ref.csv_fields(x) for x in lines]
 
 
+@pytest.mark.parametrize("line", ['"abc,d', 'a,"b', '"a"b"c,d', 'a"b,c', '"""",x', ' "a",b', '"a" ,b',
+                                  '"a\rb",c', ",", "", '"x""y', 'a,"b""'])
+def test_csv_fields_odd_quoting(spark, line):
+    df = spark.createDataFrame([(line,)], "line string")
+    assert list(df.select(csvrec.csv_fields(F.col("line"))).first()[0]) == ref.csv_fields(line)
+
+
 def test_file_records_keep_quoted_line_breaks(spark):
     body = 'a,b\n"x\ny",z\n\nlast,"q""q"'
     df = spark.createDataFrame([(body,)], "t string")
