@@ -100,60 +100,48 @@ def _map_literal(mapping: dict) -> Column:
     return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
 
 
-def _char_from_hex(hex_digits: Column) -> Column:
-    """The character with the given code point (hex digits).
+def _char_from_code(code: Column) -> Column:
+    """The character with the given code point.
 
     Code points of the basic plane are decoded as UTF-16BE, so that U+FEFF
     stays a character instead of being read as a byte-order mark; the
     others as UTF-32.
     """
-    code = F.conv(hex_digits, 16, 10).cast("bigint")
     bmp = F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
     astral = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
     return F.when(code < 0x10000, bmp).otherwise(astral)
 
 
 def _decode_token(tok: Column) -> Column:
-    """Decoded text of one body token; null for an escape Python refuses."""
+    """Decoded text of one body token (a run without backslash, or one escape)."""
     simple = _map_literal(SIMPLE_ESCAPES)[tok]
-    kind = F.substring(tok, 2, 1)
-    digits = F.substring(tok, 3, 8)
-    code = F.conv(digits, 16, 10).cast("bigint")
+    code = (F.when(tok.rlike(r"^\\[0-7]{1,3}$"), F.conv(F.substring(tok, 2, 3), 8, 10))
+            .when(tok.rlike(r"^\\(x..|u....|U.{8})$"), F.conv(F.substring(tok, 3, 8), 16, 10))
+            .cast("bigint"))
     return (
         F.when(~tok.startswith("\\"), tok)
         .when(simple.isNotNull(), simple)
-        .when(tok.rlike(r"^\\[0-7]{1,3}$"),
-              _char_from_hex(F.conv(F.substring(tok, 2, 3), 8, 16)))
-        .when(tok.rlike(r"^\\(x..|u....)$"), _char_from_hex(digits))
-        .when(tok.rlike(r"^\\U.{8}$") & (code <= F.lit(0x10FFFF)), _char_from_hex(digits))
-        .when(kind.isin("x", "u", "U", "N"), F.lit(None).cast("string"))
+        .when(code.isNotNull(), _char_from_code(code))
         .otherwise(tok)
     )
 
 
-def _decode_body(body: Column) -> Column:
-    tokens = F.regexp_extract_all(body, F.lit(_ESCAPE_TOKEN), 0)
-    decoded = F.transform(tokens, _decode_token)
-    ok = ~F.exists(decoded, lambda t: t.isNull())
-    return F.when(ok, F.array_join(decoded, ""))
-
-
 def _decode_one(literal: Column) -> Column:
+    """Value of one string literal whose escapes are known to be valid."""
     body = F.regexp_extract(literal, r"^[uU]?(['\"])([\s\S]*)\1$", 2)
-    return F.when(body.contains("\\"), _decode_body(body)).otherwise(body)
+    tokens = F.regexp_extract_all(body, F.lit(_ESCAPE_TOKEN), 0)
+    return F.when(body.contains("\\"), F.array_join(F.transform(tokens, _decode_token), "")
+                  ).otherwise(body)
 
 
 def decode_py_string(literal: Column) -> Column:
     """Value of a Python string literal (quotes included), or of adjacent ones joined.
 
-    Null when the text is not string literals or holds an escape Python
-    would refuse.
+    Null when the text is not string literals with escapes Python accepts.
     """
     pieces = F.regexp_extract_all(literal, F.lit(_STR), 0)
-    joined = F.array_join(F.transform(pieces, _decode_one), "")
-    one = F.size(pieces) == 1
     return F.when(literal.rlike(f"^{_STRS}$"),
-                  F.when(one, _decode_one(literal)).otherwise(joined))
+                  F.array_join(F.transform(pieces, _decode_one), ""))
 
 
 def message_text(value: Column) -> Column:
@@ -169,11 +157,15 @@ PRODUCER_LAYOUT = (
 )
 
 
-def _general_field(text: Column, name: str) -> Column:
-    """Raw literal of the last ``name`` key of any dict literal, via a full pair scan."""
+def _key_value_pairs(text: Column) -> Column:
+    """Every (decoded key, raw value) pair of a dict literal, in order."""
     keys = F.transform(F.regexp_extract_all(text, F.lit(PAIR_CAPTURE), 1), decode_py_string)
     vals = F.regexp_extract_all(text, F.lit(PAIR_CAPTURE), 2)
-    pairs = F.arrays_zip(keys.alias("k"), vals.alias("v"))
+    return F.arrays_zip(keys.alias("k"), vals.alias("v"))
+
+
+def _last_value(pairs: Column, name: str) -> Column:
+    """Raw value of the last pair whose key is ``name``, as in a Python dict."""
     hits = F.filter(pairs, lambda p: p["k"] == F.lit(name))
     return F.try_element_at(hits, F.lit(-1))["v"]
 
@@ -210,13 +202,17 @@ def parse_post_messages(df: DataFrame, value: str = "value") -> DataFrame:
     fast = F.col("_m_fast")
     # One pass pulls all four fields of a producer-layout message; NUL cannot
     # occur inside a literal, so it separates them.
-    staged = staged.withColumn("_m_parts", F.when(fast, F.split(
-        F.regexp_replace(text, PRODUCER_LAYOUT, "$1\u0000$2\u0000$3\u0000$4"), "\u0000")))
+    # Other literals get one scan of all their pairs.
     staged = staged.withColumns({
+        "_m_parts": F.when(fast, F.split(
+            F.regexp_replace(text, PRODUCER_LAYOUT, "$1\u0000$2\u0000$3\u0000$4"), "\u0000")),
+        "_m_pairs": F.when(~fast, _key_value_pairs(text)),
         "_m_is_dict": fast | text.rlike(DICT_LITERAL),
-        **{f"_m_raw_{n}": F.when(fast, F.get(F.col("_m_parts"), i))
-           .otherwise(_general_field(text, n))
-           for i, n in enumerate(POST_FIELDS)},
+    })
+    staged = staged.withColumns({
+        f"_m_raw_{n}": F.when(fast, F.get(F.col("_m_parts"), i))
+        .otherwise(_last_value(F.col("_m_pairs"), n))
+        for i, n in enumerate(POST_FIELDS)
     })
     staged = staged.withColumns(
         {f"_m_dec_{n}": _literal_value(F.col(f"_m_raw_{n}"), fast) for n in POST_FIELDS})
@@ -240,7 +236,7 @@ def parse_post_messages(df: DataFrame, value: str = "value") -> DataFrame:
         "user": F.col("_m_dec_user"),
         "text": F.col("_m_dec_text"),
     })
-    drop = ["_m_text", "_m_valid", "_m_fast", "_m_parts", "_m_is_dict"]
+    drop = ["_m_text", "_m_valid", "_m_fast", "_m_parts", "_m_pairs", "_m_is_dict"]
     drop += [f"_m_raw_{n}" for n in POST_FIELDS] + [f"_m_dec_{n}" for n in POST_FIELDS]
     return out.drop(*drop)
 
