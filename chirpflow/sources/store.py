@@ -99,6 +99,28 @@ def log_compact(merged: DataFrame, root: str, sequence: int) -> str:
     return replace_table(merged, f"{root.rstrip('/')}/{LOG_BASE}", sequence=sequence)
 
 
+class Retention:
+    """Versions one writer made in this run, dropped once enough newer ones exist.
+
+    Only folders this writer created are ever deleted, and the newest
+    ``keep`` stay so that readers of a recent version are not cut off.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int = 10):
+        self.spark = spark
+        self.keep = keep
+        self.made: list[str] = []
+
+    def add(self, path: str) -> None:
+        self.made.append(path)
+        while len(self.made) > self.keep:
+            self.drop(self.made.pop(0))
+
+    def drop(self, path: str) -> None:
+        fs, hpath = _fs(self.spark, path)
+        fs.delete(hpath, True)
+
+
 def append(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
     """Append rows; the store has no key, so repeated rows stay."""
     df.write.format(fmt).options(**options).mode("append").save(path)

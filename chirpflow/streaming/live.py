@@ -56,10 +56,15 @@ def _start(agg: DataFrame, mode: str, on_batch: Callable[[DataFrame, int], None]
 
 def start_snapshots(agg: DataFrame, root: str, checkpoint: str,
                     shape: Callable[[DataFrame], DataFrame] = lambda d: d,
-                    trigger: str = LIVE_TRIGGER) -> StreamingQuery:
-    """Publish the whole (bounded) result of a complete-mode aggregation after each trigger."""
+                    trigger: str = LIVE_TRIGGER, keep: int = 10) -> StreamingQuery:
+    """Publish the whole (bounded) result of a complete-mode aggregation after each trigger.
+
+    Of the snapshots this run wrote, the newest ``keep`` are kept.
+    """
+    retention = store.Retention(agg.sparkSession, keep)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.replace_table(shape(batch).coalesce(1), root, sequence=batch_id)
+        retention.add(store.replace_table(shape(batch).coalesce(1), root, sequence=batch_id))
 
     return _start(agg, "complete", publish, checkpoint, trigger)
 
@@ -73,11 +78,13 @@ def start_changes(agg: DataFrame, root: str, checkpoint: str, keys: Sequence[str
     so a read never touches more than that many batch folders.
     """
     spark = agg.sparkSession
+    batches = store.Retention(spark, keep=compact_every * 2)
+    bases = store.Retention(spark, keep=2)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.log_append(shape(batch), root, batch_id)
+        batches.add(store.log_append(shape(batch), root, batch_id))
         if (batch_id + 1) % compact_every == 0:
-            store.log_compact(read_keyed(spark, root, keys), root, batch_id)
+            bases.add(store.log_compact(read_keyed(spark, root, keys), root, batch_id))
 
     return _start(agg, "update", publish, checkpoint, trigger)
 
@@ -109,13 +116,16 @@ def read_appended(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_top_users(counts: DataFrame, root: str, checkpoint: str, k: int = 20,
-                    with_share: bool = False, trigger: str = LIVE_TRIGGER) -> StreamingQuery:
+                    with_share: bool = False, trigger: str = LIVE_TRIGGER,
+                    keep: int = 10) -> StreamingQuery:
     """Keep the top-k users by count (``user, tweet_count`` in update mode) published.
 
     Each micro-batch merges the changed counts with the previous top k, so
-    the published table never needs the full per-user state.
+    the published table never needs the full per-user state. Of the
+    snapshots this run wrote, the newest ``keep`` are kept.
     """
     spark = counts.sparkSession
+    retention = store.Retention(spark, keep)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("user", "tweet_count")
@@ -130,7 +140,7 @@ def start_top_users(counts: DataFrame, root: str, checkpoint: str, k: int = 20,
             best = best.withColumn(
                 "share", F.col("tweet_count") / F.sum("tweet_count").over(Window.partitionBy())
                 .cast("double"))
-        store.replace_table(best.coalesce(1), root, sequence=batch_id)
+        retention.add(store.replace_table(best.coalesce(1), root, sequence=batch_id))
 
     return _start(counts, "update", publish, checkpoint, trigger)
 

@@ -13,6 +13,7 @@ from chirpflow.plans import store_jobs as SJ
 from chirpflow.plans import stream_jobs as J
 from chirpflow.plans import topic_jobs as T
 from chirpflow.session import run_dir
+from chirpflow.sources import store
 from chirpflow.streaming import ingest as S
 from chirpflow.streaming import live as L
 from tests import reference_parsers as ref
@@ -131,17 +132,19 @@ def _staged_store_stream(spark, pieces: int = 4):
 
 
 def test_live_top_users_over_many_batches(spark):
-    stream, posts = _staged_store_stream(spark)
+    stream, posts = _staged_store_stream(spark, pieces=8)
     base = run_dir(spark, "many-batches-top")
-    q = L.start_top_users(L.user_counts_stream(stream), f"{base}/top", f"{base}/ck", trigger=S.AVAILABLE_NOW)
+    q = L.start_top_users(L.user_counts_stream(stream), f"{base}/top", f"{base}/ck",
+                          trigger=S.AVAILABLE_NOW, keep=2)
     S.await_idle(q)
     assert q.lastProgress is not None
     cols = ["rank", "user", "tweet_count"]
     assert bag(L.read_snapshot(spark, f"{base}/top"), cols) == bag(A.top_users(posts), cols)
+    assert len(store.committed_versions(spark, f"{base}/top")) == 2
 
 
 def test_live_timelines_over_many_batches(spark):
-    stream, posts = _staged_store_stream(spark)
+    stream, posts = _staged_store_stream(spark, pieces=8)
     base = run_dir(spark, "many-batches-tl")
     S.await_idle(L.start_changes(L.user_day_counts_stream(stream), f"{base}/tl", f"{base}/ck",
                                  ["user", "day"], trigger=S.AVAILABLE_NOW, compact_every=2))
