@@ -273,3 +273,22 @@ def filter_user_job(spark: SparkSession, tables_dir: str, user: str = DEFAULT_US
 
 
 FILTER_USER_SQL = f"""SELECT * FROM post_store WHERE "user" = '{DEFAULT_USER}'"""
+
+
+TIMELINE_CACHE_SQL = f"""
+SELECT "user", count(*) AS days,
+       to_json(list({{'_id': "day", 'count': tweet_count}} ORDER BY "day" NULLS LAST)) AS json
+FROM ({ALL_USER_TIMELINES_SQL}) GROUP BY "user"
+"""
+
+USER_TIMELINE_EXPORT_SQL = f"""
+SELECT "day", tweet_count, to_json({{'_id': "day", 'count': tweet_count}}) AS json
+FROM ({USER_TIMELINE_SQL})
+"""
+
+STORE_COMPACTION_SQL = 'SELECT doc_id, id, "date", "user", text, producedTweetTime FROM post_store'
+
+USER_TOTALS_SQL = f"""
+SELECT "user", tweet_count AS total, CAST(tweet_count AS VARCHAR) || ' Tweets' AS label
+FROM ({USER_COUNTS_SQL})
+"""

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.operators import ingest as I
+from chirpflow.plans import dashboard_jobs as DJ
+from chirpflow.plans import store_jobs as SJ
 from chirpflow.session import run_dir, use_utc
 from chirpflow.sources.tables import read_table, read_table_stream
 from chirpflow.streaming import dashboard as R
@@ -182,3 +184,12 @@ def dashboard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     S.await_idle(R.start_refresh(hits, posts, f"{base}/refreshes", f"{base}/checkpoint", trigger=NOW))
     return R.read_refreshes(spark, f"{base}/refreshes").select(
         "refresh", "kind", "rank", "user", "day", "tweet_count", "share", "label")
+
+
+# Once all input is processed, each live result equals a batch answer.
+LIVE_TOP_USERS_SQL = SJ.TOP_USERS_SQL
+LIVE_TOP_USER_SHARE_SQL = SJ.TOP_USER_SHARE_SQL
+LIVE_USER_TIMELINES_SQL = SJ.ALL_USER_TIMELINES_SQL
+LIVE_DAILY_COUNTS_SQL = SJ.DAILY_COUNTS_SQL
+LIVE_USER_TOTALS_SQL = SJ.USER_TOTALS_SQL
+LIVE_LOOKUP_TOTALS_SQL = DJ.LOOKUP_TOTALS_SQL

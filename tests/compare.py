@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -28,6 +29,11 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, str) and v[:1] in "[{":
+        try:
+            return json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v
