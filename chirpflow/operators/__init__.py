@@ -1,0 +1 @@
+"""DataFrame transformations: ingest, archive records, analytics, sketches, lookups, serving."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: ingest, live results, archive watching, dashboard refresh."""

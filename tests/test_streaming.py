@@ -165,3 +165,21 @@ def test_marks_are_recorded_once(spark):
     assert {(r.topic, r.partition): r.start_offset for r in later.collect()} == first
     assert set(json.loads(S.kafka_starting_offsets(later))["posts_live"]) == {
         str(p) for _, p in first}
+
+
+def test_dashboard_refresh_rows(spark):
+    rows = J.dashboard_refresh_job(spark, tables()).collect()
+    top = sorted((r.rank, r.user, r.tweet_count, round(r.share, 12)) for r in rows if r.kind == "top_user")
+    want_top = sorted((r.rank, r.user, r.tweet_count, round(r.share, 12))
+                      for r in SJ.top_user_share_job(spark, tables()).collect())
+    assert top == want_top
+    timelines = sorted((r.user, r.day or "", r.tweet_count) for r in rows if r.kind == "timeline")
+    want_tl = sorted((r.user, r.day or "", r.tweet_count) for r in D.lookup_timelines_job(spark, tables()).collect())
+    assert timelines == want_tl
+    totals = {r.user: (r.tweet_count, r.label) for r in rows if r.kind == "total"}
+    asked = {r.user for r in D.lookup_totals_job(spark, tables()).collect() if r.user is not None}
+    assert set(totals) == asked
+    counts = dict(duck(tables(), SJ.USER_COUNTS_SQL))
+    for user, (n, label) in totals.items():
+        want = 0 if user == "" else counts.get(user, 0)
+        assert n == want and label == (f"{n} Tweets" if n else " Zero Tweets")
