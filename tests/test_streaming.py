@@ -183,3 +183,16 @@ def test_dashboard_refresh_rows(spark):
     for user, (n, label) in totals.items():
         want = 0 if user == "" else counts.get(user, 0)
         assert n == want and label == (f"{n} Tweets" if n else " Zero Tweets")
+
+
+def test_subscribe_as_stream_equals_batch(spark):
+    from chirpflow.sources.tables import read_table_stream
+    base = run_dir(spark, "subscribe-stream")
+    stream = S.topic_stream(spark, read_table_stream(spark, tables(), "topic_log"))
+    cols = ["key", "value", "topic", "partition", "offset", "timestamp"]
+    query = (stream.select(*cols).writeStream.format("parquet")
+             .option("checkpointLocation", f"{base}/ck").trigger(availableNow=True).start(f"{base}/out"))
+    S.await_idle(query)
+    got = spark.read.parquet(f"{base}/out")
+    want = T.topic_subscribe_job(spark, tables())
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
