@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chirpflow.functions import compat, csvrec, dates, labels, pyliteral, text
 from tests import reference_parsers as ref
 
-# Worked parsing cases: archive fields in, what the old consumer stores and
+# Worked parsing cases, made up for the test: archive fields in, what the old consumer stores and
 # what the lossless parse stores.
 CASES = [
     (["1", "ann_1", "hi"], [1, "ann_1", " hi'"], [1, "ann_1", "hi"]),
