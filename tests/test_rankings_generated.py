@@ -65,3 +65,30 @@ def test_top_users_and_by_day_brute_force(spark, rows, k):
         want += [(day, r, u, n) for r, u, n in _rank(per, k)]
     got = sorted(tuple(r) for r in A.top_users_by_day(store, k).collect())
     assert got == sorted(want)
+
+
+def test_heavy_hitters_bound_when_summaries_reduce(spark):
+    # Made-up skewed store: one account with a third of the rows, a few warm
+    # ones, and many rare ones, so each task's summary has to shed counters.
+    import random
+    from pyspark.sql import functions as F
+
+    from chirpflow.operators import sketches
+    rnd = random.Random(5)
+    users = (["hot"] * 3000 + [f"warm{i}" for i in range(10) for _ in range(300)]
+             + [f"rare{rnd.randrange(3000)}" for _ in range(3000)])
+    rnd.shuffle(users)
+    df = spark.createDataFrame([(u,) for u in users], "user string").repartition(6)
+    counters = 40
+    est = {r.item: r.est for r in sketches.heavy_hitters(df, "user", counters).collect()}
+    exact = {}
+    for u in users:
+        exact[u] = exact.get(u, 0) + 1
+    bound = len(users) / (counters + 1)
+    assert len(est) <= 6 * counters
+    for u, n in exact.items():
+        e = est.get(u, 0)
+        assert e <= n and n - e <= bound
+    top = A.top_users(df.withColumn("date", F.lit("")), 5).collect()
+    approx = sketches.approx_top_users(df, 5, counters).collect()
+    assert [r.user for r in approx][:1] == [top[0].user] == ["hot"]
