@@ -196,3 +196,27 @@ def test_subscribe_as_stream_equals_batch(spark):
     got = spark.read.parquet(f"{base}/out")
     want = T.topic_subscribe_job(spark, tables())
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_late_rows_raise_their_own_day(spark):
+    from pyspark.sql import functions as F
+
+    from chirpflow.functions.dates import post_day
+    posts = spark.read.parquet(os.path.join(tables(), "post_store.parquet"))
+    dated = posts.withColumn("_day", post_day(F.col("date")))
+    oldest = dated.where(F.col("_day").isNotNull()).agg(F.min("_day")).first()[0]
+    folder = f"{run_dir(spark, 'late-rows')}/posts"
+    late = F.col("_day").eqNullSafe(F.lit(oldest))
+    dated.where(~late).drop("_day").coalesce(1).write.parquet(f"{folder}/first")
+    stream = spark.readStream.schema(posts.schema).option("recursiveFileLookup", "true").parquet(folder)
+    base = run_dir(spark, "late-rows-out")
+    counts = L.day_counts_stream(stream)
+    S.await_idle(L.start_snapshots(counts, f"{base}/days", f"{base}/ck", trigger=S.AVAILABLE_NOW))
+    before = {r.day: r.tweet_count for r in L.read_snapshot(spark, f"{base}/days").collect()}
+    assert oldest not in before
+    dated.where(late).drop("_day").coalesce(1).write.parquet(f"{folder}/second")
+    S.await_idle(L.start_snapshots(L.day_counts_stream(spark.readStream.schema(posts.schema)
+                                                       .option("recursiveFileLookup", "true").parquet(folder)),
+                                   f"{base}/days", f"{base}/ck", trigger=S.AVAILABLE_NOW))
+    after = bag(L.read_snapshot(spark, f"{base}/days"), ["day", "tweet_count"])
+    assert after == bag(SJ.daily_counts_job(spark, tables()), ["day", "tweet_count"])
