@@ -220,3 +220,22 @@ def test_late_rows_raise_their_own_day(spark):
                                    f"{base}/days", f"{base}/ck", trigger=S.AVAILABLE_NOW))
     after = bag(L.read_snapshot(spark, f"{base}/days"), ["day", "tweet_count"])
     assert after == bag(SJ.daily_counts_job(spark, tables()), ["day", "tweet_count"])
+
+
+def test_batch_of_rejects_only_keeps_the_rejects(spark):
+    import datetime as dt
+
+    from chirpflow.sources import topic
+    # Made-up messages that the lossless parse rejects.
+    bad = [None, b"", b"junk", b"{}", b"a,b,c", b"{'id': '"]
+    ts = dt.datetime(2025, 4, 1)
+    rows = [(None, v, "posts_live", 0, i, ts, 0) for i, v in enumerate(bad)]
+    folder = f"{run_dir(spark, 'rejects-only')}/topic"
+    spark.createDataFrame(rows, topic.TOPIC_SCHEMA).write.parquet(folder)
+    base = run_dir(spark, "rejects-only-out")
+    messages = topic.subscribe(spark, folder, ["posts_live"], stream=True)
+    S.await_idle(S.start_ingest(messages, f"{base}/table", f"{base}/ck", trigger=S.AVAILABLE_NOW))
+    assert S.stored_posts(spark, f"{base}/table").count() == 0
+    kept = S.stored_rejects(spark, f"{base}/table").collect()
+    assert sorted(r.offset for r in kept) == list(range(len(bad)))
+    assert all(r.reason for r in kept)
