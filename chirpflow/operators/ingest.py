@@ -19,6 +19,9 @@ from chirpflow.functions.labels import ingest_stamp
 from chirpflow.functions.pyliteral import message_text, parse_post_messages
 
 MAIN_TOPIC = "posts_live"
+# Outcome of a parsed message in an ingest table.
+POST = "post"
+REJECT = "reject"
 POSITION = ("topic", "partition", "offset")
 POST_COLUMNS = ("id", "date", "user", "text", "created_at", "ingested_at_ms")
 
@@ -54,6 +57,34 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return bad.select(*POSITION, message_text(F.col("value")).alias("value"), "reason")
 
 
+def ingest_rows(messages: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Every message parsed once, as one table: ``outcome`` is ``post`` or ``reject``.
+
+    Posts carry the typed fields; rejects carry the message text and reason.
+    Partitioned by ``outcome``, the table serves as both the posts table and
+    the rejects table without parsing twice.
+    """
+    parsed = parse_lossless(messages, clock)
+    is_post = F.col("reason").isNull()
+    return parsed.select(
+        *POSITION, *POST_COLUMNS,
+        F.when(is_post, F.lit(None)).otherwise(message_text(F.col("value"))).alias("value"),
+        "reason",
+        F.when(is_post, F.lit(POST)).otherwise(F.lit(REJECT)).alias("outcome"),
+    )
+
+
+def posts_of(rows: DataFrame, with_position: bool = False) -> DataFrame:
+    """The posts of an ingest table."""
+    cols = (list(POSITION) if with_position else []) + list(POST_COLUMNS)
+    return rows.where(F.col("outcome") == POST).select(*cols)
+
+
+def rejects_of(rows: DataFrame) -> DataFrame:
+    """The rejected messages of an ingest table."""
+    return rows.where(F.col("outcome") == REJECT).select(*POSITION, "value", "reason")
+
+
 def with_compat_fields(messages: DataFrame) -> DataFrame:
     """Add the old consumer's fields (``c.fragments``, ``c.id`` ...) as struct ``c``."""
     text = message_text(F.col("value"))

@@ -38,26 +38,25 @@ WHERE topic IN ('posts_live')
 """
 
 
-def reparse_topic(spark: SparkSession, messages: DataFrame, target_root: str,
-                  rejects_root: str) -> DataFrame:
-    """Parse the whole retained topic into a fresh posts table and a rejects table.
+def reparse_topic(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
+    """Parse the whole retained topic into a fresh version of the ingest table at ``root``.
 
-    Both tables are replaced atomically: readers see the previous version
-    until the new one has committed. Returns the new posts table.
+    Each message is parsed once; the version holds the posts (``outcome =
+    post``) and the rejects (``outcome = reject``) and becomes current
+    atomically when its write commits, so readers see the previous version
+    until then. Returns the new posts with their positions.
     """
-    parsed = I.parse_lossless(messages)
-    # One parse feeds both outputs; the parsed rows are written once.
-    staged_root = f"{target_root.rstrip('/')}/_parsed"
-    staged = replace_table(parsed, staged_root)
-    parsed = spark.read.parquet(staged)
-    replace_table(I.accepted(parsed, with_position=True), target_root)
-    replace_table(I.rejected(parsed), rejects_root)
-    return read_current(spark, target_root)
+    replace_table(I.ingest_rows(messages), root, partition_by=["outcome"])
+    return I.posts_of(read_current(spark, root), with_position=True)
+
+
+def reparsed_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The rejects of the current version of a reparsed table."""
+    return I.rejects_of(read_current(spark, root))
 
 
 def topic_reparse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = run_dir(spark, "topic_reparse")
-    return reparse_topic(spark, _main(spark, tables_dir), f"{base}/posts", f"{base}/rejects")
+    return reparse_topic(spark, _main(spark, tables_dir), f"{run_dir(spark, 'topic_reparse')}/table")
 
 
 def ingest_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,8 +28,9 @@ from chirpflow.sources import store
 
 AVAILABLE_NOW = "available_now"
 INGEST_TRIGGER = "2 seconds"
-POST = "post"
-REJECT = "reject"
+POST = I.POST
+REJECT = I.REJECT
+ingest_rows = I.ingest_rows
 
 
 def trigger_options(trigger: str) -> dict:
@@ -85,18 +86,6 @@ def pace_options(fmt: str, cap: int) -> dict:
     return {"maxFilesPerTrigger": 1}
 
 
-def ingest_rows(messages: DataFrame) -> DataFrame:
-    """Parse messages into the ingest table's rows (posts and rejects, by ``outcome``)."""
-    parsed = I.parse_lossless(messages)
-    is_post = F.col("reason").isNull()
-    return parsed.select(
-        *I.POSITION, *I.POST_COLUMNS,
-        F.when(is_post, F.lit(None)).otherwise(message_text(F.col("value"))).alias("value"),
-        "reason",
-        F.when(is_post, F.lit(POST)).otherwise(F.lit(REJECT)).alias("outcome"),
-    )
-
-
 def start_ingest(messages: DataFrame, table: str, checkpoint: str,
                  trigger: str = INGEST_TRIGGER, query_name: str | None = None,
                  parallelism: int | None = None) -> StreamingQuery:
@@ -130,13 +119,11 @@ def await_idle(query: StreamingQuery, timeout_s: float = 3600.0) -> None:
 
 def stored_posts(spark: SparkSession, table: str) -> DataFrame:
     """The posts of an ingest table (the store)."""
-    rows = spark.read.parquet(table)
-    return rows.where(F.col("outcome") == POST).select(*I.POST_COLUMNS)
+    return I.posts_of(spark.read.parquet(table))
 
 
 def stored_rejects(spark: SparkSession, table: str) -> DataFrame:
-    rows = spark.read.parquet(table)
-    return rows.where(F.col("outcome") == REJECT).select(*I.POSITION, "value", "reason")
+    return I.rejects_of(spark.read.parquet(table))
 
 
 def compat_rows(messages: DataFrame) -> DataFrame:
