@@ -114,8 +114,9 @@ def live_daily_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_approx_distinct_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "live_approx_distinct_users")
-    est = L.distinct_users_stream(_store_stream(spark, tables_dir))
-    S.await_idle(L.start_snapshots(est, f"{base}/days", f"{base}/checkpoint", trigger=NOW))
+    sketches = L.distinct_users_stream(_store_stream(spark, tables_dir))
+    S.await_idle(L.start_snapshots(sketches, f"{base}/days", f"{base}/checkpoint",
+                                   shape=L.distinct_users_shape, trigger=NOW))
     return L.read_snapshot(spark, f"{base}/days")
 
 

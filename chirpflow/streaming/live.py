@@ -159,10 +159,25 @@ def day_counts_stream(posts: DataFrame) -> DataFrame:
     return with_post_dates(posts).groupBy("day").agg(F.count(F.lit(1)).alias("tweet_count"))
 
 
-def distinct_users_stream(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
+# HyperLogLog sketch size (log2 of buckets): relative standard error about 0.8%.
+HLL_LG_K = 14
+
+
+def distinct_users_stream(posts: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per UTC day, a HyperLogLog sketch of the posting users.
+
+    The state per day is one compact binary sketch that merges across
+    micro-batches; small days stay exact in the sketch's list mode. The
+    sketch ignores empty strings, so every name gets a one-character prefix
+    and the empty user counts like any other.
+    """
     dated = with_post_dates(posts).where(F.col("day").isNotNull())
-    return dated.groupBy("day").agg(
-        F.approx_count_distinct(user_col(dated), rsd).cast("double").alias("users_est"))
+    keyed = F.concat(F.lit("u"), user_col(dated))
+    return dated.groupBy("day").agg(F.hll_sketch_agg(keyed, lg_k).alias("sketch"))
+
+
+def distinct_users_shape(batch: DataFrame) -> DataFrame:
+    return batch.select("day", F.hll_sketch_estimate("sketch").cast("double").alias("users_est"))
 
 
 def totals_shape(batch: DataFrame) -> DataFrame:

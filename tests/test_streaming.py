@@ -239,3 +239,11 @@ def test_batch_of_rejects_only_keeps_the_rejects(spark):
     kept = S.stored_rejects(spark, f"{base}/table").collect()
     assert sorted(r.offset for r in kept) == list(range(len(bad)))
     assert all(r.reason for r in kept)
+
+
+def test_distinct_sketch_counts_the_empty_user(spark):
+    # Made-up posts on one day, the empty user among them.
+    rows = [(u, "Sat Mar 01 10:00:00 UTC 2025") for u in ["", "a", "a", "b", ""]]
+    posts = spark.createDataFrame(rows, "user string, date string")
+    est = L.distinct_users_shape(L.distinct_users_stream(posts)).collect()
+    assert [(r.day, r.users_est) for r in est] == [("2025/03/01", 3.0)]
