@@ -25,8 +25,12 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        # Unset: use a folder inside the session's warehouse, the location
+        # the cluster already names for tables, and make it the checkpoint
+        # folder too so that reliable checkpoints work.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_chirpflow_shared")
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
