@@ -92,3 +92,21 @@ def test_heavy_hitters_bound_when_summaries_reduce(spark):
     top = A.top_users(df.withColumn("date", F.lit("")), 5).collect()
     approx = sketches.approx_top_users(df, 5, counters).collect()
     assert [r.user for r in approx][:1] == [top[0].user] == ["hot"]
+
+
+def test_ties_across_the_cut_go_by_name(spark):
+    # Made-up store: 21 accounts with one post each.
+    rows = [(f"user{i:02d}", DAYS[0]) for i in range(21)]
+    shares = A.top_user_share(_store(spark, rows), 20).orderBy("rank").collect()
+    assert [r.user for r in shares] == [f"user{i:02d}" for i in range(20)]
+    assert all(abs(r.share - 0.05) < 1e-12 for r in shares)
+
+
+def test_timeline_of_unknown_or_recased_user_is_empty(spark):
+    store = _store(spark, [("ann_1", DAYS[0]), ("ann_1", DAYS[2]), ("ann_1", "junk")])
+    assert [tuple(r) for r in A.user_timeline(store, "ann_1").collect()] == [
+        ("2025/03/01", 1), ("2025/03/03", 1), (None, 1)]
+    assert A.user_timeline(store, "ANN_1").count() == 0
+    total = A.user_total(store, "ANN_1").first()
+    assert (total.total, total.label) == (0, " Zero Tweets")
+    assert A.user_total(store, "ann_1").first().label == "3 Tweets"
