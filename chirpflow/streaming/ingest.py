@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chirpflow.functions.pyliteral import message_text
 from chirpflow.operators import ingest as I
+from chirpflow.session import run_dir
 from chirpflow.sources import store
 
 AVAILABLE_NOW = "available_now"
@@ -159,3 +160,20 @@ def topic_stream(spark: SparkSession, source: DataFrame, topics: Sequence[str] =
                  ) -> DataFrame:
     """Restrict a stream of topic messages to the subscribed topics."""
     return source.where(F.col("topic").isin(list(topics)))
+
+
+def start_console_preview(messages: DataFrame, n: int = 10,
+                          trigger: str = INGEST_TRIGGER) -> StreamingQuery:
+    """Print the first ``n`` messages of each micro-batch as the old consumer's four fields.
+
+    For watching a live topic by eye; the batch job ``batch_preview`` gives a
+    repeatable preview of a retained topic.
+    """
+    withc = I.with_compat_fields(messages.where(F.col("value").isNotNull()))
+    frag = F.col("c.fragments")
+    fields = withc.where(F.size(frag) >= 4).select(
+        "partition", "offset",
+        *[F.get(frag, i).alias(name) for i, name in enumerate(("id", "date", "user", "text"))])
+    checkpoint = run_dir(messages.sparkSession, "console-preview")
+    return (fields.writeStream.format("console").option("numRows", n).option("truncate", "false")
+            .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())

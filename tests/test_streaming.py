@@ -247,3 +247,11 @@ def test_distinct_sketch_counts_the_empty_user(spark):
     posts = spark.createDataFrame(rows, "user string, date string")
     est = L.distinct_users_shape(L.distinct_users_stream(posts)).collect()
     assert [(r.day, r.users_est) for r in est] == [("2025/03/01", 3.0)]
+
+
+def test_console_preview_runs_to_the_end(spark):
+    from chirpflow.sources.tables import read_table_stream
+    stream = S.topic_stream(spark, read_table_stream(spark, tables(), "topic_log"))
+    query = S.start_console_preview(stream, 3, trigger=S.AVAILABLE_NOW)
+    S.await_idle(query)
+    assert query.lastProgress["numInputRows"] > 0
