@@ -255,3 +255,16 @@ def test_console_preview_runs_to_the_end(spark):
     query = S.start_console_preview(stream, 3, trigger=S.AVAILABLE_NOW)
     S.await_idle(query)
     assert query.lastProgress["numInputRows"] > 0
+
+
+def test_streamed_lookups_over_many_batches_with_compaction(spark):
+    from chirpflow.streaming import dashboard as R
+    base = run_dir(spark, "lookups-many")
+    hits = spark.read.parquet(os.path.join(tables(), "dashboard_hits.parquet"))
+    hits.repartition(6).write.parquet(f"{base}/hits")
+    R.write_user_totals(spark.read.parquet(os.path.join(tables(), "post_store.parquet")), f"{base}/totals")
+    stream = spark.readStream.schema(hits.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/hits")
+    S.await_idle(R.start_lookup_answers(stream, f"{base}/totals", f"{base}/answers", f"{base}/ck",
+                                        trigger=S.AVAILABLE_NOW, compact_every=2))
+    cols = ["requested_at", "session_id", "user", "total", "label"]
+    assert bag(L.read_appended(spark, f"{base}/answers"), cols) == bag(D.lookup_totals_job(spark, tables()), cols)
