@@ -91,3 +91,14 @@ def archive_project_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select("file_name", "line_no", "id", "date", "user",
                           strip_quotes(F.col("text")).alias("text"),
                           F.lit("").alias("producedTweetTime"))
+
+
+# Field count per record: drop quoted sections, then count the commas left.
+ARCHIVE_REJECTS_SQL = """
+SELECT file_name, line_no, line, CAST(fields AS INTEGER) AS fields FROM (
+  SELECT file_name, line_no, line,
+         CASE WHEN line = '' THEN 0
+              ELSE length(bare) - length(replace(bare, ',', '')) + 1 END AS fields
+  FROM (SELECT *, regexp_replace(line, '"(?:[^"]|"")*"', '', 'g') AS bare FROM archive_lines))
+WHERE fields < 6
+"""

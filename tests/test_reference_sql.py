@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from chirpflow.plans import archive_jobs as R
 from chirpflow.plans import store_jobs as S
 from chirpflow.plans import stream_jobs as L
 from tests.compare import assert_same
@@ -21,6 +22,7 @@ CASES = [
     (L.live_daily_counts_job, L.LIVE_DAILY_COUNTS_SQL),
     (L.live_user_totals_job, L.LIVE_USER_TOTALS_SQL),
     (L.live_lookup_totals_job, L.LIVE_LOOKUP_TOTALS_SQL),
+    (R.archive_rejects_job, R.ARCHIVE_REJECTS_SQL),
 ]
 
 
