@@ -2,8 +2,8 @@
 
 A folder of tables holds one ``<name>.parquet`` per table. Batch reads go
 straight to Parquet so filters and column pruning reach the scan. Stream
-reads watch the folder and pick the table's files by name, which lets a
-table that grows by new files feed a Structured Streaming query.
+reads watch the table's folder, which lets a table that grows by new files
+feed a Structured Streaming query.
 """
 
 from __future__ import annotations
@@ -21,12 +21,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table as an unbounded stream of its files, schema from the current data."""
+    """The table as an unbounded stream of its files, schema from the current data.
+
+    The table may be one file or a folder of files; files added to the folder
+    are read when they appear. The path is written as a pattern, because a
+    stream accepts a single file only where a pattern names it.
+    """
     schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def spread(df: DataFrame) -> DataFrame:
