@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm import decontamination, language_id, mixing, simhash, token_files
+from chirpflow.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    mixing,
+    page_text,
+    personal_data,
+    secret_scan,
+    sharding,
+    simhash,
+    token_files,
+)
 from chirpflow.session import run_dir
-from chirpflow.sources.tables import read_table
+from chirpflow.sources.tables import read_table, read_table_stream
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
@@ -69,3 +80,41 @@ def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "tokens")
     token_files.write_token_files(_documents(spark, tables_dir), folder, token_files.tokenizer_file(TOKENIZER), END_ID)
     return token_files.read_documents(spark, folder)
+
+
+def _span_columns(found: DataFrame, kinds: list[str]) -> DataFrame:
+    """Counts by kind, a digest of the spans of these kinds, and all spans as text."""
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"].isin(kinds))
+    return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in kinds), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets: counts of the base kinds and all spans as kind:start:end."""
+    docs = _documents(spark, tables_dir)
+    return _span_columns(docs.select("doc_id", secret_scan.secret_spans(docs).alias("spans")), [r.kind for r in secret_scan.BASE_RULES])
+
+
+def hilbert_shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard of 40, cut from a Hilbert curve over language, source and length; counts differ by one at most."""
+    placed = sharding.assign_shards(_documents(spark, tables_dir), ["lang", "source", "n_chars"], 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the one that stands for its text, found by a stream with lasting state."""
+    found = exact_dedup.deduplicate(_documents(spark, tables_dir), read_table_stream(spark, tables_dir, "documents"))
+    return found.withColumnRenamed("digest", "text_sha256")
+
+
+def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's personal data: counts of the base kinds and all spans as kind:start:end."""
+    docs = _documents(spark, tables_dir)
+    return _span_columns(docs.select("doc_id", personal_data.personal_spans(docs).alias("spans")), list(personal_data.BASE_KINDS))
+
+
+def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text and its length in code points."""
+    pages = read_table(spark, tables_dir, "pages")
+    return pages.select("page_id", "url", page_text.text_of(pages).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
