@@ -58,7 +58,7 @@ def _article(rng: random.Random) -> str:
     name = name or ("content" if tag in ("div", "section") else "")
     title = f"<h1>{_sentence(rng, rng.randrange(1, 12))}</h1>"
     parts = [title if rng.random() < 0.7 else f"<header>{title}</header>"] if rng.random() < 0.9 else []
-    for _ in range(rng.randrange(1, 14)):
+    for _ in range(rng.choice([1, 1, 1, 2, 2, 3, 5, 8, 13])):
         size = rng.choice([1, 3, 12, 40, 120])
         text = _sentence(rng, size)
         if rng.random() < 0.15:

@@ -3,9 +3,9 @@
 A page becomes a tree of its block elements. Each block is described by its
 tag, the words in its class and id, its depth, how dense its subtree is in
 text and links, and how it compares with its siblings. Gradient-boosted trees
-turn that into the log-odds that the block holds some of the article. The
-choice is made for the whole tree at once: a block can only be kept inside
-kept blocks, and the likeliest such choice is found from the leaves up.
+turn that into the log-odds that the block holds some of the article, given
+that the block around it does. The choice goes from the top down: inside a
+dropped block everything is dropped, so ancestors and descendants always agree.
 
 The trees are trained on generated pages of known content, see ``layouts``.
 """
@@ -26,7 +26,7 @@ from chirpflow.llm.batches import small_text_batches
 from chirpflow.llm.boosting import BoostedTrees
 from chirpflow.llm.layouts import generated_page
 
-TRAINING_PAGES = 400
+TRAINING_PAGES = 1500
 
 BLOCKS = ("article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption blockquote pre figure figcaption "
           "aside nav header footer form fieldset address body details summary menu dialog hr").split()
@@ -45,7 +45,7 @@ HINTS = ("article content post entry story text body main page nav menu navbar b
 _TAG_AT = {t: i for i, t in enumerate(BLOCKS)}
 _HINT_AT = {h: i + len(BLOCKS) for i, h in enumerate(HINTS)}
 _NUMBERS = len(BLOCKS) + len(HINTS)
-WIDTH = _NUMBERS + 14
+WIDTH = _NUMBERS + 13
 _TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -160,10 +160,10 @@ class Page:
             chars[block] += len(text)
             texts[block] += 1
             stops[block] += text.count(".") + text.count(",")
-        depth, place, children = [0] * n, [0] * n, [0] * n
+        depth, children = [0] * n, [0] * n
         for i in range(1, n):
             p = self.parents[i]
-            depth[i], place[i] = depth[p] + 1, children[p]
+            depth[i] = depth[p] + 1
             children[p] += 1
         for i in range(n - 1, 0, -1):
             p = self.parents[i]
@@ -181,7 +181,7 @@ class Page:
             p = max(self.parents[i], 0)
             mean = (chars[p] / max(children[p], 1)) or 1
             x[i, _NUMBERS:] = (depth[i], np.log1p(chars[i]), chars[i] / max(chars[0], 1), links[i] / max(chars[i], 1), chars[i] / blocks[i], np.log1p(blocks[i]),
-                               stops[i] / max(chars[i], 1), place[i], children[p] - place[i] - 1, chars[i] / mean, chars[i] / max(chars[p], 1),
+                               stops[i] / max(chars[i], 1), children[p], chars[i] / mean, chars[i] / max(chars[p], 1),
                                chars[i] / max(texts[i], 1), children[i], links[p] / max(chars[p], 1))
         # A block also carries the hints of all blocks around it.
         for i in range(1, n):
@@ -189,16 +189,14 @@ class Page:
         return x
 
     def kept(self, odds: np.ndarray) -> list[bool]:
-        """The likeliest choice of blocks in which every kept block lies in kept blocks; ``odds`` are log-odds to be kept."""
-        n, odds = len(self.tags), odds.tolist()
-        keep = [0.0] * n
-        for i in range(n - 1, -1, -1):
-            keep[i] += odds[i]
-            if i and keep[i] > 0:
-                keep[self.parents[i]] += keep[i]
-        choice = [keep[0] > 0] + [False] * (n - 1)
-        for i in range(1, n):
-            choice[i] = choice[self.parents[i]] and keep[i] > 0
+        """Which blocks are kept, from the top down; ``odds`` are log-odds to be kept inside a kept block.
+
+        A block is only judged where all blocks around it are kept, so no
+        choice can contradict another. The body itself is always open.
+        """
+        odds, choice = odds.tolist(), [True] * len(self.tags)
+        for i in range(1, len(self.tags)):
+            choice[i] = choice[self.parents[i]] and odds[i] > 0
         return choice
 
 
@@ -227,8 +225,9 @@ def trained_trees(pages: int = TRAINING_PAGES, seed: int = 11) -> BoostedTrees:
             wanted[block] |= inside[block]
         for i in range(len(page.tags) - 1, 0, -1):
             wanted[page.parents[i]] |= wanted[i]
-        rows.append(page.features())
-        labels += wanted
+        judged = [i for i in range(1, len(page.tags)) if wanted[page.parents[i]]]
+        rows.append(page.features()[judged])
+        labels += [wanted[i] for i in judged]
     return BoostedTrees.fit(np.concatenate(rows), np.array(labels, np.float64))
 
 
