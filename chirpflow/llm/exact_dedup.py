@@ -41,6 +41,9 @@ def keep_entries(stream: DataFrame, folder: str, key: str = "doc_id", text: str
     spark = stream.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    # Many stores hold little each: no disk set aside ahead of use, and only changes saved with a batch.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     entries = (stream.select(digest(stream[text]).alias("digest"), stream[key].alias("id"), stream["_metadata.file_path"].alias("file"))
                .groupBy("digest").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "file")).alias("least"), F.count("*").alias("n")))
 
