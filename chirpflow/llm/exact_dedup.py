@@ -7,7 +7,7 @@ had that digest. Entries live in RocksDB and are saved to the shared folder
 with each micro-batch, so the job may stop and resume. Entries that changed
 are published after each micro-batch.
 
-A digest is only a claim. Where one is shared, the whole texts are compared,
+A digest is only a claim. The whole texts behind each digest are compared,
 and documents that merely share a digest are told apart by their text.
 """
 
@@ -66,9 +66,9 @@ def group_copies(docs: DataFrame, entries: DataFrame, key: str = "doc_id", text:
     """
     entries = stored(entries.select("digest", "keep_id", "n"), "entries")
     rows = docs.select(docs[key].alias("id"), digest(docs[text]).alias("digest"))
-    # Partial minima and maxima leave one text per task of even the largest group.
-    hits = docs.select(digest(docs[text]).alias("digest"), normalised(docs[text]).alias("body")).join(entries.where("n > 1").select("digest"), "digest", "left_semi")
-    clashes = stored(hits.groupBy("digest").agg(F.min("body").alias("a"), F.max("body").alias("b")).where("a <> b").select("digest"), "clashes")
+    # Each task passes on one copy of a text at most, so the largest group stays small here.
+    texts = docs.select(digest(docs[text]).alias("digest"), normalised(docs[text]).alias("body")).distinct()
+    clashes = stored(texts.groupBy("digest").agg(F.count("*").alias("texts")).where("texts > 1").select("digest"), "clashes")
     plain = rows.join(entries, "digest")
     if not clashes.isEmpty():
         clashing = docs.select(docs[key].alias("id"), digest(docs[text]).alias("digest"), normalised(docs[text]).alias("body")).join(clashes, "digest", "left_semi")
