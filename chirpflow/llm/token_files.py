@@ -95,7 +95,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         yield pd.DataFrame([(part, f"{name}.ids", f"{name}.index", encoder.width, len(sizes), int(offsets[-1]))],
                            columns=["part", "ids_path", "index_path", "width", "n_docs", "n_ids"])
 
-    rows.mapInPandas(write, PARTS).coalesce(1).write.parquet(f"{folder}/counts.parquet")
+    rows.mapInPandas(write, PARTS).write.parquet(f"{folder}/counts.parquet")
     counts = spark.read.parquet(f"{folder}/counts.parquet")
     # One row per part, so one window over all of them is small.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
