@@ -64,7 +64,8 @@ def parse_post_date(date: Column) -> Column:
     rewritten = F.regexp_replace(s, _TEXT_FORM, _TEXT_REWRITE)
     offset = _map_literal(ZONE_OFFSETS)[F.upper(F.substring_index(rewritten, "|", -1))]
     local = F.substring_index(rewritten, "|", 1)
-    from_text = F.try_to_timestamp(F.concat(local, F.lit(" "), offset), F.lit(_TEXT_PATTERN))
+    # A text that is left as it was has another form, even if it looks like a rewritten one.
+    from_text = F.when(rewritten != s, F.try_to_timestamp(F.concat(local, F.lit(" "), offset), F.lit(_TEXT_PATTERN)))
     from_iso = F.when(s.rlike(_ISO_FORM), F.try_to_timestamp(s, F.lit(_ISO_PATTERN)))
     return F.coalesce(from_text, from_iso)
 

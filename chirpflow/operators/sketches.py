@@ -4,17 +4,13 @@
   merged from per-task sketches, relative standard error 1%;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``) with
   accuracy 10,000, i.e. rank error at most 0.01% of the rows;
-* heavy hitters: Misra-Gries summaries. Every task folds its rows into at
-  most ``counters`` (user, count) pairs, so the shuffle carries
-  ``tasks * counters`` rows however many accounts exist. Summed summaries
-  under-count any user by at most ``rows / (counters + 1)``.
+* heavy hitters: frequent-items sketches (``approx_top_k``), merged from
+  per-task sketches; counts are exact while the accounts fit the counters,
+  and else off by at most about 3.5 x rows / counters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,34 +52,10 @@ def ingest_delay_quantiles(posts: DataFrame) -> DataFrame:
     return per_day.select("day", "rows", *_quantile_columns(F.col("_q")))
 
 
-def _misra_gries(counts: pd.Series, counters: int) -> pd.Series:
-    """Keep at most ``counters`` entries: subtract the next-largest count from all."""
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def heavy_hitters(df: DataFrame, column: str, counters: int = 2000) -> DataFrame:
-    """(item, est) with est <= true count and true count - est <= rows / (counters + 1)."""
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.Series(dtype="int64")
-        for batch in batches:
-            seen = batch[column].value_counts(dropna=False)
-            held = seen if held.empty else held.add(seen, fill_value=0).astype("int64")
-            if len(held) > 2 * counters:
-                held = _misra_gries(held, counters)
-        held = _misra_gries(held, counters)
-        yield pd.DataFrame({"item": held.index.astype(object), "est": held.values.astype("int64")})
-
-    summaries = df.select(F.col(column).alias(column)).mapInPandas(summarize, "item string, est long")
-    return summaries.groupBy("item").agg(F.sum("est").alias("est"))
-
-
-def approx_top_users(posts: DataFrame, k: int = 20, counters: int = 2000) -> DataFrame:
-    """Top-k users by Misra-Gries estimates; each estimate within rows / (counters + 1)."""
-    est = heavy_hitters(posts.select(user_col(posts).alias("user")), "user", counters)
-    est = est.select(F.col("item").alias("user"), F.col("est").cast("double").alias("count_est"))
+def approx_top_users(posts: DataFrame, k: int = 20, counters: int = 10_000) -> DataFrame:
+    """Top-k users by a frequent-items sketch that tracks at most ``counters`` accounts."""
+    users = posts.select(user_col(posts).alias("user"))
+    top = users.agg(F.expr(f"approx_top_k(user, {int(k)}, {int(counters)})").alias("top"))
+    est = top.select(F.inline("top")).select(F.col("item").alias("user"), F.col("count").cast("double").alias("count_est"))
     best = top_k(est, "count_est", "user", k)
     return best.select(F.col("rank").cast("int"), "user", "count_est")

@@ -10,6 +10,8 @@ Each refresh is published as its own version, numbered by micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,23 +51,27 @@ def refresh_rows(hits: DataFrame, posts: DataFrame, k: int = 20) -> DataFrame:
     return top.unionByName(timelines).unionByName(shaped(per_name, "total"))
 
 
-def start_refresh(hits: DataFrame, posts: DataFrame, root: str, checkpoint: str,
+def start_refresh(hits: DataFrame, open_posts: Callable[[], DataFrame], root: str, checkpoint: str,
                   k: int = 20, trigger: str = REFRESH_TRIGGER) -> StreamingQuery:
-    """Start refreshing on a stream of dashboard requests against the store ``posts``."""
+    """Start refreshing on a stream of dashboard requests.
+
+    ``open_posts`` opens the store anew for each refresh, so that posts
+    stored meanwhile are counted.
+    """
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        rows = refresh_rows(batch, posts, k).withColumn("refresh", F.lit(batch_id).cast("bigint"))
-        store.replace_table(rows.coalesce(1), root, sequence=batch_id)
+        rows = refresh_rows(batch, open_posts(), k).withColumn("refresh", F.lit(batch_id).cast("bigint"))
+        store.replace_table(rows.repartition(1), root, sequence=batch_id)
 
     return (hits.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
             .trigger(**trigger_options(trigger)).start())
 
 
 def read_refreshes(spark, root: str) -> DataFrame:
-    """Every published refresh."""
-    versions = store.committed_versions(spark, root)
-    return spark.read.parquet(*versions)
+    """Every published refresh, once: a replayed micro-batch may have published its refresh again."""
+    by_refresh = {store.version_sequence(path): path for path in store.committed_versions(spark, root)}
+    return spark.read.parquet(*by_refresh.values())
 
 
 LOOKUP_TRIGGER = "1 second"

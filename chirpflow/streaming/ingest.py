@@ -109,9 +109,11 @@ def start_ingest(messages: DataFrame, table: str, checkpoint: str,
     return writer.start(table)
 
 
-def await_idle(query: StreamingQuery, timeout_s: float = 3600.0) -> None:
-    """Wait for an ``available_now`` query to drain its input and stop."""
-    if not query.awaitTermination(timeout_s):
+def await_idle(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``available_now`` query to drain its input and stop; without a limit unless one is given."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} still running after {timeout_s}s")
     if query.exception() is not None:

@@ -46,9 +46,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def _start(agg: DataFrame, mode: str, on_batch: Callable[[DataFrame, int], None],
            checkpoint: str, trigger: str) -> StreamingQuery:
     def guarded(batch: DataFrame, batch_id: int) -> None:
-        # Micro-batches that changed nothing publish nothing.
-        if not batch.isEmpty():
-            on_batch(batch, batch_id)
+        # Micro-batches that changed nothing publish nothing. Kept while it is
+        # looked at and written, so that the state behind it is updated once.
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                on_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     return (agg.writeStream.outputMode(mode).foreachBatch(guarded)
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
@@ -64,7 +69,7 @@ def start_snapshots(agg: DataFrame, root: str, checkpoint: str,
     retention = store.Retention(agg.sparkSession, keep)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        retention.add(store.replace_table(shape(batch).coalesce(1), root, sequence=batch_id))
+        retention.add(store.replace_table(shape(batch).repartition(1), root, sequence=batch_id))
 
     return _start(agg, "complete", publish, checkpoint, trigger)
 

@@ -67,11 +67,11 @@ def test_top_users_and_by_day_brute_force(spark, rows, k):
     assert got == sorted(want)
 
 
-def test_heavy_hitters_bound_when_summaries_reduce(spark):
+def test_approx_top_users_with_more_accounts_than_counters(spark):
     # Made-up skewed store: one account with a third of the rows, a few warm
-    # ones, and many rare ones, so each task's summary has to shed counters.
+    # ones, and many more rare ones than the sketch can track.
     import random
-    from pyspark.sql import functions as F
+    from collections import Counter
 
     from chirpflow.operators import sketches
     rnd = random.Random(5)
@@ -79,19 +79,11 @@ def test_heavy_hitters_bound_when_summaries_reduce(spark):
              + [f"rare{rnd.randrange(3000)}" for _ in range(3000)])
     rnd.shuffle(users)
     df = spark.createDataFrame([(u,) for u in users], "user string").repartition(6)
-    counters = 40
-    est = {r.item: r.est for r in sketches.heavy_hitters(df, "user", counters).collect()}
-    exact = {}
-    for u in users:
-        exact[u] = exact.get(u, 0) + 1
-    bound = len(users) / (counters + 1)
-    assert len(est) <= 6 * counters
-    for u, n in exact.items():
-        e = est.get(u, 0)
-        assert e <= n and n - e <= bound
-    top = A.top_users(df.withColumn("date", F.lit("")), 5).collect()
-    approx = sketches.approx_top_users(df, 5, counters).collect()
-    assert [r.user for r in approx][:1] == [top[0].user] == ["hot"]
+    exact, counters = Counter(users), 512
+    approx = sketches.approx_top_users(df, 11, counters).collect()
+    assert approx[0].user == "hot"
+    assert {r.user for r in approx} == {"hot", *(f"warm{i}" for i in range(10))}
+    assert all(abs(r.count_est - exact[r.user]) <= 3.5 * len(users) / counters for r in approx)
 
 
 def test_ties_across_the_cut_go_by_name(spark):

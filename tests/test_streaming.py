@@ -268,3 +268,20 @@ def test_streamed_lookups_over_many_batches_with_compaction(spark):
                                         trigger=S.AVAILABLE_NOW, compact_every=2))
     cols = ["requested_at", "session_id", "user", "total", "label"]
     assert bag(L.read_appended(spark, f"{base}/answers"), cols) == bag(D.lookup_totals_job(spark, tables()), cols)
+
+
+def test_jobs_follow_a_table_stored_as_a_growing_folder(spark, tmp_path):
+    """The store in several files; a file arrives while the stream is stopped, and the restart adds just its rows."""
+    from chirpflow.sources.tables import read_table, read_table_stream
+
+    posts = spark.read.parquet(f"{tables()}/post_store.parquet")
+    late = posts.where("pmod(hash(doc_id), 4) = 0")
+    path = f"{tmp_path}/post_store.parquet"
+    posts.where("pmod(hash(doc_id), 4) <> 0").repartition(3).write.parquet(path)
+    for _ in range(2):
+        counts = L.user_counts_stream(read_table_stream(spark, str(tmp_path), "post_store"))
+        S.await_idle(L.start_changes(counts, f"{tmp_path}/totals", f"{tmp_path}/ck", ["user"], trigger=S.AVAILABLE_NOW))
+        got = {r[0]: r[1] for r in L.read_keyed(spark, f"{tmp_path}/totals", ["user"]).collect()}
+        want = {r[0]: r[1] for r in read_table(spark, str(tmp_path), "post_store").groupBy("user").count().collect()}
+        assert got == want
+        late.write.mode("append").parquet(path)
