@@ -19,6 +19,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from chirpflow.llm.batches import small_text_batches
 
 #: Pieces whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 PARTS = "part int, ids_path string, index_path string, width int, n_docs long, n_ids long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
@@ -56,6 +57,12 @@ class PieceEncoder(dict):
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
+@cache
+def piece_encoder(tokenizer_path: str) -> PieceEncoder:
+    """The worker's encoder, which stays for its later tasks with all it remembers."""
+    return PieceEncoder(tokenizer_path)
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
@@ -73,13 +80,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     small_text_batches(spark)
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text"))
-            .repartitionByRange(parts, "id", "text").sortWithinPartitions("id", "text"))
+            .repartitionByRange(parts, "id").sortWithinPartitions("id", "text"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = TaskContext.get().partitionId()
         name = f"{folder}/part-{part:05d}-{uuid.uuid4().hex[:8]}"
         files, _ = _open(name)
-        encoder, keys, sizes = PieceEncoder(tokenizer_path), [], []
+        encoder, keys, sizes = piece_encoder(tokenizer_path), [], []
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
         files.create_dir(_open(folder)[1], recursive=True)
         with files.open_output_stream(_open(f"{name}.ids")[1]) as out:
