@@ -8,12 +8,13 @@ restate each job in plain SQL over the same tables; the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chirpflow.operators import analytics as A
 from chirpflow.operators import serving, sketches
 from chirpflow.plans.sql_common import POSTS_DATED_CTE
 from chirpflow.session import run_dir, use_utc
-from chirpflow.sources.store import read_current
+from chirpflow.sources.store import read_current, replace_table
 from chirpflow.sources.tables import read_table, spread
 
 DEFAULT_USER = "relay_newsdesk"
@@ -292,3 +293,25 @@ USER_TOTALS_SQL = f"""
 SELECT "user", tweet_count AS total, CAST(tweet_count AS VARCHAR) || ' Tweets' AS label
 FROM ({USER_COUNTS_SQL})
 """
+
+
+def store_deduplicate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the store by its posts without the copies that replays and redelivery left.
+
+    Copies share a non-null id, date, user and text; the one stored first
+    stays. Posts without an id all stay, as nothing proves them copies.
+    """
+    posts = read_table(spark, tables_dir, "post_store")
+    first = F.min(F.struct("producedTweetTime", "doc_id")).alias("first")
+    kept = (posts.where(posts["id"].isNotNull()).groupBy(posts["id"], posts["date"], posts["user"], posts["text"]).agg(first)
+            .select("first.doc_id", "id", "date", posts["user"], "text", "first.producedTweetTime"))
+    root = f"{run_dir(spark, 'store_deduplicate')}/store"
+    replace_table(kept.unionByName(posts.where(posts["id"].isNull())), root)
+    return read_current(spark, root)
+
+
+STORE_DEDUPLICATE_SQL = """
+SELECT doc_id, id, date, "user", text, producedTweetTime FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, date, "user", text ORDER BY producedTweetTime, doc_id) AS copy FROM post_store)
+WHERE copy = 1 OR id IS NULL
+"""

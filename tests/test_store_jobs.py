@@ -24,6 +24,7 @@ CASES = [
     (J.store_health_job, J.STORE_HEALTH_SQL, False),
     (J.store_batch_sizes_job, J.STORE_BATCH_SIZES_SQL, False),
     (J.leaderboard_history_job, J.LEADERBOARD_HISTORY_SQL, False),
+    (J.store_deduplicate_job, J.STORE_DEDUPLICATE_SQL, False),
 ]
 
 
