@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from chirpflow.functions.dates import parse_post_date, utc_day
 from chirpflow.functions.labels import total_label
 from chirpflow.operators.topk import top_k
+from chirpflow.sources.store import staged
 
 
 def with_post_dates(posts: DataFrame) -> DataFrame:
@@ -180,9 +181,10 @@ def leaderboard_history(posts: DataFrame, k: int = 20) -> DataFrame:
 
     Counts only grow, so a user in the top k of day D is in the top k of its
     own last active day d <= D among that day's active users. The job ranks
-    each day's active users by running count, carries those winners forward
-    to every later day, and ranks the carried candidates. Candidate rows are
-    at most k * days^2, independent of users and rows.
+    each day's active users by running count, carries each of these winners
+    up to the day before the same user wins again, and ranks the carried
+    rows. The winners, at most k a day, are written once: the store is read
+    once, and every later step works on them alone.
     """
     per_day = all_user_timelines(posts).where(F.col("day").isNotNull())
     running = per_day.withColumn(
@@ -193,18 +195,13 @@ def leaderboard_history(posts: DataFrame, k: int = 20) -> DataFrame:
     )
     winners = top_k(running, "running", "user", k, groups=["day"], rank_col="_r")
 
-    # Distinct days are bounded by the time span, so numbering them in one
-    # window is cheap.
-    days = per_day.select("day").distinct()
-    days = days.withColumns({
-        "idx": F.row_number().over(Window.orderBy("day")),
-        "last_idx": F.count(F.lit(1)).over(Window.partitionBy()),
-    })
-    carried = (winners.join(days, "day")
-               .withColumn("to_idx", F.explode(F.sequence("idx", "last_idx")))
-               .select("user", "running", "idx", "to_idx"))
-    at_day = carried.groupBy("to_idx", "user").agg(
-        F.max_by("running", "idx").alias("tweet_count"))
+    # Every day with posts has a winner, so the winners' days are all days.
+    winners = winners.withColumn("idx", F.dense_rank().over(Window.orderBy("day")))
+    winners = winners.withColumn("last_idx", F.max("idx").over(Window.partitionBy()))
+    next_win = F.lead("idx").over(Window.partitionBy("user").orderBy("idx"))
+    winners = staged(winners.withColumn("until", F.coalesce(next_win - 1, F.col("last_idx"))), "leaderboard_winners")
+    days = winners.select("day", "idx").distinct()
+    at_day = winners.select("user", F.col("running").alias("tweet_count"), F.explode(F.sequence("idx", "until")).alias("to_idx"))
     labelled = at_day.join(days.select(F.col("idx").alias("to_idx"), "day"), "to_idx")
     best = top_k(labelled, "tweet_count", "user", k, groups=["day"])
     return best.select("day", F.col("rank").cast("int"), "user", "tweet_count")

@@ -26,36 +26,32 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "archive_lines"))
 
 
-def _quarantine(lines: DataFrame, base: str) -> None:
-    R.reject_records(lines).write.mode("errorifexists").parquet(f"{base}/quarantine")
+def read_archive(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
+    """The usable records, from one parse of the archive that also writes the short records to quarantine."""
+    records = R.sort_out(_lines(spark, tables_dir))
+    records.write.partitionBy("outcome").parquet(f"{base}/records")
+    # An empty archive leaves no file to take the columns from.
+    return R.usable_records(spark.read.schema(records.schema).parquet(f"{base}/records"))
 
 
 def archive_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = _lines(spark, tables_dir)
-    _quarantine(lines, run_dir(spark, "archive_scan"))
-    return R.scan_records(lines)
+    return read_archive(spark, tables_dir, run_dir(spark, "archive_scan"))
 
 
 def archive_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.reject_records(_lines(spark, tables_dir))
 
 
-def publish_archive(lines: DataFrame, target: str, topic_name: str = MAIN_TOPIC,
+def publish_archive(records: DataFrame, target: str, topic_name: str = MAIN_TOPIC,
                     fmt: str = "parquet", **options) -> None:
-    """Quarantine short records and publish one message per usable record.
-
-    The record's file and line travel as message headers.
-    """
-    values = R.publish_values(R.scan_records(lines))
-    topic.publish(topic.as_messages(values, topic_name, ["file_name", "line_no"]),
+    """Publish one message per usable record; its file and line travel as message headers."""
+    topic.publish(topic.as_messages(R.publish_values(records), topic_name, ["file_name", "line_no"]),
                   target, fmt, **options)
 
 
 def archive_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "archive_publish")
-    lines = _lines(spark, tables_dir)
-    _quarantine(lines, base)
-    publish_archive(lines, f"{base}/topic")
+    publish_archive(read_archive(spark, tables_dir, base), f"{base}/topic")
     sent = spark.read.parquet(f"{base}/topic")
     return sent.select(
         topic.header_value("file_name").alias("file_name"),
@@ -66,9 +62,7 @@ def archive_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "archive_backfill")
-    lines = _lines(spark, tables_dir)
-    _quarantine(lines, base)
-    store.append(R.backfill_posts(R.scan_records(lines)), f"{base}/posts")
+    store.append(R.backfill_posts(read_archive(spark, tables_dir, base)), f"{base}/posts")
     return spark.read.parquet(f"{base}/posts")
 
 

@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chirpflow.session import run_dir
+
 COMMIT_MARKER = "_SUCCESS"
 
 
@@ -121,6 +123,17 @@ class Retention:
         fs.delete(hpath, True)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later steps then neither compute it again nor guess its size: joins see
+    how large the files are and broadcast them only where they are small.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def append(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
     """Append rows; the store has no key, so repeated rows stay."""
     df.write.format(fmt).options(**options).mode("append").save(path)

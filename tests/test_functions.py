@@ -118,7 +118,8 @@ def test_csv_fields_match_python_csv(spark, records):
 
 
 @pytest.mark.parametrize("line", ['"abc,d', 'a,"b', '"a"b"c,d', 'a"b,c', '"""",x', ' "a",b', '"a" ,b',
-                                  '"a\rb",c', ",", "", '"x""y', 'a,"b""'])
+                                  '"a\rb",c', ",", "", '"x""y', 'a,"b""',
+                                  '1,2,"abc,', '"a,', ',"', ',,"a",', '"a",'])
 def test_csv_fields_odd_quoting(spark, line):
     df = spark.createDataFrame([(line,)], "line string")
     assert list(df.select(csvrec.csv_fields(F.col("line"))).first()[0]) == ref.csv_fields(line)
@@ -131,6 +132,13 @@ def test_file_records_keep_quoted_line_breaks(spark):
         "a,b", '"x\ny",z', "", 'last,"q""q"']
 
 
+def test_file_records_end_at_newlines_only(spark):
+    # Made-up lines: a Unicode line separator at a line's end, and a last line whose quote is never closed.
+    body = 'a,b\u2028\nc\r,d\n"open,e'
+    df = spark.createDataFrame([(body,)], "t string")
+    assert list(df.select(csvrec.file_records(F.col("t"))).first()[0]) == body.split("\n")
+
+
 DATE_CASES = [
     ("Mon Apr 06 16:59:59 PDT 2009", "2009/04/06"),
     ("Mon Apr 06 17:00:00 PDT 2009", "2009/04/07"),
