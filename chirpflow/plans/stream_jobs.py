@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.operators import ingest as I
+from chirpflow.operators.topk import top_k
+from chirpflow.plans import archive_jobs as AJ
 from chirpflow.plans import dashboard_jobs as DJ
 from chirpflow.plans import store_jobs as SJ
 from chirpflow.session import run_dir, use_utc
+from chirpflow.sources import topic
 from chirpflow.sources.tables import read_table, read_table_stream
 from chirpflow.streaming import dashboard as R
 from chirpflow.streaming import ingest as S
@@ -161,19 +164,63 @@ def live_topic_top_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.read_snapshot(spark, f"{base}/top")
 
 
-def live_lookup_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer timeline requests as they stream in, against the store's per-user totals.
+def _answers(spark: SparkSession, tables_dir: str, base: str, answer) -> DataFrame:
+    """All timeline requests answered as they stream in, from the keyed table under ``base``."""
+    hits = read_table_stream(spark, tables_dir, "dashboard_hits")
+    S.await_idle(R.start_answers(hits, answer, f"{base}/keyed", f"{base}/answers", f"{base}/checkpoint", trigger=NOW))
+    return L.read_appended(spark, f"{base}/answers")
 
-    The totals are computed once into a table laid out by user bucket; each
-    micro-batch of requests reads only the buckets its names fall in.
-    """
+
+def live_lookup_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer timeline requests as they stream in, against the store's per-user totals."""
     use_utc(spark)
     base = run_dir(spark, "live_lookup_totals")
-    R.write_user_totals(read_table(spark, tables_dir, "post_store"), f"{base}/totals")
-    hits = read_table_stream(spark, tables_dir, "dashboard_hits")
-    S.await_idle(R.start_lookup_answers(hits, f"{base}/totals", f"{base}/answers",
-                                        f"{base}/checkpoint", trigger=NOW))
-    return L.read_appended(spark, f"{base}/answers")
+    R.write_user_totals(read_table(spark, tables_dir, "post_store"), f"{base}/keyed")
+    return _answers(spark, tables_dir, base, R.total_answers)
+
+
+def live_lookup_timelines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer timeline requests as they stream in, each with the name's posts per day as JSON."""
+    base = run_dir(spark, "live_lookup_timelines")
+    SJ.timeline_cache_table(spark, tables_dir, f"{base}/keyed")
+    return _answers(spark, tables_dir, base, R.timeline_answers)
+
+
+def live_top_tags_job(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k most used hashtags of every UTC day, from tag counts kept current as messages arrive."""
+    base = run_dir(spark, "live_top_tags")
+    L.use_rocksdb_state(spark)
+    counts = L.tag_counts_stream(I.accepted(I.parse_lossless(_topic_stream(spark, tables_dir))))
+    S.await_idle(L.start_changes(counts, f"{base}/tags", f"{base}/checkpoint", ["day", "tag"], trigger=NOW))
+    best = top_k(L.read_keyed(spark, f"{base}/tags", ["day", "tag"]), "posts", "tag", k, groups=["day"])
+    return best.select("day", "rank", "tag", "posts")
+
+
+def archive_to_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An archive published to the topic, stored from it as a stream, and shown by account and day.
+
+    Timelines, totals and top users each follow the stored posts as a stream
+    of their own; the result puts the three side by side.
+    """
+    base = run_dir(spark, "archive_to_dashboard")
+    L.use_rocksdb_state(spark)
+    AJ.publish_archive(AJ.read_archive(spark, tables_dir, base), f"{base}/topic")
+    run_ingest(spark, topic.subscribe(spark, f"{base}/topic", [I.MAIN_TOPIC], stream=True), base)
+    schema = spark.read.parquet(f"{base}/table").schema
+    posts = spark.readStream.schema(schema).parquet(f"{base}/table").where(F.col("outcome") == S.POST)
+    running = [
+        L.start_changes(L.user_day_counts_stream(posts), f"{base}/timelines", f"{base}/checkpoint-timelines",
+                        ["user", "day"], trigger=NOW),
+        L.start_changes(L.user_counts_stream(posts), f"{base}/totals", f"{base}/checkpoint-totals",
+                        ["user"], shape=L.totals_shape, trigger=NOW),
+        L.start_top_users(L.user_counts_stream(posts), f"{base}/top", f"{base}/checkpoint-top",
+                          with_share=True, trigger=NOW)]
+    for query in running:
+        S.await_idle(query)
+    totals = L.read_keyed(spark, f"{base}/totals", ["user"]).select("user", "total")
+    top = L.read_snapshot(spark, f"{base}/top").select("user", "rank", "share")
+    shown = L.read_keyed(spark, f"{base}/timelines", ["user", "day"]).join(totals, "user").join(top, "user", "left")
+    return shown.select("user", "day", "tweet_count", "total", "rank", "share")
 
 
 def dashboard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,3 +240,9 @@ LIVE_USER_TIMELINES_SQL = SJ.ALL_USER_TIMELINES_SQL
 LIVE_DAILY_COUNTS_SQL = SJ.DAILY_COUNTS_SQL
 LIVE_USER_TOTALS_SQL = SJ.USER_TOTALS_SQL
 LIVE_LOOKUP_TOTALS_SQL = DJ.LOOKUP_TOTALS_SQL
+
+LIVE_LOOKUP_TIMELINES_SQL = f"""
+SELECT h.requested_at, h.session_id, h."user", coalesce(CAST(c.json AS VARCHAR), '[]') AS json
+FROM dashboard_hits h LEFT JOIN ({SJ.TIMELINE_CACHE_SQL}) c ON c."user" = h."user" AND h."user" <> ''
+WHERE h.route = '/tweet_distribution'
+"""

@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from chirpflow.functions.labels import total_label
 from chirpflow.operators import analytics as A
 from chirpflow.operators import dashboard as D
-from chirpflow.operators.serving import BUCKETS, user_bucket
+from chirpflow.operators.analytics import user_col
+from chirpflow.operators.serving import bucket_count, user_bucket, write_keyed_by_user
 from chirpflow.sources import store
 from chirpflow.streaming.ingest import trigger_options
 
@@ -77,42 +78,48 @@ def read_refreshes(spark, root: str) -> DataFrame:
 LOOKUP_TRIGGER = "1 second"
 
 
-def write_user_totals(posts: DataFrame, path: str, buckets: int = BUCKETS) -> None:
+def write_user_totals(posts: DataFrame, root: str) -> None:
     """Per-user totals of the store, laid out by user bucket for pruned lookups."""
-    totals = A.user_counts(posts).withColumn("bucket", user_bucket(F.col("user"), buckets))
-    totals.repartition("bucket").write.partitionBy("bucket").parquet(path)
+    write_keyed_by_user(store.staged(A.user_counts(posts), "user_totals"), root)
 
 
-def answer_requests(hits: DataFrame, totals: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """Each timeline request with the typed name's total and label.
+def look_up(hits: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Each timeline request with the row of exactly the typed name, if there is one.
 
-    Only the totals buckets that hold a requested name are read: the set of
-    buckets (at most ``buckets`` numbers) becomes a partition filter.
+    Only the buckets of ``keyed`` that hold a requested name are read: their
+    numbers become a partition filter. No request can name the empty user.
     """
-    requests = D.timeline_requests(hits).withColumn("bucket", user_bucket(F.col("user"), buckets))
-    named = requests.where(F.col("user").isNotNull() & (F.col("user") != ""))
+    requests = D.timeline_requests(hits)
+    requests = requests.withColumn("bucket", user_bucket(user_col(requests), bucket_count(keyed)))
+    named = requests.where(F.col("user") != "")
     wanted = [r.bucket for r in named.select("bucket").distinct().collect()]
-    found = totals.where(F.col("bucket").isin(wanted)).select("bucket", "user", "tweet_count")
-    answered = requests.join(found, ["bucket", "user"], "left")
-    total = F.when(F.col("user").isNull() | (F.col("user") == ""), F.lit(0)).otherwise(
-        F.coalesce(F.col("tweet_count"), F.lit(0))).cast("bigint")
-    return answered.select("requested_at", "session_id", "user", total.alias("total"),
-                           total_label(total).alias("label"))
+    found = keyed.where(F.col("bucket").isin(wanted) & (F.col("user") != ""))
+    return requests.join(found, ["bucket", "user"], "left")
 
 
-def start_lookup_answers(hits: DataFrame, totals_path: str, root: str, checkpoint: str,
-                         trigger: str = LOOKUP_TRIGGER, compact_every: int = 100) -> StreamingQuery:
-    """Answer streamed dashboard requests against the totals table; answers go to a log."""
-    spark = hits.sparkSession
+def total_answers(hits: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each timeline request with the typed name's total and label."""
+    total = F.coalesce(F.col("tweet_count"), F.lit(0)).cast("bigint")
+    return look_up(hits, totals).select("requested_at", "session_id", "user", total.alias("total"),
+                                        total_label(total).alias("label"))
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        store.log_append(answer_requests(batch, spark.read.parquet(totals_path)), root, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            base, batches = store.log_parts(spark, root)
-            parts = ([base] if base else []) + batches
-            store.log_compact(spark.read.parquet(*parts), root, batch_id)
 
-    return (hits.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
+def timeline_answers(hits: DataFrame, timelines: DataFrame) -> DataFrame:
+    """Each timeline request with the typed name's posts per day as a JSON array, empty for unknown names."""
+    return look_up(hits, timelines).select("requested_at", "session_id", "user",
+                                           F.coalesce("json", F.lit("[]")).alias("json"))
+
+
+def start_answers(hits: DataFrame, answer: Callable[[DataFrame, DataFrame], DataFrame], keyed_root: str,
+                  root: str, checkpoint: str, trigger: str = LOOKUP_TRIGGER) -> StreamingQuery:
+    """Answer streamed requests from the current version of the table at ``keyed_root``.
+
+    Each micro-batch's answers are added to the results under ``root`` and
+    never rewritten; ``live.read_appended`` reads them, a replayed one once.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            store.log_append(answer(batch, store.read_current(batch.sparkSession, keyed_root)), root, batch_id)
+
+    return (hits.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
             .trigger(**trigger_options(trigger)).start())

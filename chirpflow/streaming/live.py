@@ -164,6 +164,17 @@ def day_counts_stream(posts: DataFrame) -> DataFrame:
     return with_post_dates(posts).groupBy("day").agg(F.count(F.lit(1)).alias("tweet_count"))
 
 
+# A hashtag: a # not inside a word, then word characters of which the first is no combining mark.
+HASHTAG = r"(?<![\p{L}\p{M}\p{Nd}_])#([\p{L}\p{Nd}_][\p{L}\p{M}\p{Nd}_]*+)"
+
+
+def tag_counts_stream(posts: DataFrame) -> DataFrame:
+    """Posts per UTC day and lower-case hashtag; a tag repeated in one post counts once, undated posts not at all."""
+    dated = with_post_dates(posts).where(F.col("day").isNotNull())
+    tags = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(HASHTAG), 1))
+    return dated.select("day", F.explode(tags).alias("tag")).groupBy("day", "tag").agg(F.count(F.lit(1)).alias("posts"))
+
+
 # HyperLogLog sketch size (log2 of buckets): relative standard error about 0.8%.
 HLL_LG_K = 14
 

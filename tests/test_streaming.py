@@ -257,15 +257,15 @@ def test_console_preview_runs_to_the_end(spark):
     assert query.lastProgress["numInputRows"] > 0
 
 
-def test_streamed_lookups_over_many_batches_with_compaction(spark):
+def test_streamed_lookups_over_many_batches(spark):
     from chirpflow.streaming import dashboard as R
     base = run_dir(spark, "lookups-many")
     hits = spark.read.parquet(os.path.join(tables(), "dashboard_hits.parquet"))
     hits.repartition(6).write.parquet(f"{base}/hits")
-    R.write_user_totals(spark.read.parquet(os.path.join(tables(), "post_store.parquet")), f"{base}/totals")
+    R.write_user_totals(spark.read.parquet(os.path.join(tables(), "post_store.parquet")), f"{base}/keyed")
     stream = spark.readStream.schema(hits.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/hits")
-    S.await_idle(R.start_lookup_answers(stream, f"{base}/totals", f"{base}/answers", f"{base}/ck",
-                                        trigger=S.AVAILABLE_NOW, compact_every=2))
+    S.await_idle(R.start_answers(stream, R.total_answers, f"{base}/keyed", f"{base}/answers", f"{base}/ck",
+                                 trigger=S.AVAILABLE_NOW))
     cols = ["requested_at", "session_id", "user", "total", "label"]
     assert bag(L.read_appended(spark, f"{base}/answers"), cols) == bag(D.lookup_totals_job(spark, tables()), cols)
 
@@ -285,3 +285,48 @@ def test_jobs_follow_a_table_stored_as_a_growing_folder(spark, tmp_path):
         want = {r[0]: r[1] for r in read_table(spark, str(tmp_path), "post_store").groupBy("user").count().collect()}
         assert got == want
         late.write.mode("append").parquet(path)
+
+
+@pytest.mark.parametrize("folder", [FOLDER, "odd"])
+def test_live_lookup_timelines(spark, folder):
+    def answers(rows):
+        return sorted(((str(r[0]), r[1], r[2], json.loads(r[3])) for r in rows), key=repr)
+    got = J.live_lookup_timelines_job(spark, tables(folder))
+    shown = got.selectExpr("cast(requested_at as timestamp_ntz)", "session_id", "user", "json").collect()
+    want = duck(tables(folder), f"SELECT CAST(requested_at AS TIMESTAMP), * EXCLUDE requested_at FROM ({J.LIVE_LOOKUP_TIMELINES_SQL})")
+    assert answers(shown) == answers(want)
+
+
+def test_live_top_tags(spark):
+    import regex
+    counts = {}
+    for r in T.topic_reparse_job(spark, tables()).where("created_at is not null").collect():
+        for tag in {t.lower() for t in regex.findall(r"(?<![\p{L}\p{M}\p{Nd}_])#([\p{L}\p{Nd}_][\p{L}\p{M}\p{Nd}_]*)", r.text)}:
+            day = counts.setdefault(r.created_at.strftime("%Y/%m/%d"), {})
+            day[tag] = day.get(tag, 0) + 1
+    want = [(d, i + 1, t, n) for d, tags in counts.items()
+            for i, (t, n) in enumerate(sorted(tags.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:20])]
+    assert sorted(tuple(r) for r in J.live_top_tags_job(spark, tables()).collect()) == sorted(want)
+
+
+def test_tags_by_hand(spark):
+    # Made-up posts: tags inside words, repeated in other case, after another # and before a combining mark.
+    texts = ["a#no #Yes #yes ##x2", "#\u0301 (#caf\u00e9_1)", "#"]
+    posts = spark.createDataFrame([(t, "Sat Mar 01 10:00:00 UTC 2025") for t in texts], "text string, date string")
+    got = {(r.tag, r.posts) for r in L.tag_counts_stream(posts).collect()}
+    assert got == {("yes", 1), ("x2", 1), ("caf\u00e9_1", 1)}
+
+
+@pytest.mark.parametrize("folder", [FOLDER, "odd"])
+def test_archive_to_dashboard(spark, folder):
+    from chirpflow.plans import archive_jobs as R
+    stored = R.archive_backfill_job(spark, tables(folder))
+    days = {(r.user, r.day): r.tweet_count for r in A.all_user_timelines(stored).collect()}
+    totals = {r.user: r.tweet_count for r in A.user_counts(stored).collect()}
+    top = {r.user: (r.rank, r.share) for r in A.top_user_share(stored).collect()}
+    rows = J.archive_to_dashboard_job(spark, tables(folder)).collect()
+    assert {(r.user, r.day): r.tweet_count for r in rows} == days and len(rows) == len(days)
+    for r in rows:
+        rank, share = top.get(r.user, (None, None))
+        assert (r.total, r.rank) == (totals[r.user], rank)
+        assert r.share == pytest.approx(share) if share is not None else r.share is None
