@@ -144,6 +144,18 @@ def decode_py_string(literal: Column) -> Column:
                   F.array_join(F.transform(pieces, _decode_one), ""))
 
 
+_HEX = "[0-9a-fA-F]"
+# Escapes repr writes besides quotes; those naming a surrogate or no character are left out.
+_REPR_ESCAPE = (rf"\\(?:[\\nrt]|x{_HEX}{{2}}|u(?![dD][89a-fA-F]){_HEX}{{4}}"
+                rf"|U(?!0000[dD][89a-fA-F])(?:000{_HEX}|0010){_HEX}{{4}})")
+
+
+def undo_escapes(text: Column) -> Column:
+    """Text with the escapes of Python's ``repr`` replaced once, left to right; other backslashes stay."""
+    tokens = F.regexp_extract_all(text, F.lit(rf"{_REPR_ESCAPE}|\\|[^\\]++"), 0)
+    return F.when(text.contains("\\"), F.array_join(F.transform(tokens, _decode_token), "")).otherwise(text)
+
+
 def message_text(value: Column) -> Column:
     """UTF-8 text of a message value; invalid bytes become U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))

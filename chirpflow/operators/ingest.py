@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chirpflow.functions.compat import compat_fields
 from chirpflow.functions.dates import parse_post_date
 from chirpflow.functions.labels import ingest_stamp
-from chirpflow.functions.pyliteral import message_text, parse_post_messages
+from chirpflow.functions.pyliteral import message_text, parse_post_messages, undo_escapes
 
 MAIN_TOPIC = "posts_live"
 # Outcome of a parsed message in an ingest table.
@@ -169,3 +169,19 @@ def late_arrivals(messages: DataFrame, min_delay_s: int = 86_400) -> DataFrame:
         *POSITION, "created_at", "timestamp",
         F.floor(delay_us / F.lit(1_000_000)).cast("bigint").alias("delay_s"),
     )
+
+
+def migrate_store(posts: DataFrame) -> DataFrame:
+    """The old consumer's rows as typed posts, one for one.
+
+    That consumer kept the blank before a text's opening quote, the closing
+    quote and all escapes, and cut texts at their first comma. A text without
+    a closing quote was cut (``is_cut``).
+    """
+    text = F.regexp_replace("text", "^ ", "")
+    closed = text.endswith("'")
+    return posts.select(
+        "doc_id", F.col("id").cast("bigint").alias("id"), "date", posts["user"],
+        undo_escapes(F.when(closed, F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)).alias("text"),
+        (~closed).alias("is_cut"), parse_post_date(F.col("date")).alias("created_at"),
+        F.col("producedTweetTime").alias("ingested_at_ms"))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from chirpflow.operators import analytics as A
 from chirpflow.operators import serving, sketches
+from chirpflow.operators.ingest import migrate_store
 from chirpflow.plans.sql_common import POSTS_DATED_CTE
 from chirpflow.session import run_dir, use_utc
-from chirpflow.sources.store import read_current, replace_table
+from chirpflow.sources.store import read_current, replace_table, staged
 from chirpflow.sources.tables import read_table, spread
 
 DEFAULT_USER = "relay_newsdesk"
@@ -251,6 +252,11 @@ def store_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current(spark, root).select(*posts.columns)
 
 
+def store_migration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move the old consumer's store into a typed posts table, its texts mended, and read that table."""
+    return staged(migrate_store(_dated_posts(spark, tables_dir)), "store_migration")
+
+
 def approx_distinct_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_distinct_users(_dated_posts(spark, tables_dir))
 

@@ -125,42 +125,30 @@ def live_approx_distinct_users_job(spark: SparkSession, tables_dir: str) -> Data
 
 def live_ingest_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "live_ingest_health")
-    parsed = I.parse_lossless(_topic_stream(spark, tables_dir))
-    health = parsed.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("accepted"),
-        F.max("offset").alias("max_offset"),
-    ).withColumn("rejected", F.col("messages") - F.col("accepted"))
-    S.await_idle(L.start_snapshots(
-        health, f"{base}/partitions", f"{base}/checkpoint", trigger=NOW,
-        shape=lambda b: b.select("partition", "messages", "accepted", "rejected", "max_offset")))
+    S.await_idle(L.start_ingest_health(_topic_stream(spark, tables_dir), f"{base}/partitions", f"{base}/checkpoint", trigger=NOW))
     return L.read_snapshot(spark, f"{base}/partitions")
 
 
 def live_replayed_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "live_replayed_ids")
     L.use_rocksdb_state(spark)
-    parsed = I.parse_lossless(_topic_stream(spark, tables_dir))
-    ids = parsed.where(F.col("reason").isNull() & F.col("id").isNotNull())
-    per_id = ids.groupBy("id").agg(F.count(F.lit(1)).alias("copies"),
-                                   F.min("timestamp").alias("first_seen"))
-    S.await_idle(L.start_changes(per_id, f"{base}/ids", f"{base}/checkpoint", ["id"], trigger=NOW))
-    return L.read_keyed(spark, f"{base}/ids", ["id"]).where(F.col("copies") >= 2)
+    S.await_idle(L.start_id_copies(_topic_stream(spark, tables_dir), f"{base}/ids", f"{base}/checkpoint", trigger=NOW))
+    return L.read_replayed_ids(spark, f"{base}/ids")
+
+
+def _posts_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The posts of the ingest table under ``base`` as a stream."""
+    schema = spark.read.parquet(f"{base}/table").schema
+    return spark.readStream.schema(schema).parquet(f"{base}/table").where(F.col("outcome") == S.POST)
 
 
 def live_topic_top_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top users straight from the raw topic; rejected messages go to a rejects table."""
+    """Top users of the raw topic: each message is parsed once, into a table of posts and rejects that the counts follow."""
     base = run_dir(spark, "live_topic_top_users")
     L.use_rocksdb_state(spark)
-    parsed = I.parse_lossless(_topic_stream(spark, tables_dir))
-    rejects = (I.rejected(parsed).writeStream.format("parquet")
-               .option("checkpointLocation", f"{base}/checkpoint-rejects")
-               .trigger(**S.trigger_options(NOW)).start(f"{base}/rejects"))
-    good = I.accepted(parsed)
-    counts = good.groupBy(good["user"].alias("user")).agg(F.count(F.lit(1)).alias("tweet_count"))
-    top = L.start_top_users(counts, f"{base}/top", f"{base}/checkpoint", trigger=NOW)
-    S.await_idle(rejects)
-    S.await_idle(top)
+    run_ingest(spark, _topic_stream(spark, tables_dir), base)
+    counts = L.user_counts_stream(_posts_stream(spark, base))
+    S.await_idle(L.start_top_users(counts, f"{base}/top", f"{base}/checkpoint-top", trigger=NOW))
     return L.read_snapshot(spark, f"{base}/top")
 
 
@@ -206,8 +194,7 @@ def archive_to_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     L.use_rocksdb_state(spark)
     AJ.publish_archive(AJ.read_archive(spark, tables_dir, base), f"{base}/topic")
     run_ingest(spark, topic.subscribe(spark, f"{base}/topic", [I.MAIN_TOPIC], stream=True), base)
-    schema = spark.read.parquet(f"{base}/table").schema
-    posts = spark.readStream.schema(schema).parquet(f"{base}/table").where(F.col("outcome") == S.POST)
+    posts = _posts_stream(spark, base)
     running = [
         L.start_changes(L.user_day_counts_stream(posts), f"{base}/timelines", f"{base}/checkpoint-timelines",
                         ["user", "day"], trigger=NOW),

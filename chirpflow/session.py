@@ -25,9 +25,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        # Unset: use a folder inside the session's warehouse, the location
-        # the cluster already names for tables, and make it the checkpoint
-        # folder too so that reliable checkpoints work.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
+        # Unset in a local session: a folder inside its warehouse, which also
+        # becomes the checkpoint folder so that reliable checkpoints work.
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         spark.sparkContext.setCheckpointDir(f"{warehouse}/_chirpflow_shared")
         path = spark.sparkContext.getCheckpointDir()

@@ -14,6 +14,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chirpflow.session import run_dir
 
@@ -71,6 +72,12 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(current_path(spark, root))
 
 
+def read_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of every committed version, each with its sequence number as ``version``."""
+    rows = spark.read.parquet(*committed_versions(spark, root))
+    return rows.withColumn("version", F.regexp_extract(F.col("_metadata.file_path"), r"/v-(\d{20})-", 1).cast("int"))
+
+
 # A version log is a table kept as a folder of committed batches plus, from
 # time to time, a compacted base: readers take the newest base and the
 # batches written after it, so a read touches a bounded number of folders.

@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chirpflow.functions.labels import total_label
 from chirpflow.operators.analytics import user_col, with_post_dates
+from chirpflow.operators.ingest import parse_lossless
 from chirpflow.operators.topk import top_k
 from chirpflow.sources import store
 from chirpflow.streaming.ingest import trigger_options
@@ -164,6 +165,32 @@ def day_counts_stream(posts: DataFrame) -> DataFrame:
     return with_post_dates(posts).groupBy("day").agg(F.count(F.lit(1)).alias("tweet_count"))
 
 
+HEALTH_TRIGGER = "2 seconds"
+
+
+def start_ingest_health(messages: DataFrame, root: str, checkpoint: str, trigger: str = HEALTH_TRIGGER) -> StreamingQuery:
+    """Keep messages read, accepted and rejected and the highest offset of every topic partition published."""
+    health = parse_lossless(messages).groupBy("partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("accepted"),
+        F.count("reason").alias("rejected"),
+        F.max("offset").alias("max_offset"))
+    return start_snapshots(health, root, checkpoint, trigger=trigger)
+
+
+def start_id_copies(messages: DataFrame, root: str, checkpoint: str, trigger: str = LIVE_TRIGGER) -> StreamingQuery:
+    """Keep the number of copies and the first broker time of every post id published."""
+    parsed = parse_lossless(messages)
+    per_id = parsed.where(F.col("reason").isNull() & F.col("id").isNotNull()).groupBy("id").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first_seen"))
+    return start_changes(per_id, root, checkpoint, ["id"], trigger=trigger)
+
+
+def read_replayed_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Ids that arrived more than once, from what ``start_id_copies`` publishes."""
+    return read_keyed(spark, root, ["id"]).where(F.col("copies") >= 2)
+
+
 # A hashtag: a # not inside a word, then word characters of which the first is no combining mark.
 HASHTAG = r"(?<![\p{L}\p{M}\p{Nd}_])#([\p{L}\p{Nd}_][\p{L}\p{M}\p{Nd}_]*+)"
 
