@@ -186,13 +186,15 @@ def leaderboard_history(posts: DataFrame, k: int = 20) -> DataFrame:
     rows. The winners, at most k a day, are written once: the store is read
     once, and every later step works on them alone.
     """
-    per_day = all_user_timelines(posts).where(F.col("day").isNotNull())
-    running = per_day.withColumn(
+    # Undated rows add nothing and go after the running sum: a filter before it
+    # would move into the scan and parse every date a second time there.
+    dated = F.when(F.col("day").isNotNull(), F.col("tweet_count"))
+    running = all_user_timelines(posts).withColumn(
         "running",
-        F.sum("tweet_count").over(
+        F.sum(dated).over(
             Window.partitionBy("user").orderBy("day")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
+    ).where(F.col("day").isNotNull())
     winners = top_k(running, "running", "user", k, groups=["day"], rank_col="_r")
 
     # Every day with posts has a winner, so the winners' days are all days.
