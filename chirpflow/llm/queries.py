@@ -64,15 +64,20 @@ def text_kind(text: Column) -> Column:
             .when(text.contains(" = "), "settings").otherwise("prose"))
 
 
+def _mixing_terms(docs: DataFrame) -> tuple[dict[str, Column], Column]:
+    """What documents are mixed by, and their tokens: a quarter of their bytes."""
+    return {"source": docs["source"], "lang": docs["lang"], "topic": text_kind(docs["text"])}, F.ceil(F.octet_length(docs["text"]) / 4)
+
+
 def mixed(docs: DataFrame) -> DataFrame:
-    """Documents mixed by source, language and topic: large shares are held back, small ones lifted."""
-    return mixing.mix(docs, {"source": docs["source"], "lang": docs["lang"], "topic": text_kind(docs["text"])},
-                      F.ceil(F.octet_length(docs["text"]) / 4))
+    """Documents mixed by source, language and topic, a row for each copy: large shares are held back, small ones lifted."""
+    return mixing.mix(docs, *_mixing_terms(docs))
 
 
 def source_mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's cell, tokens (a quarter of its bytes), calibrated probability and whether it is sampled."""
-    return mixed(_documents(spark, tables_dir)).select("doc_id", "mix.*")
+    """Every document's cell, tokens, calibrated probability, whether it is sampled, and how often it is wanted and drawn."""
+    docs = _documents(spark, tables_dir)
+    return mixing.count_copies(docs, *_mixing_terms(docs)).select("doc_id", "mix.*")
 
 
 def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:

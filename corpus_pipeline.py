@@ -34,7 +34,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """A sample in which sources, languages and topics have their target shares of tokens."""
+    """A sample in which sources, languages and topics have their target shares of tokens; rare documents may be in it repeatedly."""
     found = queries.mixed(docs)
     return found.where(found["mix"]["sampled"]).drop("mix")
 

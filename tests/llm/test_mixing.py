@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from chirpflow.llm import mixing
@@ -45,3 +46,20 @@ def test_nulls_empty_texts_and_empty_tables(documents):
     assert not found[1].mix.sampled and not found[2].mix.sampled
     assert found[3].mix.lang == "" and found[3].tokens == "mine"
     assert mixing.mix(docs.limit(0), {"source": docs["source"]}, F.length("text")).count() == 0
+
+
+def test_a_rare_document_takes_nothing_from_the_others(documents):
+    """One short document in a language and source of its own: the sample keeps its size, and the shares that contradict each other are reported."""
+    rows = [(i, "word " * (1 + i % 7), "xx" if i % 5 == 0 else "en", f"s{i % 3}") for i in range(3000)]
+    docs = documents([*rows, (3000, "three words here", "yy", "new")])
+    terms = {"source": docs["source"], "lang": docs["lang"]}, F.length("text")
+    with pytest.warns(UserWarning, match="target shares are missed"):
+        found = mixing.count_copies(docs, *terms, power={"source": 0.8, "lang": 0.5})
+    whole, drawn = found.agg(F.sum("mix.tokens"), F.sum(F.col("mix.tokens") * F.col("mix.copies"))).first()
+    assert abs(drawn / whole - 1) < 0.05
+    rare = found.where("doc_id = 3000").first().mix
+    assert rare.copies > 1 and abs(rare.copies - rare.rate) < 1
+    with pytest.warns(UserWarning):
+        half = mixing.mix(docs, *terms, power={"source": 0.8, "lang": 0.5}, budget=whole / 2).where("mix.sampled")
+    assert abs(half.agg(F.sum("mix.tokens")).first()[0] / whole - 0.5) < 0.05
+    assert half.where("doc_id = 3000").count() > 1
