@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from functools import cache
 from html import unescape
 
@@ -30,8 +31,11 @@ TRAINING_PAGES = 1500
 
 BLOCKS = ("article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption blockquote pre figure figcaption "
           "aside nav header footer form fieldset address body details summary menu dialog hr").split()
-NEVER = set("script style template noscript head title svg iframe object select textarea button canvas audio video math".split())
+#: Elements whose text is no text of the page. The head is not among them: what may stand in it is, and all else belongs to the body.
+NEVER = set("script style template noscript title svg iframe object select textarea button canvas audio video annotation annotation-xml".split())
 RAW = set("script style title textarea iframe noscript".split())
+#: The symbols of a formula, which are set apart by blanks.
+SYMBOLS = {"mi", "mn", "mo", "ms", "mtext"}
 VOID = set("br hr img input meta link area base col embed source track wbr".split())
 #: What an opening tag closes: itself and its like, up to an enclosing element of the second set.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}),
@@ -47,6 +51,7 @@ _HINT_AT = {h: i + len(BLOCKS) for i, h in enumerate(HINTS)}
 _NUMBERS = len(BLOCKS) + len(HINTS)
 WIDTH = _NUMBERS + 13
 _TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>")
+_TAG_OR_COMMENT = re.compile(r"<!--(?:(?!-->)[\s\S])*|" + _TAG.pattern)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -58,10 +63,66 @@ class Page:
         self.tags, self.parents, self.attributes, self.links = ["body"], [-1], [""], [0]
         #: (block, text) in page order; a run ends where another block begins or ends.
         self.runs: list[tuple[int, str]] = []
+        #: Skipped elements without an end, by where their opening tag stops; and by name, from where on it has no end tag.
+        self._unclosed: set[int] = set()
+        self._endless: dict[str, int] = {}
         self._read(html)
 
+    def _raw_end(self, html: str, at: int, name: str) -> int:
+        """Where the next end tag of the name stops, or -1."""
+        end = None if at >= self._endless.get(name, len(html)) else re.compile(f"</{name}\\b[^>]*>", re.IGNORECASE).search(html, at)
+        if not end:
+            self._endless[name] = min(at, self._endless.get(name, at))
+        return end.end() if end else -1
+
+    def _skipped(self, html: str, at: int, name: str, here: int) -> int:
+        """Where the page goes on after an element of NEVER whose opening tag stops at ``at``.
+
+        That is behind its end tag. If a block around it closes first, or the
+        page ends, the end tag was left out, and the element ends at the next
+        tag of a block.
+        """
+        if name in RAW:
+            end = self._raw_end(html, at, name)
+            if end >= 0 or name in ("script", "style"):
+                return end if end >= 0 else len(html)
+            self._unclosed.add(at)
+        known, next_block, inside, starts = at in self._unclosed, -1, Counter(), [at]
+        while tag := _TAG_OR_COMMENT.search(html, at):
+            at = tag.end()
+            if not tag[2]:
+                continue
+            closing, other = tag[1], tag[2].lower()
+            if other == name:
+                if not closing:
+                    starts += [] if tag[3].endswith("/") else [at]
+                elif len(starts) > 1 or not known:
+                    starts.pop()
+                    if not starts:
+                        return at
+            elif other in RAW:
+                at = at if closing else max(at, self._raw_end(html, at, other))
+            elif other in _TAG_AT or other in ("body", "html"):
+                next_block = tag.start() if next_block < 0 else next_block
+                if known or other in ("body", "html"):
+                    break
+                if not closing:
+                    inside[other] += other not in VOID
+                elif inside[other]:
+                    inside[other] -= 1
+                elif self._open(other, here):
+                    break
+        self._unclosed.update(starts)
+        return next_block if next_block >= 0 else len(html)
+
+    def _open(self, name: str, here: int) -> int:
+        """The nearest block of the name around ``here`` or there itself; 0 if there is none."""
+        while here > 0 and self.tags[here] != name:
+            here = self.parents[here]
+        return max(here, 0)
+
     def _read(self, html: str) -> None:
-        at, here, parts, in_link, skipping, depth = 0, 0, [], 0, "", 0
+        at, here, parts, in_link = 0, 0, [], 0
 
         def end_run() -> None:
             if parts:
@@ -72,7 +133,7 @@ class Page:
         while at < len(html):
             start = html.find("<", at)
             text = html[at:start if start >= 0 else len(html)]
-            if text and not skipping:
+            if text:
                 parts.append(text)
                 if in_link:
                     self.links[here] += len(text)
@@ -88,29 +149,17 @@ class Page:
                     stop = html.find(">", start)
                     at = stop + 1 if stop >= 0 else len(html)
                 else:
-                    if not skipping:
-                        parts.append("<")
+                    parts.append("<")
                     at = start + 1
                 continue
             at, closing, name = tag.end(), tag[1], tag[2].lower()
-            if skipping:
-                if name == skipping:
-                    depth += -1 if closing else 1
-                    skipping = skipping if depth else ""
-                elif name == "body":
-                    skipping = ""
-                continue
             if name in NEVER:
                 if not closing and not tag[3].endswith("/"):
-                    if name in RAW:
-                        end = re.compile(f"</{name}\\b[^>]*>", re.IGNORECASE).search(html, at)
-                        at = end.end() if end else len(html)
-                    else:
-                        skipping, depth = name, 1
+                    at = self._skipped(html, at, name, here)
                 parts.append(" ")
             elif name == "a":
                 in_link = 0 if closing else 1
-            elif name == "br":
+            elif name == "br" or name in SYMBOLS:
                 parts.append(" ")
             elif name == "body":
                 if not closing:
@@ -118,10 +167,8 @@ class Page:
             elif name in _TAG_AT:
                 end_run()
                 if closing:
-                    found = here
-                    while found > 0 and self.tags[found] != name:
-                        found = self.parents[found]
-                    here = self.parents[found] if found > 0 else here
+                    found = self._open(name, here)
+                    here = self.parents[found] if found else here
                     continue
                 own, within = CLOSES.get(name, ({"p"}, {"td", "th", "li", "div", "article", "section", "blockquote"}))
                 up = here
