@@ -2,8 +2,10 @@
 
 The rules' expressions are compiled together into one automaton that reads a
 text's bytes from the end. Wherever it says that a match of some rule begins,
-that rule's own small automaton reads forward for the longest match. A rule's
-matches are taken from left to right without overlap.
+that rule's own small automaton reads forward for the longest match. Where the
+match only announces the secret, as a key's heading does, a further expression
+takes in what follows. A rule's matches are taken from left to right without
+overlap.
 """
 
 from __future__ import annotations
@@ -24,14 +26,25 @@ SPANS = "array<struct<kind:string,start:long,stop:long>>"
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. ``group`` of the expression must have ``least`` characters; shorter matches are dropped."""
+    """A kind of secret. ``group`` of the expression must have ``least`` characters; shorter matches are dropped.
+
+    What ``rest`` matches right behind belongs to the secret too; it may use all of Python's syntax.
+    """
 
     kind: str
     pattern: str
     least: int = 1
     group: int = 0
     any_case: bool = False
+    rest: str = ""
+
 
+#: Between a key's lines: white space, also written as an escape, and marks of quoting or of joined strings.
+_BETWEEN = r"(?:[\s\"'`>#*|,;]|\\+[nrt]|\+(?=\s))++"
+#: All up to the END line; where there is none, the header lines and the lines of the key, of which the last may be short or cut off.
+KEY_LINES = (r"(?:(?!-----)[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----"
+             rf"|(?:{_BETWEEN}[A-Za-z-]+:\x20[^\r\n\\]*+)*+(?:{_BETWEEN}[A-Za-z0-9+/]{{16,}}+=*+)++"
+             rf"(?:{_BETWEEN}(?:(?:[A-Za-z0-9+/]{{4}})*(?:[A-Za-z0-9+/]{{4}}|[A-Za-z0-9+/]{{3}}=|[A-Za-z0-9+/]{{2}}==)(?![^\s\"'`\\])|[A-Za-z0-9+/]+=?\Z))?")
 
 BASE_RULES = (
     Rule("assign", "(password|passwd|secret|token|api_?key)[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 6, 2, True),
@@ -40,7 +53,7 @@ BASE_RULES = (
     Rule("hex", "[0-9a-f]{24,}", 24),
 )
 MORE_RULES = (
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=KEY_LINES),
     Rule("code_host", "gh[opsur]_[A-Za-z0-9]+", 40),
     Rule("chat_bot", "xox[abprs]-[A-Za-z0-9-]+", 20),
     Rule("web_token", "eyJ[A-Za-z0-9_-]+\\.[A-Za-z0-9_-]+\\.[A-Za-z0-9_-]+", 40),
@@ -53,6 +66,7 @@ class Scanner:
     def __init__(self, rules: tuple[Rule, ...]):
         self.rules = rules
         self.checks = [re.compile(r.pattern.encode(), re.IGNORECASE if r.any_case else 0) for r in rules]
+        self.rests = [re.compile(r.rest.encode()) for r in rules]
         self.begins = _linked(*compile_patterns([(r.pattern, r.any_case) for r in rules], True, True))
         self.longest = [_linked(*compile_patterns([(r.pattern, r.any_case)], False, False)) for r in rules]
 
@@ -71,6 +85,8 @@ class Scanner:
                     stop = free[k] = self._stop(k, data, start)
                     whole = self.checks[k].fullmatch(data, start, stop)
                     if whole and len(whole[rule.group]) >= rule.least:
+                        if rule.rest and (rest := self.rests[k].match(data, stop)):
+                            stop = free[k] = rest.end()
                         found.append((start, k, stop))
         if not text or len(text) == len(data):
             return [(a, b, self.rules[k].kind) for a, k, b in sorted(found)]
@@ -78,7 +94,7 @@ class Scanner:
         points, at, spans = 0, 0, []
         for a, k, b in sorted(found):
             points, at = points + len(data[at:a].decode("utf-8", "replace")), a
-            spans.append((points, points + b - a, self.rules[k].kind))
+            spans.append((points, points + len(data[a:b].decode("utf-8", "replace")), self.rules[k].kind))
         return spans
 
     def _stop(self, k: int, data: bytes, start: int) -> int:
@@ -116,10 +132,10 @@ def secret_spans(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
 
 
 def redacted(text: str, spans: list[tuple[int, int, str]], mark: Callable[[str], str] = "[{}]".format) -> str:
-    """The text with each span replaced by its kind; of overlapping spans the first counts."""
+    """The text with each span replaced by its kind; overlapping spans go together, under the first one's kind."""
     at, parts = 0, []
     for start, stop, kind in sorted(spans):
         if start >= at:
             parts += [text[at:start], mark(kind)]
-            at = stop
+        at = max(at, stop)
     return "".join([*parts, text[at:]])
