@@ -6,7 +6,9 @@ looks for more: it scores whole candidate spans by their own features (digit
 groups, checksum, separators, the word before) and picks the likeliest
 segmentation of a stretch, boundaries and kinds together, by dynamic
 programming over spans of bounded length. Spans it finds beside the base ones
-are added: phone numbers without a country code and national id numbers.
+are added: phone numbers without a country code and national id numbers, and
+as kinds of their own what it takes for an address or number of a base kind
+though the exact form says otherwise, such as an email address with an umlaut.
 
 The field is trained here on generated stretches of known segmentation.
 """
@@ -27,6 +29,8 @@ from chirpflow.llm.batches import small_text_batches
 SPANS = "array<struct<kind:string,start:long,stop:long>>"
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "local_phone", "national_id")
+#: What the field's own spans of the base kinds are called, so that those names stand for the exact forms alone.
+LIKELY = {k: f"likely_{k}" for k in BASE_KINDS}
 #: A span has at most so many tokens; the longest form, a card in groups, has about nine.
 LONGEST = 14
 TRAINING_STRETCHES = 900
@@ -225,19 +229,23 @@ def trained_field(stretches_seen: int = TRAINING_STRETCHES, rounds: int = 3, see
 
 
 def find_spans(text: str | None, field: SpanField) -> list[tuple[int, int, str]]:
-    """All spans in code points: the base ones, and those of further kinds that touch none of them."""
+    """All spans in code points: the base ones, those of further kinds that touch none of them, and likely ones that equal none."""
     if not text or not _MARK.search(text):
         return []
     base = base_spans(text)
     more, at = [], 0
     taken = sorted((a, b) for a, b, _ in base)
+    exact = set(taken)
     for start, stop in stretches(text):
         for a, b, kind in field.decode(text, start, stop):
             while at < len(taken) and taken[at][1] <= a:
                 at += 1
-            if kind not in BASE_KINDS and not any(x < b and a < y for x, y in taken[max(0, at - 4):at + 4]):
+            if kind in LIKELY:
+                if (a, b) not in exact:
+                    more.append((a, b, LIKELY[kind]))
+            elif not any(x < b and a < y for x, y in taken[max(0, at - 4):at + 4]):
                 more.append((a, b, kind))
-    order = {k: i for i, k in enumerate(KINDS)}
+    order = {k: i for i, k in enumerate((*KINDS, *LIKELY.values()))}
     return sorted(base + more, key=lambda s: (s[0], order[s[2]]))
 
 
