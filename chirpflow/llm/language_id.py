@@ -4,7 +4,9 @@ A text becomes lower-case letters with single spaces between words. Its runs
 of one to three characters are hashed into a fixed number of buckets, and a
 language's score is the sum of its log-probabilities over all of them. The
 log-probability matrix (buckets x languages) is broadcast; scoring is numpy
-over one text at a time, in slices, so memory does not grow with a text.
+over one text at a time, in slices, so memory does not grow with a text. With
+many languages the matrix is cut into blocks in shared storage, and workers
+hold one block at a time.
 """
 
 from __future__ import annotations
@@ -17,7 +19,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chirpflow.llm.batches import small_text_batches
+from chirpflow.llm.batches import small_text_batches, stored
+from chirpflow.llm.token_files import map_numbers, open_path
+from chirpflow.session import run_dir
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16
@@ -27,9 +31,13 @@ SLICE = 1 << 18
 SMOOTHING = 0.5
 PREDICTION = "lang string, score double"
 
-#: Training reads at most so many texts of each language, and learns the most frequent labels.
+#: N-grams whose rows of the matrix are gathered at once.
+GATHERED = 1 << 14
+
+#: Training reads about so many texts of each language.
 SAMPLE_PER_LANGUAGE = 2000
-MOST_LANGUAGES = 200
+#: Languages in a block of the matrix; a block takes a quarter of a megabyte for each.
+LANGUAGES_AT_ONCE = 200
 
 
 @cache
@@ -59,22 +67,39 @@ def ngram_buckets(text: str | None) -> Iterator[np.ndarray]:
 
 
 class LanguageModel:
-    """Languages in ascending order with their log-priors and log-probability matrix."""
+    """Languages in ascending order with their log-priors and log-probability matrix, whole or as files of its blocks."""
 
-    def __init__(self, languages: list[str], prior: np.ndarray, matrix: np.ndarray):
-        self.languages, self.prior, self.matrix = languages, prior, matrix
+    def __init__(self, languages: list[str], prior: np.ndarray, blocks: list[np.ndarray | str]):
+        self.languages, self.prior, self.blocks = languages, prior, blocks
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior; ties go to the first in order."""
-        total, seen = self.prior.copy(), False
-        if self.languages:
-            for buckets in ngram_buckets(text):
-                total += self.matrix[buckets].sum(axis=0, dtype=np.float64)
-                seen = True
-        if not seen:
-            return UNDETERMINED, 0.0
-        best = int(total.argmax())
-        return self.languages[best], float(1.0 / np.exp(total - total[best]).sum())
+        return self.predict_all([text])[0]
+
+    def predict_all(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """``predict`` for many texts, which reads each block once."""
+        # By text: the best language so far, its score, and the sum of all likelihoods over the best one's.
+        best, top, mass = [-1] * len(texts), [-np.inf] * len(texts), [0.0] * len(texts)
+        first = 0
+        for block in self.blocks:
+            matrix = map_numbers(block, "<f4").reshape(BUCKETS, -1) if isinstance(block, str) else block
+            prior = self.prior[first:first + matrix.shape[1]]
+            for i, text in enumerate(texts):
+                total, seen = prior.copy(), False
+                for buckets in ngram_buckets(text):
+                    for at in range(0, len(buckets), GATHERED):
+                        total += matrix[buckets[at:at + GATHERED]].sum(axis=0, dtype=np.float64)
+                    seen = True
+                if seen:
+                    k = int(total.argmax())
+                    own = float(np.exp(total - total[k]).sum())
+                    if total[k] > top[i]:
+                        mass[i] = own + mass[i] * float(np.exp(top[i] - total[k]))
+                        best[i], top[i] = first + k, float(total[k])
+                    else:
+                        mass[i] += own * float(np.exp(total[k] - top[i]))
+            first += matrix.shape[1]
+        return [(self.languages[k], 1.0 / m) if k >= 0 else (UNDETERMINED, 0.0) for k, m in zip(best, mass)]
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
@@ -83,37 +108,61 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
 
     Rows without a label teach nothing; without any label the model answers
     ``und`` for every text. The n-grams are counted by Spark; only the matrix
-    of buckets and languages reaches the driver.
+    of buckets and languages reaches the driver, a block at a time.
     """
-    small_text_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    small_text_batches(spark)
     rows = docs.select(docs[lang].cast("string").alias("lang"), docs[text].alias("text"),
                        F.xxhash64(docs[key]).alias("pick")).where("lang is not null")
-    shares = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n"))
-              .orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).collect()}
+    shares = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(shares)
     if not languages:
-        return LanguageModel([], np.zeros(0), np.zeros((BUCKETS, 0), np.float32))
-    share = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, per_language / shares[k]))))
-    sample = rows.where((F.pmod("pick", F.lit(1 << 20)) / float(1 << 20)) < share[F.col("lang")])
+        return LanguageModel([], np.zeros(0), [])
+    share = spark.createDataFrame([(k, min(1.0, per_language / shares[k])) for k in languages], "lang string, share double")
+    sample = rows.join(F.broadcast(share), "lang").where((F.pmod("pick", F.lit(1 << 20)) / float(1 << 20)) < F.col("share"))
+
+    def summed(sums: dict[str, np.ndarray]) -> Iterator[pd.DataFrame]:
+        for label, own in sums.items():
+            at = np.flatnonzero(own)
+            yield pd.DataFrame({"lang": label, "bucket": at, "n": own[at]})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for label, body in zip(batch["lang"], batch["text"]):
+                if label not in sums and len(sums) >= LANGUAGES_AT_ONCE:
+                    yield from summed(sums)
+                    sums = {}
                 own = sums.setdefault(label, np.zeros(BUCKETS, np.int64))
                 for buckets in ngram_buckets(body):
                     own += np.bincount(buckets, minlength=BUCKETS)
-        for label, own in sums.items():
-            at = np.flatnonzero(own)
-            yield pd.DataFrame({"lang": label, "bucket": at, "n": own[at]})
+        yield from summed(sums)
 
     counts = (sample.select("lang", "text").mapInPandas(count, "lang string, bucket long, n long")
-              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
+              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
+    prior = np.array([shares[k] for k in languages], np.float64)
+    prior = np.log(prior / prior.sum())
+    if len(languages) <= LANGUAGES_AT_ONCE:
+        return LanguageModel(languages, prior, [_log_matrix(counts, languages)])
+    counts, folder, blocks = stored(counts, "ngrams"), run_dir(spark, "languages"), []
+    files, inside = open_path(folder)
+    files.create_dir(inside, recursive=True)
+    for at in range(0, len(languages), LANGUAGES_AT_ONCE):
+        own = languages[at:at + LANGUAGES_AT_ONCE]
+        blocks.append(f"{folder}/{at}.f4")
+        with files.open_output_stream(open_path(blocks[-1])[1]) as out:
+            # Labels are in Python's order, which is not Spark's for all characters, so they are named one by one.
+            out.write(_log_matrix(counts.where(F.col("lang").isin(own)), own).astype("<f4").tobytes())
+    return LanguageModel(languages, prior, blocks)
+
+
+def _log_matrix(counts: DataFrame, languages: list[str]) -> np.ndarray:
+    """Smoothed log-probabilities of buckets by language, from rows of lang, bucket and n."""
+    found = counts.toPandas()
     matrix = np.full((BUCKETS, len(languages)), SMOOTHING)
     column = {k: i for i, k in enumerate(languages)}
-    matrix[counts["bucket"].to_numpy(np.int64), counts["lang"].map(column).to_numpy(np.int64)] += counts["n"].to_numpy()
-    prior = np.array([shares[k] for k in languages], np.float64)
-    return LanguageModel(languages, np.log(prior / prior.sum()), np.log(matrix / matrix.sum(axis=0)).astype(np.float32))
+    matrix[found["bucket"].to_numpy(np.int64), found["lang"].map(column).to_numpy(np.int64)] += found["n"].to_numpy()
+    return np.log(matrix / matrix.sum(axis=0)).astype(np.float32)
 
 
 def language_of(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column:
@@ -126,6 +175,6 @@ def language_of(docs: DataFrame, model: LanguageModel, text: str = "text") -> Co
 
     @F.pandas_udf(PREDICTION)
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(x) for x in texts], columns=["lang", "score"])
+        return pd.DataFrame(shared.value.predict_all(texts.tolist()), columns=["lang", "score"])
 
     return predict(docs[text])

@@ -63,7 +63,8 @@ def piece_encoder(tokenizer_path: str) -> PieceEncoder:
     return PieceEncoder(tokenizer_path)
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
+def open_path(path: str) -> tuple[fs.FileSystem, str]:
+    """The path's file system, and the path within it."""
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
@@ -85,11 +86,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = TaskContext.get().partitionId()
         name = f"{folder}/part-{part:05d}-{uuid.uuid4().hex[:8]}"
-        files, _ = _open(name)
+        files, _ = open_path(name)
         encoder, keys, sizes = piece_encoder(tokenizer_path), [], []
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
-        files.create_dir(_open(folder)[1], recursive=True)
-        with files.open_output_stream(_open(f"{name}.ids")[1]) as out:
+        files.create_dir(open_path(folder)[1], recursive=True)
+        with files.open_output_stream(open_path(f"{name}.ids")[1]) as out:
             for batch in batches:
                 keys.append(batch["id"].fillna(-1).to_numpy("<i8"))
                 for body in batch["text"]:
@@ -97,7 +98,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                     out.write(ids)
                     sizes.append(len(ids) // encoder.width)
         offsets = np.concatenate(([0], np.cumsum(np.array(sizes, "<i8")))).astype("<i8")
-        with files.open_output_stream(_open(f"{name}.index")[1]) as out:
+        with files.open_output_stream(open_path(f"{name}.index")[1]) as out:
             out.write(np.concatenate([*keys, offsets]).astype("<i8").tobytes())
         yield pd.DataFrame([(part, f"{name}.ids", f"{name}.index", encoder.width, len(sizes), int(offsets[-1]))],
                            columns=["part", "ids_path", "index_path", "width", "n_docs", "n_ids"])
@@ -111,9 +112,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     return spark.read.parquet(f"{folder}/parts.parquet")
 
 
-def _mapped(path: str, kind: str) -> np.ndarray:
+def map_numbers(path: str, kind: str) -> np.ndarray:
     """The file's numbers: mapped where the file system allows it, else read."""
-    files, inside = _open(path)
+    files, inside = open_path(path)
     if not files.get_file_info(inside).size:
         return np.zeros(0, kind)
     if isinstance(files, fs.LocalFileSystem):
@@ -133,7 +134,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for p in batch.itertuples():
-                index, ids = _mapped(p.index_path, "<i8"), _mapped(p.ids_path, f"<u{p.width}")
+                index, ids = map_numbers(p.index_path, "<i8"), map_numbers(p.ids_path, f"<u{p.width}")
                 keys, offsets = index[:p.n_docs], index[p.n_docs:]
                 for at in range(0, p.n_docs, 5000):
                     own = offsets[at:at + 5001].tolist()

@@ -51,3 +51,25 @@ def test_extra_columns_with_the_same_names_stay(documents, name):
     docs = documents(["the cat"]).withColumn(name, F.lit("mine"))
     model = language_id.train(docs)
     assert docs.select("*", language_id.language_of(docs, model).alias("found")).first()[name] == "mine"
+
+
+def test_every_label_is_learned(documents):
+    """More labels than a block of the matrix holds, each with a word of its own; the rarest come last."""
+    word = lambda i: "".join(chr(97 + i // 15 ** k % 15 + 3 * k) * 2 for k in range(3)) * 3
+    n = language_id.LANGUAGES_AT_ONCE + 30
+    docs = documents([(3 * i + j, word(i), f"l{i:03}", "s") for i in range(n) for j in range(1 if i >= n - 30 else 2)] + [(-1, "12", None, "s")])
+    model = language_id.train(docs)
+    assert len(model.languages) == n
+    found = docs.select("doc_id", "lang", language_id.language_of(docs, model).alias("found")).collect()
+    assert all(r.found.lang == (r.lang or "und") for r in found)
+
+
+def test_blocks_give_the_same_answers(documents, monkeypatch):
+    texts = ["the cat and the dog", "der hund und die katze", "le chat et le chien", "il gatto e il cane", "el gato y el perro"]
+    docs = documents([(i, t, f"l{i}", "s") for i, t in enumerate(texts)])
+    whole = language_id.train(docs).predict_all([*texts, "cat", "e", None])
+    monkeypatch.setattr(language_id, "LANGUAGES_AT_ONCE", 2)
+    model = language_id.train(docs)
+    assert len(model.blocks) == 3
+    for (lang, score), (want, its_score) in zip(model.predict_all([*texts, "cat", "e", None]), whole, strict=True):
+        assert lang == want and abs(score - its_score) < 1e-9
