@@ -16,10 +16,20 @@ from chirpflow.session import run_dir
 from chirpflow.sources.tables import read_table
 
 
+#: Languages that the corpus is to hold, such as {"en", "de"}; None wants every language that the documents' labels name.
+WANTED_LANGUAGES: set[str] | None = None
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go."""
-    model = language_id.train(docs)
-    return docs.where(language_id.language_of(docs, model)["lang"] != language_id.UNDETERMINED)
+    """Documents whose text is in a wanted language, whatever their label says; a missing label is filled in.
+
+    Texts without any letter are in no language and go.
+    """
+    found = docs.withColumn("_found", language_id.language_of(docs, language_id.train(docs))["lang"])
+    wanted = F.col("_found") != language_id.UNDETERMINED
+    if WANTED_LANGUAGES is not None:
+        wanted &= F.col("_found").isin(*WANTED_LANGUAGES)
+    return found.where(wanted).withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
