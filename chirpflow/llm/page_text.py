@@ -50,8 +50,10 @@ _TAG_AT = {t: i for i, t in enumerate(BLOCKS)}
 _HINT_AT = {h: i + len(BLOCKS) for i, h in enumerate(HINTS)}
 _NUMBERS = len(BLOCKS) + len(HINTS)
 WIDTH = _NUMBERS + 13
-_TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>")
-_TAG_OR_COMMENT = re.compile(r"<!--(?:(?!-->)[\s\S])*|" + _TAG.pattern)
+#: A tag: quotes count right after an equals sign alone, so a stray one hides nothing.
+_TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)>")
+#: A tag that ends at the next bracket, whatever its quotes.
+_PLAIN_TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*+)([^>]*+)>")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -66,11 +68,41 @@ class Page:
         #: Skipped elements without an end, by where their opening tag stops; and by name, from where on it has no end tag.
         self._unclosed: set[int] = set()
         self._endless: dict[str, int] = {}
+        self._tag, self._last_end = _TAG, html.rfind(">")
         self._read(html)
 
+    def _tag_at(self, html: str, start: int) -> re.Match | None:
+        """The tag that begins at ``start``, if one does.
+
+        Where quotes leave a tag without an end, they no longer count from
+        there on. Each character is thus looked at a few times at most,
+        however many tags lack their end.
+        """
+        if start > self._last_end or not html[start + 1:start + 3].lstrip("/")[:1].isalpha():
+            return None
+        found = self._tag.match(html, start)
+        if not found and self._tag is _TAG and _PLAIN_TAG.match(html, start):
+            self._tag = _PLAIN_TAG
+            found = self._tag.match(html, start)
+        return found
+
+    def _next_tag(self, html: str, at: int) -> re.Match | None:
+        """The first tag from ``at`` on, outside comments."""
+        while 0 <= (at := html.find("<", at)) <= self._last_end:
+            if html.startswith("<!--", at):
+                stop = html.find("-->", at + 4)
+                if stop < 0:
+                    return None
+                at = stop + 3
+            elif tag := self._tag_at(html, at):
+                return tag
+            else:
+                at += 1
+        return None
+
     def _raw_end(self, html: str, at: int, name: str) -> int:
         """Where the next end tag of the name stops, or -1."""
-        end = None if at >= self._endless.get(name, len(html)) else re.compile(f"</{name}\\b[^>]*>", re.IGNORECASE).search(html, at)
+        end = None if at >= self._endless.get(name, len(html)) else re.compile(f"</{name}\\b[^>]*+>", re.IGNORECASE).search(html, at, self._last_end + 1)
         if not end:
             self._endless[name] = min(at, self._endless.get(name, at))
         return end.end() if end else -1
@@ -88,10 +120,8 @@ class Page:
                 return end if end >= 0 else len(html)
             self._unclosed.add(at)
         known, next_block, inside, starts = at in self._unclosed, -1, Counter(), [at]
-        while tag := _TAG_OR_COMMENT.search(html, at):
+        while tag := self._next_tag(html, at):
             at = tag.end()
-            if not tag[2]:
-                continue
             closing, other = tag[1], tag[2].lower()
             if other == name:
                 if not closing:
@@ -143,7 +173,7 @@ class Page:
                 stop = html.find("-->", start + 4)
                 at = stop + 3 if stop >= 0 else len(html)
                 continue
-            tag = _TAG.match(html, start)
+            tag = self._tag_at(html, start)
             if not tag:
                 if html[start + 1:start + 2] in ("!", "?", "/"):
                     stop = html.find(">", start)
