@@ -67,7 +67,7 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
         if at < m.start():
             found.append((at, 0, m.end()))
             free = m.end()
-    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(n := p.lstrip("0")) < 4 and int(n or 0) <= 255 for p in m[0].split("."))]
     found += [(m.start(), 2, m.end()) for m in _CARD.finditer(text) if 14 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     found += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
     return [(a, b, BASE_KINDS[k]) for a, k, b in sorted(found)]
@@ -113,50 +113,66 @@ class SpanField:
     def __init__(self):
         self.weights: dict[str, list[float]] = {}
 
-    def candidates(self, text: str, start: int, stop: int) -> tuple[list[tuple[int, int]], list[list[tuple[int, list[str], list[float]]]]]:
-        """The stretch's tokens, and by last token the spans that may end there: first token, features and scores by kind."""
-        tokens = [m.span() for m in _TOKEN.finditer(text, start, stop)]
-        marked = [text[a].isdecimal() or text[a] == "@" for a, _ in tokens]
-        ending: list[list] = [[] for _ in tokens]
-        for j in range(len(tokens)):
-            if not text[tokens[j][0]].isalnum():
-                continue
-            seen = False
-            for i in range(j, max(-1, j - LONGEST), -1):
-                seen = seen or marked[i]
-                if seen and (text[tokens[i][0]].isalnum() or text[tokens[i][0]] in "+("):
-                    features = span_features(text, tokens[i][0], tokens[j][1])
-                    scores = [0.0] * len(KINDS)
-                    for f in features:
-                        if (own := self.weights.get(f)) is not None:
-                            scores = [a + b for a, b in zip(scores, own)]
-                    ending[j].append((i, features, scores))
-        return tokens, ending
+    def spans_ending(self, text: str, tokens: list[tuple[int, int]], j: int) -> list[tuple[int, list[str], list[float]]]:
+        """The spans that may end with token ``j``: first token, features and scores by kind.
+
+        A span holds a digit or at-sign, and letters only beside an at-sign.
+        """
+        first, (at, end) = max(0, j - LONGEST + 1), tokens[j]
+        if not text[at].isalnum() or text[at].isalpha() and "@" not in text[tokens[first][0]:at]:
+            return []
+        found, digits, sign, letters = [], False, False, False
+        for i in range(j, first - 1, -1):
+            c = text[tokens[i][0]]
+            digits, sign, letters = digits or c.isdecimal(), sign or c == "@", letters or c.isalpha()
+            if (sign or digits and not letters) and (c.isalnum() or c in "+("):
+                features = span_features(text, tokens[i][0], end)
+                scores = [0.0] * len(KINDS)
+                for f in features:
+                    if (own := self.weights.get(f)) is not None:
+                        scores = [a + b for a, b in zip(scores, own)]
+                found.append((i, features, scores))
+        return found
 
     def decode(self, text: str, start: int, stop: int) -> list[tuple[int, int, str]]:
-        """The likeliest segmentation's spans."""
-        tokens, ending = self.candidates(text, start, stop)
-        best, back = [0.0], []
-        for j, spans in enumerate(ending):
-            top, how = best[j], None
-            for i, _, scores in spans:
+        """The likeliest segmentation's spans.
+
+        Where no span ended for as many tokens as the longest span has, all
+        later choices leave what lies before as it is; it is settled there
+        and forgotten, so a long stretch takes no more memory than its spans.
+        """
+        found, tokens, best, back, quiet = [], [], [0.0], [], 0
+
+        def settle(j: int) -> None:
+            own = []
+            while j:
+                if (how := back[j - 1]) is None:
+                    j -= 1
+                else:
+                    own.append((tokens[how[0]][0], tokens[j - 1][1], KINDS[how[1]]))
+                    j = how[0]
+            found.extend(reversed(own))
+
+        for token in _TOKEN.finditer(text, start, stop):
+            tokens.append(token.span())
+            top, how = best[-1], None
+            for i, _, scores in self.spans_ending(text, tokens, len(tokens) - 1):
                 k = max(range(len(KINDS)), key=scores.__getitem__)
                 if best[i] + scores[k] > top:
                     top, how = best[i] + scores[k], (i, k)
             best.append(top)
             back.append(how)
-        found, j = [], len(tokens)
-        while j:
-            if (how := back[j - 1]) is None:
-                j -= 1
-            else:
-                found.append((tokens[how[0]][0], tokens[j - 1][1], KINDS[how[1]]))
-                j = how[0]
-        return found[::-1]
+            quiet = 0 if how else quiet + 1
+            if quiet >= LONGEST and len(tokens) > 50 * LONGEST:
+                settle(len(tokens) - LONGEST)
+                tokens, best, back = tokens[-LONGEST:], best[-LONGEST - 1:], back[-LONGEST:]
+        settle(len(tokens))
+        return found
 
     def learn(self, text: str, start: int, stop: int, truth: set[tuple[int, int, str]], rate: float) -> None:
         """One step up the likelihood of the true segmentation among all."""
-        tokens, ending = self.candidates(text, start, stop)
+        tokens = [m.span() for m in _TOKEN.finditer(text, start, stop)]
+        ending = [self.spans_ending(text, tokens, j) for j in range(len(tokens))]
         ahead = [0.0]
         for j, spans in enumerate(ending):
             ahead.append(_log_sum([ahead[j], *(ahead[i] + s for i, _, scores in spans for s in scores)]))
