@@ -12,6 +12,7 @@ from chirpflow.llm import (
     mixing,
     page_text,
     personal_data,
+    repeats,
     secret_scan,
     sharding,
     simhash,
@@ -123,3 +124,14 @@ def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's main text and its length in code points."""
     pages = read_table(spark, tables_dir, "pages")
     return pages.select("page_id", "url", page_text.text_of(pages).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Every document's runs of repeated words: how many, the strongest, and digests of them all and of the text cut to one round of each."""
+    found = docs.select("doc_id", repeats.runs_of(docs).alias("found")).select("doc_id", "found.*")
+    written = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    top = found.select("*", repeats.strongest(F.col("runs")).alias("top"))
+    return top.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+                      F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+                      F.sha2(F.when(F.size("runs") > 0, F.concat(written, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+                      F.sha2("collapsed", 256).alias("collapsed_sha256"))
