@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chirpflow.llm import (
     decontamination,
     exact_dedup,
+    importance,
     language_id,
     mixing,
     page_text,
@@ -17,6 +18,7 @@ from chirpflow.llm import (
     sharding,
     simhash,
     token_files,
+    web_archives,
 )
 from chirpflow.session import run_dir
 from chirpflow.sources.tables import read_table, read_table_stream
@@ -135,3 +137,18 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
                       F.expr("1000 * top.length div top.period").alias("exponent_milli"),
                       F.sha2(F.when(F.size("runs") > 0, F.concat(written, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
                       F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def importance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and its rank among the quarter drawn by it."""
+    return importance.resample(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def web_archives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages as web archives that keep each payload once, and what reading them back gives by page."""
+    fetched, kept = run_dir(spark, "fetched"), run_dir(spark, "archives")
+    web_archives.write_responses(read_table(spark, tables_dir, "pages"), fetched)
+    web_archives.deduplicate(spark, fetched, kept, "long")
+    found = web_archives.read_records(spark, kept)
+    return found.select(F.col("key").cast("long").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"), "record_type",
+                        F.col("refers_to").cast("long").alias("refers_to"))
