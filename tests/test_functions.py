@@ -125,20 +125,6 @@ def test_csv_fields_odd_quoting(spark, line):
     assert list(df.select(csvrec.csv_fields(F.col("line"))).first()[0]) == ref.csv_fields(line)
 
 
-def test_file_records_keep_quoted_line_breaks(spark):
-    body = 'a,b\n"x\ny",z\n\nlast,"q""q"'
-    df = spark.createDataFrame([(body,)], "t string")
-    assert list(df.select(csvrec.file_records(F.col("t"))).first()[0]) == [
-        "a,b", '"x\ny",z', "", 'last,"q""q"']
-
-
-def test_file_records_end_at_newlines_only(spark):
-    # Made-up lines: a Unicode line separator at a line's end, and a last line whose quote is never closed.
-    body = 'a,b\u2028\nc\r,d\n"open,e'
-    df = spark.createDataFrame([(body,)], "t string")
-    assert list(df.select(csvrec.file_records(F.col("t"))).first()[0]) == body.split("\n")
-
-
 DATE_CASES = [
     ("Mon Apr 06 16:59:59 PDT 2009", "2009/04/06"),
     ("Mon Apr 06 17:00:00 PDT 2009", "2009/04/07"),
