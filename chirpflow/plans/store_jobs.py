@@ -7,16 +7,20 @@ restate each job in plain SQL over the same tables; the tests compare both.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.operators import analytics as A
+from chirpflow.operators import ranges as R
 from chirpflow.operators import serving, sketches
 from chirpflow.operators.ingest import migrate_store
 from chirpflow.plans.sql_common import POSTS_DATED_CTE
 from chirpflow.session import run_dir, use_utc
 from chirpflow.sources.store import read_current, replace_table, staged
 from chirpflow.sources.tables import read_table, spread
+from chirpflow.streaming.live import distinct_users_stream
 
 DEFAULT_USER = "relay_newsdesk"
 TOP_K = 20
@@ -321,3 +325,38 @@ SELECT doc_id, id, date, "user", text, producedTweetTime FROM (
   SELECT *, row_number() OVER (PARTITION BY id, date, "user", text ORDER BY producedTweetTime, doc_id) AS copy FROM post_store)
 WHERE copy = 1 OR id IS NULL
 """
+
+
+def _ranges(spark: SparkSession, days: DataFrame, ranges: Sequence[tuple[str, str]] | None) -> DataFrame:
+    """The given ranges of days (yyyy/MM/dd, both ends included), by default the 7 and the 30 days that end with each of ``days``."""
+    if ranges is None:
+        return R.trailing_ranges(days)
+    given = spark.createDataFrame(list(ranges), "a string, b string")
+    return given.select(R.day_number(F.col("a")).alias("first"), R.day_number(F.col("b")).alias("last")).where("first <= last")
+
+
+def range_top_users_job(spark: SparkSession, tables_dir: str, ranges: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+    """The 20 most active accounts of any ranges of days, from counts stored once."""
+    stretches = staged(R.stretch_counts(_dated_posts(spark, tables_dir)), "stretch_counts")
+    days = stretches.where("level = 0").select(R.day_name(F.col("stretch")).alias("day")).distinct()
+    return R.range_top_users(_ranges(spark, days, ranges), stretches, TOP_K)
+
+
+RANGE_TOP_USERS_SQL = f"""
+WITH {POSTS_DATED_CTE}, daily AS (
+  SELECT CAST(created_at AS DATE) AS d, "user", count(*) AS n FROM posts_dated WHERE created_at IS NOT NULL GROUP BY ALL
+), spans AS (
+  SELECT DISTINCT d - len + 1 AS a, d AS b FROM daily, (VALUES (7), (30)) lengths(len)
+), counts AS (
+  SELECT a, b, "user", CAST(sum(n) AS BIGINT) AS tweet_count FROM spans JOIN daily ON d BETWEEN a AND b GROUP BY ALL
+)
+SELECT strftime(a, '%Y/%m/%d') AS first_day, strftime(b, '%Y/%m/%d') AS last_day,
+       CAST(row_number() OVER (PARTITION BY a, b ORDER BY tweet_count DESC, "user") AS INTEGER) AS rank, "user", tweet_count
+FROM counts QUALIFY rank <= 20
+"""
+
+
+def range_distinct_users_job(spark: SparkSession, tables_dir: str, ranges: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+    """How many accounts posted in any ranges of days, within 5%, from one sketch stored per day."""
+    daily = staged(distinct_users_stream(_dated_posts(spark, tables_dir)), "daily_sketches")
+    return R.range_distinct_users(_ranges(spark, daily.select("day"), ranges), daily)

@@ -11,6 +11,8 @@ folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,18 @@ from chirpflow.operators.topk import top_k
 from chirpflow.plans import archive_jobs as AJ
 from chirpflow.plans import dashboard_jobs as DJ
 from chirpflow.plans import store_jobs as SJ
+from chirpflow.plans.sql_common import POSTS_DATED_CTE
 from chirpflow.session import run_dir, use_utc
 from chirpflow.sources import topic
 from chirpflow.sources.tables import read_table, read_table_stream
+from chirpflow.streaming import activity as A
 from chirpflow.streaming import dashboard as R
 from chirpflow.streaming import ingest as S
 from chirpflow.streaming import live as L
+from chirpflow.streaming import waits as W
 
 NOW = S.AVAILABLE_NOW
+TRENDS_AT = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,10 +54,10 @@ def _narrow_topic(spark: SparkSession, tables_dir: str) -> int | None:
 
 
 def run_ingest(spark: SparkSession, messages: DataFrame, base: str,
-               parallelism: int | None = None) -> DataFrame:
+               parallelism: int | None = None, once: bool = False) -> DataFrame:
     """Drain ``messages`` into the ingest table under ``base``; returns the stored posts."""
     query = S.start_ingest(messages, f"{base}/table", f"{base}/checkpoint", trigger=NOW,
-                           parallelism=parallelism)
+                           parallelism=parallelism, once=once)
     S.await_idle(query)
     return S.stored_posts(spark, f"{base}/table")
 
@@ -61,6 +67,12 @@ def topic_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                       _narrow_topic(spark, tables_dir))
 
 
+def live_ingest_once_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the topic so that a post delivered again, in whatever partition and however late, is stored once."""
+    L.use_rocksdb_state(spark)
+    return run_ingest(spark, _topic_stream(spark, tables_dir), run_dir(spark, "live_ingest_once"), _narrow_topic(spark, tables_dir), once=True)
+
+
 def topic_ingest_compat_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "topic_ingest_compat")
     query = S.start_compat_ingest(_topic_stream(spark, tables_dir), f"{base}/table",
@@ -220,6 +232,31 @@ def dashboard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "refresh", "kind", "rank", "user", "day", "tweet_count", "share", "label")
 
 
+def live_post_to_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each stored post waited for the next dashboard lookup of its account; null while it still waits."""
+    base = run_dir(spark, "live_post_to_lookup")
+    events = W.posts_and_lookups(_store_stream(spark, tables_dir), read_table_stream(spark, tables_dir, "dashboard_hits"))
+    S.await_idle(W.start_waits(events, base, f"{base}/checkpoint", trigger=NOW))
+    waited = F.floor((F.unix_micros("next_lookup") - F.unix_micros("stored_at")) / 1000)
+    return W.read_waits(spark, base).select("doc_id", "user", "stored_at", "next_lookup", waited.cast("bigint").alias("wait_ms"))
+
+
+def live_posting_sessions_job(spark: SparkSession, tables_dir: str, pause: dt.timedelta = A.PAUSE) -> DataFrame:
+    """Each account's runs of posts without a longer pause; late posts extend and join them."""
+    base = run_dir(spark, "live_posting_sessions")
+    pieces = A.burst_pieces_stream(_store_stream(spark, tables_dir), pause)
+    S.await_idle(L.start_changes(pieces, f"{base}/pieces", f"{base}/checkpoint", ["user", "slot"], trigger=NOW))
+    return A.posting_sessions(L.read_keyed(spark, f"{base}/pieces", ["user", "slot"]), pause)
+
+
+def trending_users_job(spark: SparkSession, tables_dir: str, now: dt.datetime = TRENDS_AT, half_life: dt.timedelta = A.HALF_LIFE) -> DataFrame:
+    """The 20 accounts with the most recent activity, each post counting half as much for every half-life since."""
+    base = run_dir(spark, "trending_users")
+    hourly = A.hourly_scores_stream(_store_stream(spark, tables_dir), half_life)
+    S.await_idle(L.start_changes(hourly, f"{base}/hours", f"{base}/checkpoint", ["user", "hour"], trigger=NOW))
+    return A.trending_users(L.read_keyed(spark, f"{base}/hours", ["user", "hour"]), now, half_life)
+
+
 # Once all input is processed, each live result equals a batch answer.
 LIVE_TOP_USERS_SQL = SJ.TOP_USERS_SQL
 LIVE_TOP_USER_SHARE_SQL = SJ.TOP_USER_SHARE_SQL
@@ -233,3 +270,30 @@ SELECT h.requested_at, h.session_id, h."user", coalesce(CAST(c.json AS VARCHAR),
 FROM dashboard_hits h LEFT JOIN ({SJ.TIMELINE_CACHE_SQL}) c ON c."user" = h."user" AND h."user" <> ''
 WHERE h.route = '/tweet_distribution'
 """
+
+LIVE_POST_TO_LOOKUP_SQL = """
+WITH posts AS (SELECT doc_id, "user", make_timestamp(producedTweetTime * 1000) AS stored_at FROM post_store),
+     lookups AS (SELECT DISTINCT "user", CAST(requested_at AS TIMESTAMP) AS next_lookup FROM dashboard_hits
+                 WHERE route = '/tweet_distribution' AND "user" <> '')
+SELECT p.doc_id, p."user", p.stored_at, l.next_lookup,
+       CAST(floor((epoch_us(l.next_lookup) - epoch_us(p.stored_at)) / 1000) AS BIGINT) AS wait_ms
+FROM posts p ASOF LEFT JOIN lookups l ON p."user" = l."user" AND p.stored_at <= l.next_lookup
+"""
+
+LIVE_POSTING_SESSIONS_SQL = f"""
+WITH {POSTS_DATED_CTE}, marked AS (
+  SELECT "user", created_at, coalesce(created_at - lag(created_at) OVER w > INTERVAL 30 MINUTE, true) AS starts
+  FROM posts_dated WHERE created_at IS NOT NULL WINDOW w AS (PARTITION BY "user" ORDER BY created_at)
+), numbered AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY "user" ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT "user", min(created_at) AS first_post, max(created_at) AS last_post, count(*) AS posts FROM numbered GROUP BY "user", session
+"""
+
+TRENDING_USERS_SQL = f"""
+WITH {POSTS_DATED_CTE}, scores AS (
+  SELECT "user", sum(power(0.5, epoch(TIMESTAMP '2025-06-01' - created_at) / 86400)) AS score
+  FROM posts_dated WHERE created_at <= TIMESTAMP '2025-06-01' GROUP BY "user"
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, "user") AS INTEGER) AS rank, "user", score FROM scores ORDER BY rank LIMIT 20
+"""

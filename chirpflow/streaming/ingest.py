@@ -87,19 +87,33 @@ def pace_options(fmt: str, cap: int) -> dict:
     return {"maxFilesPerTrigger": 1}
 
 
+def once_each(rows: DataFrame) -> DataFrame:
+    """The rows of ``ingest_rows`` with each post once, however often and late it is delivered again.
+
+    Posts are the same if they have an id and agree in all of id, date, user
+    and text. Streaming state keeps a digest of every post, for ever. Rejects
+    and posts without an id are all kept, as nothing proves them repeats.
+    """
+    # Each part's length keeps its end apart from the next part's start.
+    content = F.sha2(F.concat_ws(":", "id", F.length("date"), "date", F.length("user"), "user", "text"), 256)
+    same = F.when((F.col("outcome") == POST) & F.col("id").isNotNull(), content).otherwise(F.concat_ws(":", *I.POSITION))
+    return rows.withColumn("delivery", same).dropDuplicates(["delivery"]).drop("delivery")
+
+
 def start_ingest(messages: DataFrame, table: str, checkpoint: str,
                  trigger: str = INGEST_TRIGGER, query_name: str | None = None,
-                 parallelism: int | None = None) -> StreamingQuery:
+                 parallelism: int | None = None, once: bool = False) -> StreamingQuery:
     """Start the ingest of a stream of topic messages into the table at ``table``.
 
     ``parallelism`` deals each micro-batch round-robin over that many tasks
     before parsing; use it for a narrow source (few topic partitions or
     files). With Kafka, the source's ``minPartitions`` option does the same
-    without a shuffle.
+    without a shuffle. With ``once``, posts that are delivered again are left out.
     """
     if parallelism:
         messages = messages.repartition(parallelism)
-    writer = (ingest_rows(messages).writeStream
+    rows = ingest_rows(messages)
+    writer = ((once_each(rows) if once else rows).writeStream
               .format("parquet")
               .partitionBy("outcome")
               .option("checkpointLocation", checkpoint)

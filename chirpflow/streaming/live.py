@@ -44,8 +44,9 @@ def use_rocksdb_state(spark: SparkSession) -> None:
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-def _start(agg: DataFrame, mode: str, on_batch: Callable[[DataFrame, int], None],
-           checkpoint: str, trigger: str) -> StreamingQuery:
+def start_publishing(agg: DataFrame, mode: str, on_batch: Callable[[DataFrame, int], None],
+                     checkpoint: str, trigger: str) -> StreamingQuery:
+    """Hand every micro-batch that has rows to ``on_batch``, which publishes them."""
     def guarded(batch: DataFrame, batch_id: int) -> None:
         # Micro-batches that changed nothing publish nothing. Kept while it is
         # looked at and written, so that the state behind it is updated once.
@@ -72,7 +73,7 @@ def start_snapshots(agg: DataFrame, root: str, checkpoint: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         retention.add(store.replace_table(shape(batch).repartition(1), root, sequence=batch_id))
 
-    return _start(agg, "complete", publish, checkpoint, trigger)
+    return start_publishing(agg, "complete", publish, checkpoint, trigger)
 
 
 def start_changes(agg: DataFrame, root: str, checkpoint: str, keys: Sequence[str],
@@ -92,7 +93,7 @@ def start_changes(agg: DataFrame, root: str, checkpoint: str, keys: Sequence[str
         if (batch_id + 1) % compact_every == 0:
             bases.add(store.log_compact(read_keyed(spark, root, keys), root, batch_id))
 
-    return _start(agg, "update", publish, checkpoint, trigger)
+    return start_publishing(agg, "update", publish, checkpoint, trigger)
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +149,7 @@ def start_top_users(counts: DataFrame, root: str, checkpoint: str, k: int = 20,
                 .cast("double"))
         retention.add(store.replace_table(best.coalesce(1), root, sequence=batch_id))
 
-    return _start(counts, "update", publish, checkpoint, trigger)
+    return start_publishing(counts, "update", publish, checkpoint, trigger)
 
 
 def user_counts_stream(posts: DataFrame) -> DataFrame:

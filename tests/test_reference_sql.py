@@ -22,6 +22,10 @@ CASES = [
     (L.live_daily_counts_job, L.LIVE_DAILY_COUNTS_SQL),
     (L.live_user_totals_job, L.LIVE_USER_TOTALS_SQL),
     (L.live_lookup_totals_job, L.LIVE_LOOKUP_TOTALS_SQL),
+    (L.live_post_to_lookup_job, L.LIVE_POST_TO_LOOKUP_SQL),
+    (L.live_posting_sessions_job, L.LIVE_POSTING_SESSIONS_SQL),
+    (L.trending_users_job, L.TRENDING_USERS_SQL),
+    (S.range_top_users_job, S.RANGE_TOP_USERS_SQL),
     (R.archive_rejects_job, R.ARCHIVE_REJECTS_SQL),
 ]
 
