@@ -224,12 +224,11 @@ def archive_to_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh top users, shares and every opened page's timeline and total per trigger."""
-    use_utc(spark)
     base = run_dir(spark, "dashboard_refresh")
+    posts = _store_stream(spark, tables_dir)
     hits = read_table_stream(spark, tables_dir, "dashboard_hits")
-    S.await_idle(R.start_refresh(hits, lambda: read_table(spark, tables_dir, "post_store"), f"{base}/refreshes", f"{base}/checkpoint", trigger=NOW))
-    return R.read_refreshes(spark, f"{base}/refreshes").select(
-        "refresh", "kind", "rank", "user", "day", "tweet_count", "share", "label")
+    S.await_idle(R.start_refresh(hits, base, f"{base}/refreshes", f"{base}/checkpoint", lambda: R.start_tables(posts, base, trigger=NOW), trigger=NOW))
+    return R.read_refreshes(spark, f"{base}/refreshes").select("refresh", *R.REFRESH_COLUMNS)
 
 
 def live_post_to_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,20 +78,22 @@ def start_snapshots(agg: DataFrame, root: str, checkpoint: str,
 
 def start_changes(agg: DataFrame, root: str, checkpoint: str, keys: Sequence[str],
                   shape: Callable[[DataFrame], DataFrame] = lambda d: d,
-                  trigger: str = LIVE_TRIGGER, compact_every: int = 100) -> StreamingQuery:
+                  trigger: str = LIVE_TRIGGER, compact_every: int = 100,
+                  layout: Callable[[DataFrame], DataFrame] = lambda d: d) -> StreamingQuery:
     """Publish the rows an update-mode aggregation changed, one log batch per micro-batch.
 
     Every ``compact_every`` micro-batches the log is merged into a new base,
-    so a read never touches more than that many batch folders.
+    so a read never touches more than that many batch folders. ``layout`` puts
+    the rows of batches and bases in the order they are stored in.
     """
     spark = agg.sparkSession
     batches = store.Retention(spark, keep=compact_every * 2)
     bases = store.Retention(spark, keep=2)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batches.add(store.log_append(shape(batch), root, batch_id))
+        batches.add(store.log_append(layout(shape(batch)), root, batch_id))
         if (batch_id + 1) % compact_every == 0:
-            bases.add(store.log_compact(read_keyed(spark, root, keys), root, batch_id))
+            bases.add(store.log_compact(layout(read_keyed(spark, root, keys)), root, batch_id))
 
     return start_publishing(agg, "update", publish, checkpoint, trigger)
 

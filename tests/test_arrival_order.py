@@ -13,6 +13,7 @@ from chirpflow.operators import ranges as R
 from chirpflow.session import run_dir
 from chirpflow.sources.tables import read_table_stream
 from chirpflow.streaming import activity as A
+from chirpflow.streaming import dashboard as D
 from chirpflow.streaming import ingest as S
 from chirpflow.streaming import live as L
 from chirpflow.streaming import waits as W
@@ -135,3 +136,23 @@ def test_any_range_of_days(spark):
         assert len(got) == len(top) and {tuple(r) for r in got} == top
     got = R.range_distinct_users(ranges, L.distinct_users_stream(posts)).collect()
     assert {(r.first_day, r.last_day): round(r.users_est) for r in got} == distinct
+
+
+def test_each_refresh_shows_the_posts_stored_before_it(spark):
+    rng, base = random.Random(8), run_dir(spark, "refresh-test")
+    posts, _ = made_up(rng, 150)
+    asked = [["hot", "é", "nobody"], ["Ann", ""], ["hot", None]]
+    for n, names in enumerate(asked):
+        arrive(spark, rng, base, "post_store", posts[n::3], POSTS, 2)
+        arrive(spark, rng, base, "dashboard_hits", [(START, "s", "/tweet_distribution", name) for name in names * 2], HITS, 1)
+        stream = read_table_stream(spark, base, "post_store")
+        S.await_idle(D.start_refresh(read_table_stream(spark, base, "dashboard_hits"), base, f"{base}/out", f"{base}/checkpoint",
+                                     lambda: D.start_tables(stream, base, 3, S.AVAILABLE_NOW), S.AVAILABLE_NOW))
+        stored = [p for m in range(n + 1) for p in posts[m::3]]
+        rows = [r for r in D.read_refreshes(spark, f"{base}/out").collect() if r.refresh == n]
+        totals = Counter(user for _, user, _, _ in stored)
+        best = sorted(totals.items(), key=lambda x: (-x[1], x[0].encode()))[:3]
+        assert [(r.user, r.tweet_count) for r in sorted((r for r in rows if r.kind == "top_user"), key=lambda r: r.rank)] == best
+        days = Counter((user, None if date == "junk" else date[:10].replace("-", "/")) for _, user, date, _ in stored if user and user in names)
+        assert {(r.user, r.day): r.tweet_count for r in rows if r.kind == "timeline"} == days
+        assert {r.user: r.tweet_count for r in rows if r.kind == "total"} == {x: totals[x] if x else 0 for x in names if x is not None}
