@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.operators import analytics as A
 from chirpflow.operators import ranges as R
-from chirpflow.operators import serving, sketches
+from chirpflow.operators import serving, shifts, sketches
 from chirpflow.operators.ingest import migrate_store
 from chirpflow.plans.sql_common import POSTS_DATED_CTE
 from chirpflow.session import run_dir, use_utc
@@ -360,3 +360,8 @@ def range_distinct_users_job(spark: SparkSession, tables_dir: str, ranges: Seque
     """How many accounts posted in any ranges of days, within 5%, from one sketch stored per day."""
     daily = staged(distinct_users_stream(_dated_posts(spark, tables_dir)), "daily_sketches")
     return R.range_distinct_users(_ranges(spark, daily.select("day"), ranges), daily)
+
+
+def activity_shifts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which an account went quiet, took off or otherwise changed its level of posting for good."""
+    return shifts.activity_shifts(_dated_posts(spark, tables_dir))
