@@ -28,3 +28,11 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = run_dir(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def free_name(frame: DataFrame, name: str) -> str:
+    """The name, with underscores after it until the frame has no such column; names count as equal in any case."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

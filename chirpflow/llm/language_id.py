@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpflow.llm.batches import small_text_batches, stored
-from chirpflow.llm.token_files import map_numbers, open_path
+from chirpflow.llm.shared_files import open_storage, whole_path
+from chirpflow.llm.token_files import map_numbers
 from chirpflow.session import run_dir
 
 UNDETERMINED = "und"
@@ -144,13 +145,13 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     prior = np.log(prior / prior.sum())
     if len(languages) <= LANGUAGES_AT_ONCE:
         return LanguageModel(languages, prior, [_log_matrix(counts, languages)])
-    counts, folder, blocks = stored(counts, "ngrams"), run_dir(spark, "languages"), []
-    files, inside = open_path(folder)
+    counts, folder, blocks = stored(counts, "ngrams"), whole_path(spark, run_dir(spark, "languages")), []
+    files, inside = open_storage(folder)
     files.create_dir(inside, recursive=True)
     for at in range(0, len(languages), LANGUAGES_AT_ONCE):
         own = languages[at:at + LANGUAGES_AT_ONCE]
         blocks.append(f"{folder}/{at}.f4")
-        with files.open_output_stream(open_path(blocks[-1])[1]) as out:
+        with files.open_output_stream(open_storage(blocks[-1])[1]) as out:
             # Labels are in Python's order, which is not Spark's for all characters, so they are named one by one.
             out.write(_log_matrix(counts.where(F.col("lang").isin(own)), own).astype("<f4").tobytes())
     return LanguageModel(languages, prior, blocks)

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chirpflow.llm.batches import stored
+from chirpflow.llm.batches import free_name, stored
 from chirpflow.session import run_dir
 
 MOST_SWEEPS = 30
@@ -156,8 +156,8 @@ def mix(docs: DataFrame, dimensions: dict[str, Column], tokens: Column, power: f
     row at least; see ``count_copies`` for the rest.
     """
     found = count_copies(docs, dimensions, tokens, power, targets, key, seed, into, budget)
-    own = found[into]
-    rows = found.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.ceil(own["rate"]), F.lit(1)) - 1)).alias("_copy"))
+    own, copy = found[into], free_name(found, "copy")
+    rows = found.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.ceil(own["rate"]), F.lit(1)) - 1)).alias(copy))
     return rows.withColumn(into, F.struct(
-        *(own[n].alias(n) for n in dimensions), own["tokens"].alias("tokens"), F.least(own["rate"] - F.col("_copy"), F.lit(1.0)).alias("probability"),
-        (F.col("_copy") < own["copies"]).alias("sampled"), F.col("_copy").alias("copy"))).drop("_copy")
+        *(own[n].alias(n) for n in dimensions), own["tokens"].alias("tokens"), F.least(own["rate"] - F.col(copy), F.lit(1.0)).alias("probability"),
+        (F.col(copy) < own["copies"]).alias("sampled"), F.col(copy).alias("copy"))).drop(copy)

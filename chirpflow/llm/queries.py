@@ -72,9 +72,9 @@ def _mixing_terms(docs: DataFrame) -> tuple[dict[str, Column], Column]:
     return {"source": docs["source"], "lang": docs["lang"], "topic": text_kind(docs["text"])}, F.ceil(F.octet_length(docs["text"]) / 4)
 
 
-def mixed(docs: DataFrame) -> DataFrame:
+def mixed(docs: DataFrame, into: str = "mix") -> DataFrame:
     """Documents mixed by source, language and topic, a row for each copy: large shares are held back, small ones lifted."""
-    return mixing.mix(docs, *_mixing_terms(docs))
+    return mixing.mix(docs, *_mixing_terms(docs), into=into)
 
 
 def source_mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chirpflow.llm.batches import stored
+from chirpflow.llm.batches import free_name, stored
 
 LEVEL_BITS = 4
 #: Documents take this much besides their text when a shard's size is judged.
@@ -88,8 +88,14 @@ def assign_shards(docs: DataFrame, columns: list[str], shards: int, key: str = "
                                                     (F.col("rank") - first).alias("slot"))
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, folder: str, key: str = "doc_id") -> None:
-    """Write the documents into one folder ``shard=N`` per shard, in the order of their slots."""
-    places = placed.select(placed[key].alias("_key"), "shard", placed["slot"].alias("_slot"))
-    rows = docs.join(places, docs[key] == places["_key"]).drop("_key")
-    rows.repartitionByRange(F.col("shard"), F.col("_slot")).sortWithinPartitions("shard", "_slot").drop("_slot").write.partitionBy("shard").parquet(folder)
+def write_shards(docs: DataFrame, placed: DataFrame, folder: str, key: str = "doc_id", name: str = "shard") -> None:
+    """Write the documents into one folder ``shard=N`` per shard, in the order of their slots.
+
+    ``name`` says what the folders are called instead; the documents can't have a column of that name.
+    """
+    if name.lower() in (c.lower() for c in docs.columns):
+        raise ValueError(f"the documents have a column {name} already: give the shard folders another name")
+    own, slot = free_name(docs, "key"), free_name(docs, "slot")
+    places = placed.select(placed[key].alias(own), placed["shard"].alias(name), placed["slot"].alias(slot))
+    rows = docs.join(places, docs[key] == places[own]).drop(places[own])
+    rows.repartitionByRange(F.col(name), F.col(slot)).sortWithinPartitions(name, slot).drop(slot).write.partitionBy(name).parquet(folder)

@@ -29,9 +29,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpflow.llm.batches import small_text_batches
+from chirpflow.llm.shared_files import open_storage, whole_path
 
 #: Pieces whose ids a worker remembers; beyond that it starts anew.
 REMEMBERED = 1_000_000
+#: Text of about so many bytes goes into one part.
+PART_BYTES = 256 << 20
 PARTS = "part int, ids_path string, index_path string, width int, n_docs long, n_ids long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
@@ -63,15 +66,12 @@ def piece_encoder(tokenizer_path: str) -> PieceEncoder:
     return PieceEncoder(tokenizer_path)
 
 
-def open_path(path: str) -> tuple[fs.FileSystem, str]:
-    """The path's file system, and the path within it."""
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
-
-
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text",
                       parts: int | None = None) -> DataFrame:
     """Encode every text, add ``end_id`` to each, write the files into ``folder`` and return its table of parts.
 
+    There are as many ``parts`` as the text's size asks for, by default.
+
     Null and empty texts hold the end id alone. Rows without a key come first
     and are written with id -1; rows of one key are ordered by text. A task
     that runs again writes under new names, and only the files of the attempt
@@ -79,18 +79,21 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     """
     spark = docs.sparkSession
     small_text_batches(spark)
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not parts:
+        size = docs.agg(F.sum(F.octet_length(docs[text]))).first()[0] or 0
+        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + size // PART_BYTES)
+    whole = whole_path(spark, folder)
     rows = (docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text"))
             .repartitionByRange(parts, "id").sortWithinPartitions("id", "text"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = TaskContext.get().partitionId()
-        name = f"{folder}/part-{part:05d}-{uuid.uuid4().hex[:8]}"
-        files, _ = open_path(name)
+        name = f"{whole}/part-{part:05d}-{uuid.uuid4().hex[:8]}"
+        files, _ = open_storage(name)
         encoder, keys, sizes = piece_encoder(tokenizer_path), [], []
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
-        files.create_dir(open_path(folder)[1], recursive=True)
-        with files.open_output_stream(open_path(f"{name}.ids")[1]) as out:
+        files.create_dir(open_storage(whole)[1], recursive=True)
+        with files.open_output_stream(open_storage(f"{name}.ids")[1]) as out:
             for batch in batches:
                 keys.append(batch["id"].fillna(-1).to_numpy("<i8"))
                 for body in batch["text"]:
@@ -98,7 +101,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                     out.write(ids)
                     sizes.append(len(ids) // encoder.width)
         offsets = np.concatenate(([0], np.cumsum(np.array(sizes, "<i8")))).astype("<i8")
-        with files.open_output_stream(open_path(f"{name}.index")[1]) as out:
+        with files.open_output_stream(open_storage(f"{name}.index")[1]) as out:
             out.write(np.concatenate([*keys, offsets]).astype("<i8").tobytes())
         yield pd.DataFrame([(part, f"{name}.ids", f"{name}.index", encoder.width, len(sizes), int(offsets[-1]))],
                            columns=["part", "ids_path", "index_path", "width", "n_docs", "n_ids"])
@@ -114,7 +117,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
 def map_numbers(path: str, kind: str) -> np.ndarray:
     """The file's numbers: mapped where the file system allows it, else read."""
-    files, inside = open_path(path)
+    files, inside = open_storage(path)
     if not files.get_file_info(inside).size:
         return np.zeros(0, kind)
     if isinstance(files, fs.LocalFileSystem):

@@ -8,6 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from chirpflow.llm import queries, token_files
+from chirpflow.llm.shared_files import open_storage
 from chirpflow.session import run_dir
 from tests.llm.conftest import ODD_TEXTS
 
@@ -29,7 +30,8 @@ def test_round_trip_of_odd_texts(spark, documents):
         assert (got[i].start, got[i].n_tokens, got[i].ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes())), texts[i]
         start += len(ids)
     rows = parts.orderBy("part").collect()
-    flat = np.concatenate([np.memmap(r.ids_path, f"<u{r.width}", "r") for r in rows if os.path.getsize(r.ids_path)])
+    files = [(open_storage(r.ids_path)[1], r.width) for r in rows]
+    flat = np.concatenate([np.memmap(path, f"<u{width}", "r") for path, width in files if os.path.getsize(path)])
     assert np.array_equal(flat, np.concatenate(want))
     assert [r.n_ids_before for r in rows] == [0, *np.cumsum([r.n_ids for r in rows])[:-1]]
 
