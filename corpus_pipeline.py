@@ -1,8 +1,10 @@
 """From raw documents to token files: language, near duplicates, benchmark leaks, mixing, tokens.
 
 Each stage takes (spark, docs, tables_dir) and returns the documents that go
-on, with all their columns; the last writes the token files and returns what
-they hold by document. ``run`` writes every stage's result to the shared
+on, with all their columns, whatever these are called; the last writes the
+token files and returns what they hold by document. Null texts count as empty
+and go with the first stage, as all without a letter do; rows that share an id
+stay or go together. ``run`` writes every stage's result to the shared
 folder, so that a lost executor or a failed stage costs one stage at most.
 """
 
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.llm import decontamination, language_id, queries, simhash, token_files
+from chirpflow.llm.batches import free_name
 from chirpflow.session import run_dir
 from chirpflow.sources.tables import read_table
 
@@ -25,11 +28,12 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     Texts without any letter are in no language and go.
     """
-    found = docs.withColumn("_found", language_id.language_of(docs, language_id.train(docs))["lang"])
-    wanted = F.col("_found") != language_id.UNDETERMINED
+    name = free_name(docs, "found")
+    found = docs.withColumn(name, language_id.language_of(docs, language_id.train(docs))["lang"])
+    wanted = F.col(name) != language_id.UNDETERMINED
     if WANTED_LANGUAGES is not None:
-        wanted &= F.col("_found").isin(*WANTED_LANGUAGES)
-    return found.where(wanted).withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
+        wanted &= F.col(name).isin(*WANTED_LANGUAGES)
+    return found.where(wanted).withColumn("lang", F.coalesce("lang", name)).drop(name)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,14 +43,16 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"), into="_leaks")
-    return found.where(F.size(found["_leaks"]["runs"]) == 0).drop("_leaks")
+    name = free_name(docs, "leaks")
+    found = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"), into=name)
+    return found.where(F.size(found[name]["runs"]) == 0).drop(name)
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """A sample in which sources, languages and topics have their target shares of tokens; rare documents may be in it repeatedly."""
-    found = queries.mixed(docs)
-    return found.where(found["mix"]["sampled"]).drop("mix")
+    name = free_name(docs, "mix")
+    found = queries.mixed(docs, name)
+    return found.where(found[name]["sampled"]).drop(name)
 
 
 def to_token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
