@@ -51,7 +51,7 @@ _HINT_AT = {h: i + len(BLOCKS) for i, h in enumerate(HINTS)}
 _NUMBERS = len(BLOCKS) + len(HINTS)
 WIDTH = _NUMBERS + 13
 #: A tag: quotes count right after an equals sign alone, so a stray one hides nothing.
-_TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)>")
+_TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)>")
 #: A tag that ends at the next bracket, whatever its quotes.
 _PLAIN_TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*+)([^>]*+)>")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -78,7 +78,7 @@ class Page:
         there on. Each character is thus looked at a few times at most,
         however many tags lack their end.
         """
-        if start > self._last_end or not html[start + 1:start + 3].lstrip("/")[:1].isalpha():
+        if start > self._last_end:
             return None
         found = self._tag.match(html, start)
         if not found and self._tag is _TAG and _PLAIN_TAG.match(html, start):
