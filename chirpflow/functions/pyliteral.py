@@ -13,6 +13,9 @@ codecs), so no row leaves the JVM.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,18 +63,37 @@ PRINTABLE = (
 # recurse deeply in the regex engine. Raw line breaks and NUL end a literal,
 # and only escapes Python accepts are allowed: a message with a truncated
 # \x, \u or \U escape, or one past U+10FFFF, anywhere is not a literal.
-# Three quotes open a triple-quoted string, which producers never write.
-_ESC =r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U(?:000[0-9a-fA-F]|0010)[0-9a-fA-F]{4}|[^xuUN\x00])"
+_ESC = r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U(?:000[0-9a-fA-F]|0010)[0-9a-fA-F]{4}|[^xuUN\r\x00])"
 _SQ = rf"[uU]?(?!''')'[^'\\\n\r\x00]*+(?:{_ESC}[^'\\\n\r\x00]*+)*+'"
 _DQ = rf'[uU]?(?!""")"[^"\\\n\r\x00]*+(?:{_ESC}[^"\\\n\r\x00]*+)*+"'
 _STR = f"(?:{_SQ}|{_DQ})"
+
+
+def _quoted(prefix: str, escape: str, barred: str = "") -> str:
+    """String literals with the prefix, in one or three quotes of either kind; ``barred`` characters can't stand in them."""
+    forms = [rf"{q}{q}{q}(?:[^{q}\\\x00{barred}]++|{escape}|{q}(?!{q}{q}))*+{q}{q}{q}"
+             rf"|(?!{q}{q}{q}){q}(?:[^{q}\\\n\x00{barred}]++|{escape})*+{q}" for q in "'\""]
+    return f"{prefix}(?:{'|'.join(forms)})"
+
+
+# All literals that are text, raw and triple-quoted ones included, and those that are bytes.
+_NAMED = r"\\N\{[A-Za-z0-9 \-]++\}"
+_TEXT = f"(?:{_quoted('[uU]?+', f'(?:{_ESC}|{_NAMED})')}|{_quoted('[rR]', r'\\[^\x00]')})"
+_BYTES = (f"(?:{_quoted('[bB]', r'\\(?:x[0-9a-fA-F]{2}|[\x01-\x7F&&[^x]])', r'\x80-\x{10FFFF}')}"
+          f"|{_quoted('(?:[bB][rR]|[rR][bB])', r'\\[\x01-\x7F]', r'\x80-\x{10FFFF}')})")
 # Adjacent string literals form one string, as in Python source.
-_STRS = rf"{_STR}(?:\s*+{_STR})*+"
-_NUM = r"(?:[+-]?(?:\d[\d_]*+(?:\.[\d_]*+)?|\.\d[\d_]*+)(?:[eE][+-]?\d++)?[jJ]?)"
-_ATOM = f"(?:{_STRS}|{_NUM}|None|True|False)"
-_PAIR = rf"{_ATOM}\s*+:\s*+{_ATOM}"
-DICT_LITERAL = rf"^\s*+\{{\s*+(?:{_PAIR}(?:\s*+,\s*+{_PAIR})*+\s*+,?\s*+)?\}}\s*+$"
-PAIR_CAPTURE = rf"({_ATOM})\s*+:\s*+({_ATOM})"
+_TEXTS = rf"{_TEXT}(?:\s*+{_TEXT})*+"
+
+_DIGITS = r"\d(?:_?\d)*+"
+_FLOAT = rf"(?:{_DIGITS}\.(?:{_DIGITS})?+|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?+|{_DIGITS}[eE][+-]?{_DIGITS}"
+_WHOLE = r"0[xX](?:_?[0-9a-fA-F])++|0[oO](?:_?[0-7])++|0[bB](?:_?[01])++|0(?:_?0)*+|[1-9](?:_?\d)*+"
+_NUMBER = rf"(?:(?:{_FLOAT}|{_DIGITS})[jJ]|{_FLOAT}|{_WHOLE})(?![\w.])"
+# One token of a literal after blanks and comments; whatever is none takes the rest of the text, whose end is a last, empty token.
+LITERAL_TOKEN = (r"(?:[ \t\f\n]++|#[^\n]*+|\\\n)*+"
+                 rf"({_TEXT}|{_BYTES}|{_NUMBER}|\.\.\.|(?:None|True|False|set)(?!\w)|[{{}}\[\](),:+\-]|\z|[\s\S]++)")
+# Python takes no indented first line, and opens at most 200 brackets at a time.
+_DICT_START = r"^[ \t]*+(?:[ \t\f]*+(?:#[^\n]*+)?+\n)*+\{"
+MOST_BRACKETS = 200
 
 # The escapes of a Python string body, one token each, and runs without one.
 _ESCAPE_TOKEN = (
@@ -128,19 +150,25 @@ def _decode_token(tok: Column) -> Column:
 
 def _decode_one(literal: Column) -> Column:
     """Value of one string literal whose escapes are known to be valid."""
-    body = F.regexp_extract(literal, r"^[uU]?(['\"])([\s\S]*)\1$", 2)
+    body = F.regexp_extract(literal, r"^[uUrR]?('''|\"\"\"|['\"])([\s\S]*)\1$", 2)
     tokens = F.regexp_extract_all(body, F.lit(_ESCAPE_TOKEN), 0)
-    return F.when(body.contains("\\"), F.array_join(F.transform(tokens, _decode_token), "")
+    return F.when(body.contains("\\") & ~literal.rlike("^[rR]"), F.array_join(F.transform(tokens, _decode_token), "")
                   ).otherwise(body)
 
 
+def _names_character(literal: Column) -> Column:
+    r"""Whether a string literal has an escape such as ``\N{BULLET}``."""
+    return literal.contains("\\N") & literal.rlike(r"^[^rR](?:[^\\]++|\\[^N])*+\\N")
+
+
 def decode_py_string(literal: Column) -> Column:
     """Value of a Python string literal (quotes included), or of adjacent ones joined.
 
-    Null when the text is not string literals with escapes Python accepts.
+    Null when the text is not string literals with escapes Python accepts, and
+    when it gives a character by its name, as Spark has no table of names.
     """
-    pieces = F.regexp_extract_all(literal, F.lit(_STR), 0)
-    return F.when(literal.rlike(f"^{_STRS}$"),
+    pieces = F.regexp_extract_all(literal, F.lit(_TEXT), 0)
+    return F.when(literal.rlike(f"^{_TEXTS}$") & ~F.exists(pieces, _names_character),
                   F.array_join(F.transform(pieces, _decode_one), ""))
 
 
@@ -169,10 +197,56 @@ PRODUCER_LAYOUT = (
 )
 
 
-def _key_value_pairs(text: Column) -> Column:
-    """Every (decoded key, raw value) pair of a dict literal, in order."""
-    keys = F.transform(F.regexp_extract_all(text, F.lit(PAIR_CAPTURE), 1), decode_py_string)
-    vals = F.regexp_extract_all(text, F.lit(PAIR_CAPTURE), 2)
+# A literal's shape has one letter for each value: B bytes, r a real and j an imaginary number, q a signed real in
+# brackets, n any other constant, h a tuple that can be a key, u a value that can't. Text is the numbers of its tokens in <>.
+_SHAPE_NUMBER = r"[+-]?+(?:r[+-]j|[rj])|q(?:[+-]j)?+"
+_SHAPE_KEY = f"(?:<[^>]*+>|[Bnh]|{_SHAPE_NUMBER})"
+_SHAPE_VALUE = f"(?:<[^>]*+>|[Bnhu]|{_SHAPE_NUMBER})"
+_SHAPE_PAIRS = rf"\{{(?:{_SHAPE_KEY}:{_SHAPE_VALUE}(?:,{_SHAPE_KEY}:{_SHAPE_VALUE})*+,?+)?+\}}"
+# What a pair of brackets that holds no other one turns into; the first bracket is the message's own.
+_SHAPE_STEPS = {
+    r"\((<[^>]*+>|[Bnhurjq])\)": "$1",
+    r"\([+-]r\)": "q",
+    r"\((?:[+-]j|[+-]?+r[+-]j|q[+-]j)\)": "n",
+    rf"\((?:{_SHAPE_KEY},(?:{_SHAPE_KEY},)*+{_SHAPE_KEY}?+)?+\)": "h",
+    (rf"\({_SHAPE_VALUE},(?:{_SHAPE_VALUE},)*+{_SHAPE_VALUE}?+\)|\[(?:{_SHAPE_VALUE}(?:,{_SHAPE_VALUE})*+,?+)?+\]"
+     rf"|(?!^)\{{{_SHAPE_KEY}(?:,{_SHAPE_KEY})*+,?+\}}|(?!^){_SHAPE_PAIRS}"): "u",
+}
+
+
+def _token_shape(token: Column, number: Column) -> Column:
+    """A token's part of the shape."""
+    return (F.when(token.rlike(r"^[uUrR]?['\"]"), F.concat(number.cast("string"), F.lit(" ")))
+            .when(token.rlike(r"^[bBrR]{1,2}['\"]"), "b")
+            .when(token.isin("None", "True", "False", "..."), "n")
+            .when(token == "set", "e")
+            .when(token.rlike(rf"^(?:{_NUMBER})\z"), F.when(token.rlike("[jJ]$"), "j").otherwise("r"))
+            .when(F.length(token) < 2, token).otherwise("!"))
+
+
+def _shape(tokens: Column) -> Column:
+    """The literal's shape with every value in it, however deep, as one letter."""
+    flat = F.array_join(F.transform(tokens, _token_shape), "")
+    flat = F.regexp_replace(F.regexp_replace(F.regexp_replace(flat, r"(?:\d++ )++", "<$0>"), "b++", "B"), r"e\(\)", "u")
+
+    def inner(shape: Column, _: Column) -> Column:
+        done = shape
+        for brackets, letter in _SHAPE_STEPS.items():
+            done = F.regexp_replace(done, brackets, letter)
+        return F.when(shape.rlike(r"(?!^)[(\[{]"), done).otherwise(shape)
+
+    opened, closed = (F.size(F.filter(tokens, lambda t: t.isin(*kinds))) for kinds in ("([{", ")]}"))
+    rounds = F.when(opened == closed, F.least(opened - 1, F.lit(MOST_BRACKETS - 1))).otherwise(0)
+    return F.aggregate(F.array_repeat(F.lit(0), rounds), flat, inner)
+
+
+def _key_value_pairs(shape: Column, tokens: Column) -> Column:
+    """Every (decoded key, raw value) pair of a dict literal whose key is text, in order."""
+    pair = F.lit(rf"[{{,]<([^>]*+)>:({_SHAPE_VALUE})")
+    literal = lambda numbers: F.array_join(F.transform(F.split(F.rtrim(numbers), " "), lambda i: F.get(tokens, i.cast("int"))), " ")
+    keys = F.transform(F.regexp_extract_all(shape, pair, 1), lambda k: decode_py_string(literal(k)))
+    vals = F.transform(F.regexp_extract_all(shape, pair, 2),
+                       lambda v: F.when(v.startswith("<"), literal(F.regexp_replace(v, "[<>]", ""))).otherwise(v))
     return F.arrays_zip(keys.alias("k"), vals.alias("v"))
 
 
@@ -182,15 +256,9 @@ def _last_value(pairs: Column, name: str) -> Column:
     return F.try_element_at(hits, F.lit(-1))["v"]
 
 
-def _literal_value(raw: Column, single: Column) -> Column:
-    """Value of string literal text; escapes are decoded only where present.
-
-    ``single`` marks text known to be one quoted literal without prefix: if
-    it has no backslash, its value is the text between the quotes.
-    """
-    plain = single & ~raw.contains("\\") & ~raw.startswith("u") & ~raw.startswith("U")
-    body = F.substring(raw, F.lit(2), F.length(raw) - 2)
-    return F.when(plain, body).otherwise(decode_py_string(raw))
+def _is_plain(raw: Column, single: Column) -> Column:
+    """Whether literal text is its value in quotes; ``single`` marks text known to be one literal in single quotes."""
+    return single & ~raw.contains("\\") & ~raw.startswith("u") & ~raw.startswith("U")
 
 
 def parse_post_messages(df: DataFrame, value: str = "value") -> DataFrame:
@@ -200,7 +268,9 @@ def parse_post_messages(df: DataFrame, value: str = "value") -> DataFrame:
     (``bigint`` when the decoded id is 1 to 19 ASCII digits within range),
     ``date``, ``user`` and ``text``. Later duplicates of a key win, as in a
     Python dict. Messages in the producer's own layout are read with one
-    regular expression; any other dict literal takes the general pair scan.
+    regular expression; any other dict literal is read token by token, with
+    values of every kind under other keys. The one thing it can't read is a
+    field with a character given by name (``\\N{...}``), which is rejected.
     Each step is its own projection so that the optimizer does not repeat
     the expensive scans of the text per output column.
     """
@@ -214,20 +284,32 @@ def parse_post_messages(df: DataFrame, value: str = "value") -> DataFrame:
     fast = F.col("_m_fast")
     # One pass pulls all four fields of a producer-layout message; NUL cannot
     # occur inside a literal, so it separates them.
-    # Other literals get one scan of all their pairs.
+    # Other literals are cut into tokens once; their pairs are found by its shape.
     staged = staged.withColumns({
         "_m_parts": F.when(fast, F.split(
             F.regexp_replace(text, PRODUCER_LAYOUT, "$1\u0000$2\u0000$3\u0000$4"), "\u0000")),
-        "_m_pairs": F.when(~fast, _key_value_pairs(text)),
-        "_m_is_dict": fast | text.rlike(DICT_LITERAL),
+        "_m_lines": F.when(~fast, F.regexp_replace(text, r"\r\n?", "\n")),
+    })
+    lines = F.col("_m_lines")
+    staged = staged.withColumn("_m_tokens", F.when(lines.rlike(_DICT_START), F.regexp_extract_all(lines, F.lit(LITERAL_TOKEN), 1)))
+    staged = staged.withColumn("_m_shape", _shape(F.col("_m_tokens")))
+    staged = staged.withColumns({
+        "_m_pairs": _key_value_pairs(F.col("_m_shape"), F.col("_m_tokens")),
+        "_m_is_dict": fast | F.coalesce(F.col("_m_shape").rlike(f"^{_SHAPE_PAIRS}$"), F.lit(False)),
     })
     staged = staged.withColumns({
         f"_m_raw_{n}": F.when(fast, F.get(F.col("_m_parts"), i))
         .otherwise(_last_value(F.col("_m_pairs"), n))
         for i, n in enumerate(POST_FIELDS)
     })
-    staged = staged.withColumns(
-        {f"_m_dec_{n}": _literal_value(F.col(f"_m_raw_{n}"), fast) for n in POST_FIELDS})
+    # Only messages with escapes or in another layout have their fields decoded, by one expression for all four.
+    raws = [F.col(f"_m_raw_{n}") for n in POST_FIELDS]
+    plain = [_is_plain(r, fast) for r in raws]
+    staged = staged.withColumn("_m_decoded", F.when(~F.coalesce(reduce(and_, plain), F.lit(False)), F.transform(F.array(*raws), decode_py_string)))
+    staged = staged.withColumns({
+        f"_m_dec_{n}": F.when(p, F.substring(r, F.lit(2), F.length(r) - 2)).otherwise(F.get("_m_decoded", F.lit(i)))
+        for i, (n, r, p) in enumerate(zip(POST_FIELDS, raws, plain))
+    })
 
     reason = F.when(F.col(value).isNull(), F.lit("null_value"))
     reason = reason.when(~F.col("_m_valid"), F.lit("invalid_utf8"))
@@ -235,7 +317,7 @@ def parse_post_messages(df: DataFrame, value: str = "value") -> DataFrame:
     for name in POST_FIELDS:
         rawf = F.col(f"_m_raw_{name}")
         reason = reason.when(rawf.isNull(), F.lit(f"missing_{name}"))
-        reason = reason.when(~fast & ~rawf.rlike(f"^{_STRS}$"), F.lit(f"{name}_not_a_string"))
+        reason = reason.when(~fast & ~rawf.rlike(f"^{_TEXTS}$"), F.lit(f"{name}_not_a_string"))
     for name in POST_FIELDS:
         reason = reason.when(F.col(f"_m_dec_{name}").isNull(), F.lit(f"bad_escape_in_{name}"))
 
@@ -248,7 +330,7 @@ def parse_post_messages(df: DataFrame, value: str = "value") -> DataFrame:
         "user": F.col("_m_dec_user"),
         "text": F.col("_m_dec_text"),
     })
-    drop = ["_m_text", "_m_valid", "_m_fast", "_m_parts", "_m_pairs", "_m_is_dict"]
+    drop = ["_m_text", "_m_valid", "_m_fast", "_m_parts", "_m_lines", "_m_tokens", "_m_shape", "_m_pairs", "_m_is_dict", "_m_decoded"]
     drop += [f"_m_raw_{n}" for n in POST_FIELDS] + [f"_m_dec_{n}" for n in POST_FIELDS]
     return out.drop(*drop)
 

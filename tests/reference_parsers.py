@@ -21,7 +21,7 @@ def lossless(value: bytes | None):
         with warnings.catch_warnings():
             warnings.simplefilter("ignore")
             d = ast.literal_eval(text)
-    except (ValueError, SyntaxError, MemoryError, RecursionError):
+    except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
         return None
     if not isinstance(d, dict) or not all(isinstance(d.get(k), str) for k in ("id", "date", "user", "text")):
         return None
