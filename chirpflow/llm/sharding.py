@@ -51,11 +51,37 @@ def curve_place(levels: list[Column], bits: int = LEVEL_BITS) -> Column:
     return F.split(F.lit(table), ",")[cell].cast("int")
 
 
-def ordered_number(docs: DataFrame, column: str) -> Column:
-    """A number that sorts as the column does: itself, or for text its first seven bytes."""
-    if dict(docs.dtypes)[column] == "string":
-        return F.conv(F.rpad(F.substring(F.hex(F.encode(docs[column], "UTF-8")), 1, 14), 14, "0"), 16, 10).cast("double")
-    return docs[column].cast("double")
+def text_bounds(docs: DataFrame, columns: list[str], levels: int) -> dict[str, list[str]]:
+    """By column, the values at which its documents, sorted by it, pass each of ``levels`` equal shares; ``levels`` values at most.
+
+    Values are counted before they are sorted, so one that most documents
+    have is one row, and sorted in ranges, however many values there are.
+    """
+    named = F.explode(F.array(*(F.struct(F.lit(i).alias("column"), docs[c].alias("value")) for i, c in enumerate(columns))))
+    counts = docs.select(named.alias("v")).where("v.value IS NOT NULL").groupBy("v.column", "v.value").agg(F.count("*").alias("n"))
+    placed = stored(counts.repartitionByRange("column", "value").withColumn("range", F.spark_partition_id()), "values")
+    before = Window.partitionBy("column").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range and column
+    bases = (placed.groupBy("column", "range").agg(F.sum("n").alias("n"))
+             .select("column", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"), F.sum("n").over(Window.partitionBy("column")).alias("total")))
+    upto = F.col("base") + F.sum("n").over(Window.partitionBy("column", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    passed = placed.join(F.broadcast(bases), ["column", "range"]).withColumn("upto", upto).where(f"(upto * {levels}) div total > ((upto - n) * {levels}) div total")
+    found = passed.select("column", "value").collect()
+    return {c: sorted(r["value"] for r in found if r["column"] == i) for i, c in enumerate(columns)}
+
+
+def column_levels(docs: DataFrame, columns: list[str], bits: int) -> list[Column]:
+    """Each column's level from 0 to 2^bits - 1, cut so that levels hold like numbers of documents where values allow it."""
+    levels, types = 1 << bits, dict(docs.dtypes)
+    texts = [c for c in columns if types[c] == "string"]
+    bounds = text_bounds(docs, texts, levels) if texts else {}
+    numbers = {f"n{i}": docs[c].cast("double") for i, c in enumerate(columns) if c not in texts}
+    if numbers:
+        cuts = [i / levels for i in range(1, levels)]
+        found = docs.select(*(n.alias(k) for k, n in numbers.items())).agg(*(F.percentile_approx(k, cuts, 1000).alias(k) for k in numbers)).first()
+        bounds |= {columns[int(k[1:])]: sorted(set(found[k] or [])) for k in numbers}
+    values = {c: docs[c] if c in texts else docs[c].cast("double") for c in columns}
+    # The last value of all is a bound of no level.
+    return [reduce(lambda a, b: a + b, (F.coalesce((values[c] > F.lit(b)).cast("int"), F.lit(0)) for b in bounds[c][:levels - 1]), F.lit(0)) for c in columns]
 
 
 def assign_shards(docs: DataFrame, columns: list[str], shards: int, key: str = "doc_id", text: str = "text", bits: int = LEVEL_BITS) -> DataFrame:
@@ -64,13 +90,11 @@ def assign_shards(docs: DataFrame, columns: list[str], shards: int, key: str = "
     Shard sizes differ by one row at most, whatever the data; ``slot`` counts
     from 0 in each shard. ``size`` is the text's UTF-8 bytes plus 16. Null
     metadata take the lowest level. In one cell, documents are ordered by
-    their text's checksum, so that copies lie together, then by key.
+    their text's checksum, so that copies lie together, then by key. Rows that
+    share a key, or have none, each get a place of their own; an empty table
+    gives no rows.
     """
-    cuts = [i / (1 << bits) for i in range(1, 1 << bits)]
-    numbers = {f"n{i}": ordered_number(docs, c) for i, c in enumerate(columns)}
-    bounds = docs.select(*(n.alias(k) for k, n in numbers.items())).agg(*(F.percentile_approx(k, cuts, 1000).alias(k) for k in numbers)).first()
-    levels = [reduce(lambda a, b: a + b, (F.coalesce((n > float(b)).cast("int"), F.lit(0)) for b in sorted(set(bounds[k] or [0.0]))))
-              for k, n in numbers.items()]
+    levels = column_levels(docs, columns, bits)
     rows = docs.select(docs[key].alias("id"), (F.coalesce(F.octet_length(docs[text]), F.lit(0)).cast("long") + ROW_BYTES).alias("size"),
                        F.coalesce(F.crc32(docs[text]), F.lit(0).cast("long")).alias("text_crc32"), curve_place(levels, bits).alias("curve"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

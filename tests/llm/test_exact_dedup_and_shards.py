@@ -49,6 +49,19 @@ def test_shards_are_even_gapless_and_along_the_curve(documents):
     assert sharding.assign_shards(docs.limit(0), ["lang"], 40).count() == 0
 
 
+def test_values_that_start_alike_get_levels_of_their_own(documents):
+    """A column of addresses, one of them on a third of all rows, some on one row only, some null."""
+    sources = [f"https://www.example.org/{i % 40:02d}" if i % 3 else "https://www.example.org/20" if i % 2 else f"https://www.example.org/x{i}" if i % 5 else None for i in range(900)]
+    docs = documents([(i, "text", "en", s) for i, s in enumerate(sources)])
+    known, levels = sorted(s for s in sources if s is not None), 8
+    wanted = sorted({known[-(-k * len(known) // levels) - 1] for k in range(1, levels + 1)})
+    assert sharding.text_bounds(docs, ["lang", "source"], levels) == {"lang": ["en"], "source": wanted}
+    found = docs.select("source", *(v.alias(n) for n, v in zip(("of_lang", "of_source"), sharding.column_levels(docs, ["lang", "source"], 3)))).collect()
+    assert {r.of_lang for r in found} == {0}
+    assert all(r.of_source == (sum(r.source > b for b in wanted[:7]) if r.source else 0) for r in found)
+    assert len({r.of_source for r in found}) >= 6
+
+
 def test_neighbours_on_the_curve_touch():
     for n, bits in ((2, 4), (3, 4), (3, 2)):
         cells = {sharding.hilbert_index(v, bits): v for v in ([(k >> (i * bits)) % (1 << bits) for i in range(n)] for k in range(1 << (n * bits)))}
