@@ -3,9 +3,9 @@
 Texts are compared as sequences of words: A-Z lower-cased, every character
 below U+0080 that is no letter or digit separates words. A benchmark item's
 windows are its runs of ``width`` words, or all its words when it has fewer.
-They form a hash set that is broadcast; each training text is scanned for
-stretches of benchmark vocabulary, and only there windows are looked up by
-their full words, so a hit is an exact match.
+Their hashes form a set that is broadcast with the benchmark's words; each
+training text is scanned for stretches of benchmark vocabulary, only there
+windows are looked up by their hash, and every hit is verified by its words.
 
 The set is broadcast in blocks of bounded size. A benchmark above the bound
 takes several passes, each adding its hits to those found before.
@@ -14,7 +14,9 @@ takes several passes, each adding its hits to those found before.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable
+from itertools import count, repeat
 
 import numpy as np
 import pandas as pd
@@ -24,8 +26,8 @@ from pyspark.sql import functions as F
 from chirpflow.llm.batches import small_text_batches, stored
 
 WIDTH = 10
-#: Bytes of benchmark text whose windows one pass holds in memory; they take about 60 times as much there.
-BLOCK_BYTES = 4 << 20
+#: Bytes of benchmark text whose windows one pass holds in memory; they take about three times as much there, and their distinct words.
+BLOCK_BYTES = 64 << 20
 FOUND = "n_words long, runs array<struct<start:long,stop:long>>, items array<string>"
 
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -37,34 +39,69 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split()
 
 
+def _window_hashes(ids: np.ndarray, at: np.ndarray, size: int, factor: np.uint64) -> np.ndarray:
+    """A 64-bit number for the ``size`` words from each place on."""
+    found = np.zeros(len(at), np.uint64)
+    for k in range(size):
+        found = found * factor + ids[at + k].astype(np.uint64)
+    return found
+
+
 class Windows:
-    """Benchmark windows by their number of words, each with the items that hold it."""
-
-    def __init__(self, items: Iterator[tuple[str | None, str | None]], width: int):
-        self.by_size: dict[int, dict[tuple[bytes, ...], set[str]]] = {}
-        for item, text in items:
-            own = words(text)
-            size = min(width, len(own))
-            for at in range(len(own) - size + 1 if size else 0):
-                ids = self.by_size.setdefault(size, {}).setdefault(tuple(own[at:at + size]), set())
-                if item is not None:
-                    ids.add(item)
-        self.vocabulary = {w for found in self.by_size.values() for window in found for w in window}
+    """Benchmark windows by their number of words, as sorted hashes and the places in the benchmark where they start."""
+
+    def __init__(self, items: Iterable[tuple[str | None, str | None]], width: int):
+        numbers: defaultdict[bytes, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        numbered = ((item, np.fromiter(map(numbers.__getitem__, words(text)), np.int32)) for item, text in items)
+        kept = [(item, ids) for item, ids in numbered if len(ids)]
+        self.names = [item for item, _ in kept]
+        self.words = np.concatenate([np.zeros(0, np.int32), *(ids for _, ids in kept)])
+        self.vocabulary = dict(numbers)
+        lengths = np.array([len(ids) for _, ids in kept], np.int64)
+        self.starts = np.cumsum(lengths) - lengths
+        sizes = np.minimum(lengths, width)
+        self.by_size = {}
+        for size in np.unique(sizes).tolist():
+            own = sizes == size
+            n = lengths[own] - size + 1
+            self.by_size[size] = self._sorted(np.repeat(self.starts[own] - np.cumsum(n) + n, n) + np.arange(n.sum()), size)
+
+    def _sorted(self, at: np.ndarray, size: int) -> tuple[np.uint64, np.ndarray, np.ndarray]:
+        """The windows from these places on in the order of their hashes, by a factor with which different windows never share one."""
+        for attempt in count():
+            factor = np.uint64(0x9E3779B97F4A7C15 + 2 * attempt)
+            hashes = _window_hashes(self.words, at, size, factor)
+            order = np.argsort(hashes, kind="stable")
+            hashes, places = hashes[order], at[order].astype(np.int32)
+            same = np.flatnonzero(hashes[1:] == hashes[:-1])
+            if all((self.words[places[same] + k] == self.words[places[same + 1] + k]).all() for k in range(size)):
+                return factor, hashes, places
 
     def scan(self, text: str | None) -> tuple[int, np.ndarray, set[str]]:
         """The number of words, a mark for each word inside a window that occurs, and those windows' items."""
         own, items = words(text), set()
-        hit = np.zeros(len(own), bool)
-        known = np.fromiter(map(self.vocabulary.__contains__, own), bool, len(own))
-        edges = np.flatnonzero(np.diff(np.concatenate(([False], known, [False])).view(np.int8)))
-        lengths = edges[1::2] - edges[::2]
-        for size, windows in self.by_size.items():
-            for start, length in zip(edges[::2][lengths >= size].tolist(), lengths[lengths >= size].tolist()):
-                for at in range(start, start + length - size + 1):
-                    if (ids := windows.get(tuple(own[at:at + size]))) is not None:
-                        hit[at:at + size] = True
-                        items |= ids
-        return len(own), hit, items
+        ids = np.fromiter(map(self.vocabulary.get, own, repeat(-1)), np.int32, len(own))
+        known = np.concatenate(([0], np.cumsum(ids >= 0)))
+        edges = np.zeros(len(own) + 1, np.int64)
+        for size, (factor, hashes, places) in self.by_size.items():
+            at = np.flatnonzero(known[size:] - known[:-size] == size)
+            if not len(at):
+                continue
+            wanted = _window_hashes(ids, at, size, factor)
+            first = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+            hits = hashes[first] == wanted
+            at, first = at[hits], first[hits]
+            for k in range(size):
+                hits = self.words[places[first] + k] == ids[at + k]
+                at, first = at[hits], first[hits]
+            edges[at] += 1
+            edges[at + size] -= 1
+            first = np.unique(first)
+            for start, stop in zip(first.tolist(), np.searchsorted(hashes, hashes[first], "right").tolist()):
+                owners = np.unique(np.searchsorted(self.starts, places[start:stop], "right") - 1)
+                items.update(self.names[i] for i in owners.tolist())
+        return len(own), np.cumsum(edges[:-1]) > 0, items - {None}
 
 
 def _scan(docs: DataFrame, text: str, windows: Windows, before: Column | None) -> Column:

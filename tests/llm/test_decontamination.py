@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pickle
 import random
 import re
 
@@ -53,3 +54,18 @@ def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [r.leaks["items"] for r in d.find_leaks(documents(["a b"]), none).collect()] == [[]]
     assert d.find_leaks(documents(["a b"]).limit(0), none).count() == 0
+
+
+def test_windows_take_little_memory_and_find_every_item():
+    """A benchmark of 3 MB, one passage of which is in every item."""
+    rng = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(20_000)]
+    shared = " ".join(rng.choices(vocabulary, k=12))
+    items = [(str(i), " ".join(rng.choices(vocabulary, k=500)) + " " + shared) for i in range(1000)]
+    windows = d.Windows(items, 10)
+    assert len(pickle.dumps(windows)) < 4 * sum(len(t) for _, t in items)
+    n, hit, found = windows.scan(f"before it {shared} after it")
+    assert (n, hit.tolist(), found) == (16, [False] * 2 + [True] * 12 + [False] * 2, {i for i, _ in items})
+    own = " ".join(items[7][1].split()[100:111])
+    assert (windows.scan(own)[1].all(), windows.scan(own)[2]) == (True, {"7"})
+    assert not windows.scan(" ".join(own.split()[:9]))[2]
