@@ -8,9 +8,10 @@ ascending order of their id over all parts. ``parts.parquet`` gives each part
 its base: how many ids and documents all parts before it hold, prefix sums of
 the parts' counts.
 
-Texts are encoded by the tokenizers library, a blank-separated piece at a
-time: that gives the same ids for tokenizers that drop white space and never
-join over it, and repeated pieces are encoded once.
+Texts are encoded by the tokenizers library. Where a tokenizer drops white
+space and never joins over it, as a probe text shows, that is done a
+blank-separated piece at a time, and repeated pieces are encoded once; any
+other tokenizer gets whole texts.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from chirpflow.llm.batches import small_text_batches
 from chirpflow.llm.shared_files import open_storage, whole_path
@@ -39,6 +41,10 @@ PARTS = "part int, ids_path string, index_path string, width int, n_docs long, n
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
+#: Text on which encoding by pieces and as a whole differ if blanks, line breaks or the start of a text matter to a tokenizer.
+PROBE = " The quick  brown fox, isn't it?\n\nNew line:\tx = 3.14 \n  indented 12 345 (a b) , . Ünï 日本 語 \U0001F600 end \n"
+
+
 class PieceEncoder(dict):
     """Ids of blank-separated pieces of text, as little-endian bytes of ``width`` each."""
 
@@ -48,16 +54,22 @@ class PieceEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
+        self.by_piece = self._by_piece(PROBE) == self._ids(PROBE)
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        self[piece] = found = np.array(ids, f"<u{self.width}").tobytes()
+        self[piece] = found = self._ids(piece)
         return found
 
+    def _by_piece(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
     def encode(self, text: str | None) -> bytes:
         if len(self) > REMEMBERED:
             self.clear()
-        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        return self._by_piece(text or "") if self.by_piece else self._ids(text or "")
 
 
 @cache
@@ -79,6 +91,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     """
     spark = docs.sparkSession
     small_text_batches(spark)
+    if not isinstance(docs.schema[key].dataType, IntegralType):
+        raise TypeError(f"the files hold whole numbers as document ids, and {key} is {docs.schema[key].dataType.simpleString()}")
     if not parts:
         size = docs.agg(F.sum(F.octet_length(docs[text]))).first()[0] or 0
         parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + size // PART_BYTES)

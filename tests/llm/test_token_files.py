@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from chirpflow.llm import queries, token_files
@@ -40,3 +41,18 @@ def test_no_rows(spark, documents):
     folder = run_dir(spark, "tokens")
     token_files.write_token_files(documents(["x"]).limit(0), folder, token_files.tokenizer_file(queries.TOKENIZER), 2)
     assert token_files.read_documents(spark, folder).count() == 0
+
+
+@pytest.mark.parametrize("name, by_piece", [(queries.TOKENIZER, True), ("byte_bpe_50k.json", False)])
+def test_tokenizers_that_keep_blanks_get_whole_texts(name, by_piece):
+    encoder = token_files.PieceEncoder(token_files.tokenizer_file(name))
+    assert encoder.by_piece == by_piece
+    tokenizer = Tokenizer.from_file(token_files.tokenizer_file(name))
+    for text in [*ODD_TEXTS, "two words", "line\nline  \n\n end "]:
+        assert np.frombuffer(encoder.encode(text), f"<u{encoder.width}").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def test_ids_that_are_no_whole_numbers_are_refused(spark):
+    docs = spark.createDataFrame([("a", "text")], "doc_id string, text string")
+    with pytest.raises(TypeError, match="doc_id is string"):
+        token_files.write_token_files(docs, run_dir(spark, "tokens"), token_files.tokenizer_file(queries.TOKENIZER), 2)
