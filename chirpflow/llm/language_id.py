@@ -178,4 +178,5 @@ def language_of(docs: DataFrame, model: LanguageModel, text: str = "text") -> Co
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(shared.value.predict_all(texts.tolist()), columns=["lang", "score"])
 
-    return predict(docs[text])
+    # Else Spark would predict once for a filter on the result and again for the result itself.
+    return predict.asNondeterministic()(docs[text])
