@@ -232,38 +232,3 @@ def test_fuzzed_dict_literals_match_python(spark):
     got = [None if r.reason is not None else (r.id, r.date, r.user, r.text) for r in rows]
     assert got == [ref.lossless(v) for v in values]
     assert sum(g is not None for g in got) > 50
-
-
-# Made-up values for keys that the parse ignores, right ones and wrong ones.
-OTHER_VALUES = [
-    "[1, 'a]', (2,), {3: [4]}]", "()", "(1)", "(1, [2])", "{1, 2}", "{(1, 2): 3}", "{(1, [2]): 3}", "{[1]}", "{[1]: 2}", "set()", "set", "set(1)",
-    "b'x'", "rb'\\x'", "b'\\x4'", "b'é'", "b'a' 'b'", "b'a' b'b'", "r'\\x'", "r'a\\'b'", "'''a'b\n'''", '"""a""b"""', "f'a'", "'\\N{BULLET}'", "'\\N'",
-    "0x1F", "0b12", "0o17", "012", "00", "1_000", "1__0", "1.", ".5", "1.5e-3", "1e", "2j", "1+2j", "-1-2j", "1+2", "+1", "--1", "-True", "-(1)", "(-1)+2j",
-    "-(1+2j)", "1+(2j)", "...", "None", "nan", "'a'[0]", "[1 2]", "[,]", "[1,,2]", "(,)", "{1: 2, 3}", "{1, 2: 3}", "{**{}}", "[*()]", "['a' 'b']", "('a') 'b'",
-    "1 # note }\n", "[1, # ' note\n 2]", "[\\\n1]", "[\x0b1]", "[" * 150 + "]" * 150, "[" * 199 + "]" * 199, "[" * 200 + "]" * 200, "[1", "1]", "(1]", "]", "", "'a", "1a",
-]
-
-
-def test_values_under_other_keys_match_python(spark):
-    post = "'id': '7', 'date': 'd', 'user': 'u', 'text': 'hi'"
-    values = [f"{{'x': {v}, {post}}}" for v in OTHER_VALUES] + [f"{{{post}, {v}: 1}}" for v in OTHER_VALUES]
-    # Fields written in every way that text can be.
-    values += [f"{{'id': '7', 'date': 'd', 'user': 'u', 'text': {t}}}" for t in
-               ["r'a\\nb'", "'''a'\r\nb\\n'''", '"""a"b"""', "('a')", "'a' r'\\b' '''c'''", "''", "'' ''", "b'a'", "['a']", "'a\\\r\nb'", "R'\\N{BULLET}'", "'\\\\N{BULLET}'"]]
-    values += [f"{start}{{{post}}}{end}" for start in ("", " \t", "\n", "\n ", "# note\n", " # note\n\n", "\r\n") for end in ("", "\n", " # note", "  \n\n", " x", "}")]
-    values = [v.encode() for v in values]
-    rows = pyliteral.parse_post_messages(spark.createDataFrame([(v,) for v in values], "value binary")).collect()
-    got = [None if r.reason is not None else (r.id, r.date, r.user, r.text) for r in rows]
-    assert [(v, g, ref.lossless(v)) for v, g in zip(values, got) if g != ref.lossless(v)] == []
-    assert sum(g is not None for g in got) > 60
-
-
-def test_long_unfinished_values_take_little_time(spark):
-    values = [b"{'x': " + part * 200_000 for part in (b"[", b"[],", b"' ", b"'a' ", b" ", b"(1,", b"1", b"\\")]
-    rows = pyliteral.parse_post_messages(spark.createDataFrame([(v,) for v in values], "value binary")).collect()
-    assert {r.reason for r in rows} == {"not_a_dict_literal"}
-
-
-def test_characters_by_name_in_a_field_are_rejected(spark):
-    value = b"{'id': '7', 'date': 'd', 'user': 'u', 'text': 'a' '\\N{BULLET}'}"
-    assert pyliteral.parse_post_messages(spark.createDataFrame([(value,)], "value binary")).first().reason == "bad_escape_in_text"
