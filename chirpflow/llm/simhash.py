@@ -92,7 +92,13 @@ def _index(fingerprints: DataFrame) -> DataFrame:
 
 
 def _pairs(rows: DataFrame, max_bits: int) -> DataFrame:
-    a, b = rows.alias("a"), rows.alias("b")
+    """Linked pairs among rows that share a key.
+
+    Spark takes the variants for no more rows than the fingerprints they are
+    made of, and would send all of them through the driver to every executor
+    if these look small. The hint has both sides sorted and merged instead.
+    """
+    a, b = rows.alias("a"), rows.hint("merge").alias("b")
     differ = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
     return a.join(b, (F.col("a.k") == F.col("b.k")) & (F.col("a.part") == F.col("b.part")) & (F.col("a.fp") < F.col("b.fp"))
                   & (differ.bitwiseAND(F.col("a.out")) == F.col("a.out")) & (F.bit_count(differ) <= max_bits)

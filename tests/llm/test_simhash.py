@@ -4,6 +4,7 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from chirpflow.llm import simhash
 from chirpflow.llm.components import components
@@ -60,6 +61,12 @@ def test_links_equal_all_pairs(spark, dense):
     assert got == want
 
 
+def test_variants_never_go_through_the_driver(spark):
+    few = spark.range(100).select(F.col("id").alias("fp"))
+    plan = simhash.links(few)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(i, i + 1) for i in range(0, 60)]
     star = [(100, i) for i in range(101, 160)]
