@@ -39,6 +39,12 @@ def test_topic_jobs_push_the_topic_filter(spark):
     assert "EqualTo(topic,posts_live)" in p
 
 
+def test_suggestions_compare_pieces_without_a_broadcast(spark):
+    p = plan(dashboard_jobs.lookup_suggestions_job(spark, tables()))
+    assert any("SortMergeJoin" in line and "piece" in line for line in p.splitlines())
+    assert not any("BroadcastHashJoin" in line and "piece" in line for line in p.splitlines())
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
 
