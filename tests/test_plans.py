@@ -39,6 +39,11 @@ def test_topic_jobs_push_the_topic_filter(spark):
     assert "EqualTo(topic,posts_live)" in p
 
 
+def test_filters_do_not_repeat_the_parse(spark):
+    for job in (topic_jobs.compat_drift_job, topic_jobs.ingest_rejects_job, topic_jobs.late_arrivals_job):
+        assert len(plan(job(spark, tables()))) < 100_000
+
+
 def test_suggestions_compare_pieces_without_a_broadcast(spark):
     p = plan(dashboard_jobs.lookup_suggestions_job(spark, tables()))
     assert any("SortMergeJoin" in line and "piece" in line for line in p.splitlines())
