@@ -35,10 +35,19 @@ def trailing_ranges(days: DataFrame, lengths: tuple[int, ...] = (7, 30)) -> Data
     return last.select(F.explode(F.array(*(F.col("last") - (n - 1) for n in lengths))).alias("first"), "last")
 
 
+def _by_user(rows: DataFrame) -> DataFrame:
+    """The rows dealt by user to as many tasks as ``spark.sql.shuffle.partitions`` says.
+
+    Every row becomes several in the step that follows. Spark merges small
+    partitions by their size before that step, but not those asked for by number.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user")
+
+
 def stretch_counts(posts: DataFrame, levels: int = LEVELS) -> DataFrame:
     """Posts per user in every stretch: ``level, stretch, user, tweet_count``, a stretch being ``2^level`` days from day ``stretch * 2^level`` on."""
     daily = all_user_timelines(posts).where("day IS NOT NULL").withColumn("number", day_number(F.col("day")))
-    each = daily.select("user", "tweet_count", "number", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level"))
+    each = _by_user(daily).select("user", "tweet_count", "number", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level"))
     return each.groupBy("level", F.expr("shiftright(number, level)").alias("stretch"), each["user"]).agg(F.sum("tweet_count").alias("tweet_count"))
 
 
@@ -53,8 +62,11 @@ def stretches_of(ranges: DataFrame, levels: int = LEVELS) -> DataFrame:
 
 
 def range_top_users(ranges: DataFrame, stretches: DataFrame, k: int = 20, levels: int = LEVELS) -> DataFrame:
-    """The k users with the most posts of every range (``first, last``), from ``stretch_counts``."""
-    counts = stretches_of(ranges, levels).join(stretches, ["level", "stretch"]).groupBy("first", "last", "user").agg(F.sum("tweet_count").alias("tweet_count"))
+    """The k users with the most posts of every range (``first, last``), from ``stretch_counts``.
+
+    The ranges' stretches go to every task: a few per range, however many posts there are.
+    """
+    counts = _by_user(stretches).join(F.broadcast(stretches_of(ranges, levels)), ["level", "stretch"]).groupBy("first", "last", "user").agg(F.sum("tweet_count").alias("tweet_count"))
     best = top_k(counts, "tweet_count", "user", k, groups=["first", "last"])
     return best.select(day_name(F.col("first")).alias("first_day"), day_name(F.col("last")).alias("last_day"), F.col("rank").cast("int"), "user", "tweet_count")
 

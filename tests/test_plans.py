@@ -50,6 +50,11 @@ def test_suggestions_compare_pieces_without_a_broadcast(spark):
     assert not any("BroadcastHashJoin" in line and "piece" in line for line in p.splitlines())
 
 
+def test_range_counts_are_dealt_by_user_before_rows_multiply(spark):
+    p = plan(store_jobs.range_top_users_job(spark, tables()))
+    assert "REPARTITION_BY_NUM" in p
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
 
