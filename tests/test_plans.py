@@ -7,6 +7,7 @@ import os
 import pytest
 
 from chirpflow.plans import archive_jobs, dashboard_jobs, store_jobs, topic_jobs
+from chirpflow.streaming.watch import watch_rows
 
 
 def tables() -> str:
@@ -55,6 +56,14 @@ def test_range_counts_are_dealt_by_user_before_rows_multiply(spark):
     assert "REPARTITION_BY_NUM" in p
 
 
+def test_watched_messages_are_built_without_a_condition(spark):
+    """Spark shares repeated steps of an expression only where they are always worked out."""
+    records = spark.createDataFrame([("a.csv", 0, "0,1,d,q,u,it's"), ("a.csv", 1, "0,1,d,q,u"), ("a.csv", 2, "")], "file_name string, record_no long, record string")
+    rows = watch_rows(records)
+    assert "END AS value" not in plan(rows)
+    assert [(r.value is None, r.line is None) for r in rows.orderBy("line_no").collect()] == [(False, True), (True, False), (True, False)]
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
 
