@@ -136,18 +136,24 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: in
     included. Texts without words (null, empty, blank) share fingerprint zero
     and are linked like any other. Rows without a key are linked too but
     never name a group; a group of such rows alone has a null id.
+
+    Ids and fingerprints are far smaller in files than in memory. Tables with
+    a row per document are therefore never on a side that Spark may send
+    through the driver: the last join keeps all rows, though each has a match,
+    and the names of linked fingerprints are merged in.
     """
     rows = stored(docs.select(docs[key].alias("id"), fingerprint_of(docs, text, shingle).alias("fp")), "fingerprints")
     distinct = stored(rows.groupBy("fp").agg(F.min("id").alias("first")), "fingerprints")
     joined = components(links(distinct.select("fp"), max_bits, dense))
-    named = distinct.join(joined, distinct["fp"] == joined["node"], "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
+    named = distinct.join(joined.hint("merge"), distinct["fp"] == joined["node"], "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
     least = named.groupBy("component").agg(F.min("first").alias("component_id"))
     of_print = named.join(least, "component").select("fp", "component_id")
-    return rows.join(of_print, "fp").select(F.col("id").alias(key), F.col("fp").alias("fingerprint"), "component_id")
+    return rows.join(of_print, "fp", "left").select(F.col("id").alias(key), F.col("fp").alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **how) -> DataFrame:
     """The rows whose key names their group of near duplicates, and rows without a key; all columns stay."""
     found = groups(docs, key, text, **how)
-    dropped = found.where(found[key] != found["component_id"]).select(found[key].alias("_dropped")).distinct()
+    # With a plain comparison Spark would turn the join in groups() into one that may send all rows through the driver.
+    dropped = found.where(found[key] != F.coalesce(found["component_id"], found[key])).select(found[key].alias("_dropped")).distinct()
     return docs.join(dropped, docs[key] == dropped["_dropped"], "left_anti")

@@ -67,6 +67,14 @@ def test_variants_never_go_through_the_driver(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_rows_of_documents_never_go_through_the_driver(documents):
+    """Of a left outer join only the right side can be broadcast, and the merge hint rules that out too."""
+    docs = documents([f"some words {i // 2} and more" for i in range(50)])
+    for frame in (simhash.groups(docs), simhash.keep_one_of_each(docs)):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Join LeftOuter") == 3 and plan.count("rightHint=(strategy=merge)") == 2  # one join is read twice
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(i, i + 1) for i in range(0, 60)]
     star = [(100, i) for i in range(101, 160)]
